@@ -42,15 +42,18 @@ def kind(value: Column) -> Column:
     ``boolean``, ``integer``, ``number``, ``object``, ``array``.  A number with a
     zero fraction (``2.0``, ``1e10``) is an ``integer``, as JSON Schema defines.
     """
-    schema = F.schema_of_variant(value)
-    as_double = F.try_variant_get(value, "$", "double")
+    return kind_of_schema(F.schema_of_variant(value), F.try_variant_get(value, "$", "double"))
+
+
+def kind_of_schema(schema: Column, as_double: Column) -> Column:
+    """:func:`kind` from a precomputed ``schema_of_variant`` text and double value."""
     return (
-        F.when(value.isNull(), F.lit("missing"))
+        F.when(schema.isNull(), F.lit("missing"))
         .when(schema == "VOID", F.lit("null"))
         .when(schema == "STRING", F.lit("string"))
         .when(schema == "BOOLEAN", F.lit("boolean"))
         .when(schema.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit("integer"))
-        .when(schema.rlike(r"^DECIMAL\(\d+,0\)$"), F.lit("integer"))
+        .when(schema.startswith("DECIMAL") & schema.endswith(",0)"), F.lit("integer"))
         .when(schema.startswith("DECIMAL"), F.lit("number"))
         .when(schema.isin("DOUBLE", "FLOAT") & (as_double == F.floor(as_double)), F.lit("integer"))
         .when(schema.isin("DOUBLE", "FLOAT"), F.lit("number"))

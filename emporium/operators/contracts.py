@@ -110,8 +110,13 @@ EVENT_TOPICS = tuple(CONTRACTS)
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
 
-def _field_rules(f: Field, value: Column, kind: Column) -> list[tuple[str, Column]]:
-    """(rule name, failure predicate) pairs of one field, in checking order."""
+def _field_rules(f: Field, cols: dict[str, Column]) -> list[tuple[str, Column]]:
+    """(rule name, failure predicate) pairs of one field, in checking order.
+
+    ``cols`` holds the field's precomputed ``kind``, ``text``, ``double`` and
+    ``money`` columns.
+    """
+    kind = cols["kind"]
     present = kind != "missing"
     json_null = kind == "null"
     if f.type == "number":
@@ -126,32 +131,42 @@ def _field_rules(f: Field, value: Column, kind: Column) -> list[tuple[str, Colum
         rules.append(("required", ~present))
     rules.append(("type", present & ~type_ok))
     if f.enum is not None:
-        rules.append(("enum", typed & ~F.try_variant_get(value, "$", "string").isin(*f.enum)))
+        rules.append(("enum", typed & ~cols["text"].isin(*f.enum)))
     if f.minimum is not None:
-        rules.append(("minimum", typed & (F.try_variant_get(value, "$", "double") < f.minimum)))
+        rules.append(("minimum", typed & (cols["double"] < f.minimum)))
     if f.type == "integer":
-        as_double = F.try_variant_get(value, "$", "double")
-        rules.append(("range", typed & ((as_double < INT_MIN) | (as_double > INT_MAX))))
+        rules.append(("range", typed & ((cols["double"] < INT_MIN) | (cols["double"] > INT_MAX))))
     if f.fmt == "money":
-        rules.append(("range", typed & F.try_variant_get(value, "$", "decimal(12,2)").isNull()))
-    if f.fmt in ("uuid", "date-time", "date"):
-        as_text = F.try_variant_get(value, "$", "string")
-        if f.fmt == "uuid":
-            bad = ~is_uuid(as_text)
-        elif f.fmt == "date-time":
-            bad = (as_text != "") & parse_instant(as_text).isNull()
-        else:
-            bad = (as_text != "") & parse_date(as_text).isNull()
-        rules.append(("format", typed & bad))
+        rules.append(("range", typed & cols["money"].isNull()))
+    if f.fmt == "uuid":
+        rules.append(("format", typed & ~is_uuid(cols["text"])))
+    elif f.fmt == "date-time":
+        rules.append(("format", typed & (cols["text"] != "") & parse_instant(cols["text"]).isNull()))
+    elif f.fmt == "date":
+        rules.append(("format", typed & (cols["text"] != "") & parse_date(cols["text"]).isNull()))
     return rules
 
 
+def _field_groups() -> list[tuple[Field, list[str]]]:
+    """Distinct field specifications with the topics that declare them, in contract order."""
+    groups: dict[Field, list[str]] = {}
+    for t, fields in CONTRACTS.items():
+        for f in fields:
+            groups.setdefault(f, []).append(t)
+    return list(groups.items())
+
+
 def with_contract_errors(decoded: DataFrame, topic_col: str = "topic", json_col: str = "json") -> DataFrame:
-    """Add ``contract_errors``: the broken rules of each JSON object, as
-    ``<rule>:<field>`` text in contract order (empty when valid).
+    """Add ``contract_errors``: the broken rules of each JSON object as
+    ``<rule>:<field>`` text, one per failing field (empty when valid).
 
     Rows whose JSON root is not an object get the single error ``type:root``;
     rows of unknown topics get ``topic:unknown``.
+
+    The check runs in stages of narrow columns: each field is looked up once
+    (only for the topics that declare it), its JSON type is computed once,
+    and each field specification shared by several topics is checked once.
+    This keeps every generated method small.
     """
     topic = F.col(topic_col)
     v = F.col(json_col)
@@ -159,25 +174,46 @@ def with_contract_errors(decoded: DataFrame, topic_col: str = "topic", json_col:
     for t, fields in CONTRACTS.items():
         for f in fields:
             topics_of.setdefault(f.name, []).append(t)
-    # Look each field up once, only for the topics that declare it.
-    members = {
-        name: F.when(topic.isin(*ts), J.member(v, name)) for name, ts in topics_of.items()
-    }
-    staged = decoded.withColumn("_fields", F.struct(*[m.alias(n) for n, m in members.items()]))
-    staged = staged.withColumn(
-        "_kinds", F.struct(*[J.kind(F.col(f"_fields.{n}")).alias(n) for n in members])
+    fields = {f.name: f for f, _ in _field_groups()}
+    staged = decoded.select(
+        "*", *[F.when(topic.isin(*ts), J.member(v, n)).alias(f"_f_{n}") for n, ts in topics_of.items()]
+    )
+    derived = []
+    for n, f in fields.items():
+        value = F.col(f"_f_{n}")
+        derived.append(F.schema_of_variant(value).alias(f"_s_{n}"))
+        derived.append(F.try_variant_get(value, "$", "double").alias(f"_n_{n}"))
+        if f.enum is not None or f.fmt in ("uuid", "date-time", "date"):
+            derived.append(F.try_variant_get(value, "$", "string").alias(f"_t_{n}"))
+        if f.fmt == "money":
+            derived.append(F.try_variant_get(value, "$", "decimal(12,2)").alias(f"_m_{n}"))
+    staged = staged.select("*", *derived)
+    staged = staged.select(
+        "*", *[J.kind_of_schema(F.col(f"_s_{n}"), F.col(f"_n_{n}")).alias(f"_k_{n}") for n in fields]
     )
+    error_cols: list[str] = []
     checks: list[Column] = []
-    for t, fields in CONTRACTS.items():
-        for f in fields:
-            value = F.col(f"_fields.{f.name}")
-            kind = F.col(f"_kinds.{f.name}")
-            for rule, failed in _field_rules(f, value, kind):
-                checks.append(F.when((topic == t) & failed, F.lit(f"{rule}:{f.name}")))
+    for i, (f, ts) in enumerate(_field_groups()):
+        n = f.name
+        cols = {"kind": F.col(f"_k_{n}"), "double": F.col(f"_n_{n}")}
+        if f"_t_{n}" in staged.columns:
+            cols["text"] = F.col(f"_t_{n}")
+        if f"_m_{n}" in staged.columns:
+            cols["money"] = F.col(f"_m_{n}")
+        error = None
+        for rule, failed in _field_rules(f, cols):
+            cond = topic.isin(*ts) & failed
+            error = F.when(cond, F.lit(f"{rule}:{n}")) if error is None else \
+                error.when(cond, F.lit(f"{rule}:{n}"))
+        name = f"_e_{i}"
+        checks.append(error.alias(name))
+        error_cols.append(name)
+    staged = staged.select("*", *checks)
     root_ok = J.is_object(v)
     errors = (
         F.when(~topic.isin(*EVENT_TOPICS), F.array(F.lit("topic:unknown")))
         .when(~root_ok, F.array(F.lit("type:root")))
-        .otherwise(F.filter(F.array(*checks), lambda e: e.isNotNull()))
+        .otherwise(F.filter(F.array(*[F.col(c) for c in error_cols]), lambda e: e.isNotNull()))
     )
-    return staged.withColumn("contract_errors", errors).drop("_fields", "_kinds")
+    helpers = [c for c in staged.columns if c.startswith(("_f_", "_s_", "_n_", "_t_", "_m_", "_k_", "_e_"))]
+    return staged.withColumn("contract_errors", errors).drop(*helpers)

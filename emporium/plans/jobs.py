@@ -23,11 +23,15 @@ from emporium.operators import metrics as X
 from emporium.operators import quality as Q
 from emporium.operators import staging as S
 from emporium.functions.money import risk_score
+from emporium.operators.contracts import ORDER_STATUSES
+from emporium.operators.merge import keyed_upsert
+from emporium.plans import incremental as Inc
+from emporium.plans import upsert as U
 from emporium.plans.rebuild import REBUILD_TABLES, RebuildPlan
 from emporium.session import configure
 from emporium.sources import messages as msg
 from emporium.sources.store import TableStore
-from emporium.sources.tables import read_table
+from emporium.sources.tables import empty_table, read_table
 
 UTC = dt.timezone.utc
 
@@ -280,8 +284,6 @@ def check_unique(spark: SparkSession, root: str) -> DataFrame:
 def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
     """Order statuses outside the accepted list, with counts."""
     configure(spark)
-    from emporium.operators.contracts import ORDER_STATUSES
-
     return Q.check_accepted_values(_plan(spark, root)["stg_orders"], "order_status", ORDER_STATUSES)
 
 
@@ -422,3 +424,199 @@ def throughput_shortfall(spark: SparkSession, root: str, target: int = X.TARGET_
     """Per minute: messages and the shortfall against the target rate."""
     configure(spark)
     return X.throughput_shortfall(X.events_per_minute(_messages(spark, root)), target)
+
+
+# --- upsert path -----------------------------------------------------------------------------------
+
+def _stored_silver(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {name: read_table(spark, root, name) for name in ("users_clean", "products_clean", "orders_clean")}
+
+
+def _silver_run(spark: SparkSession, root: str, now: dt.datetime, bronze: DataFrame | None = None) -> U.SilverTables:
+    stored = _stored_silver(spark, root)
+    return U.upsert_silver(spark, bronze if bronze is not None else _bronze(spark, root),
+                           stored["users_clean"], stored["products_clean"], stored["orders_clean"], now)
+
+
+def upsert_users_clean(spark: SparkSession, root: str, now: dt.datetime = RUN_AT) -> DataFrame:
+    """Merge the latest user events into the stored silver users."""
+    store = _start(spark)
+    merged = U.upsert_users_clean(read_table(spark, root, "users_clean"), _bronze(spark, root), now)
+    return store.publish("users_clean", merged)
+
+
+def upsert_products_clean(spark: SparkSession, root: str, now: dt.datetime = RUN_AT) -> DataFrame:
+    """Merge the latest product events into the stored silver products."""
+    store = _start(spark)
+    merged = U.upsert_products_clean(read_table(spark, root, "products_clean"), _bronze(spark, root), now)
+    return store.publish("products_clean", merged)
+
+
+def upsert_orders_clean(spark: SparkSession, root: str, now: dt.datetime = RUN_AT) -> DataFrame:
+    """Merge the latest order events into the stored silver orders."""
+    store = _start(spark)
+    merged = U.upsert_orders_clean(read_table(spark, root, "orders_clean"), _bronze(spark, root), now)
+    return store.publish("orders_clean", merged)
+
+
+def upsert_payments_clean(spark: SparkSession, root: str, now: dt.datetime = RUN_AT) -> DataFrame:
+    """Load the latest payment events into a new silver payments table."""
+    store = _start(spark)
+    merged = U.upsert_payments_clean(empty_table(spark, "payments_clean"), _bronze(spark, root), now)
+    return store.publish("payments_clean", merged)
+
+
+def upsert_shipping_clean(spark: SparkSession, root: str, now: dt.datetime = RUN_AT) -> DataFrame:
+    """Load the latest shipping events into a new silver shipping table."""
+    store = _start(spark)
+    merged = U.upsert_shipping_clean(empty_table(spark, "shipping_clean"), _bronze(spark, root), now)
+    return store.publish("shipping_clean", merged)
+
+
+def upsert_dim_users(spark: SparkSession, root: str, now: dt.datetime = RUN_AT) -> DataFrame:
+    """Merge the stored silver users into the stored user dimension."""
+    store = _start(spark)
+    merged = U.upsert_dim_users(read_table(spark, root, "dim_users"), read_table(spark, root, "users_clean"), now)
+    return store.publish("dim_users", merged)
+
+
+def upsert_dim_products(spark: SparkSession, root: str, now: dt.datetime = RUN_AT) -> DataFrame:
+    """Load the stored silver products into a new product dimension."""
+    store = _start(spark)
+    merged = U.upsert_dim_products(empty_table(spark, "dim_products"), read_table(spark, root, "products_clean"),
+                                   now)
+    return store.publish("dim_products", merged)
+
+
+def _gold_run(spark: SparkSession, root: str, store: TableStore, now: dt.datetime, today: dt.date,
+              bronze: DataFrame | None = None, strict: bool = False) -> U.GoldTables:
+    silver_tables = _silver_run(spark, root, now, bronze)
+    published = U.SilverTables(**{n: store.publish(n, df) for n, df in silver_tables.as_dict().items()})
+    gold_tables = U.upsert_gold(spark, published, read_table(spark, root, "dim_users"), now, today, strict=strict)
+    return gold_tables
+
+
+def upsert_fact_orders(spark: SparkSession, root: str, now: dt.datetime = RUN_AT,
+                       strict: bool = False) -> DataFrame:
+    """Load current orders into the order fact under its key rules; rejects are kept."""
+    store = _start(spark)
+    silver_tables = _silver_run(spark, root, now)
+    users = U.upsert_dim_users(read_table(spark, root, "dim_users"), silver_tables.users_clean, now)
+    products = silver_tables.products_clean
+    load = U.upsert_fact_orders(U.empty_fact(spark, "fact_orders"), silver_tables.orders_clean, users, products,
+                                now, strict)
+    store.publish("fact_orders_rejected", load.rejected)
+    return store.publish("fact_orders", load.table)
+
+
+def _payment_load(spark: SparkSession, root: str, now: dt.datetime, bronze: DataFrame | None = None,
+                  strict: bool = False) -> tuple[U.FactLoad, DataFrame]:
+    silver_tables = _silver_run(spark, root, now, bronze)
+    users = U.upsert_dim_users(read_table(spark, root, "dim_users"), silver_tables.users_clean, now)
+    orders = U.upsert_fact_orders(U.empty_fact(spark, "fact_orders"), silver_tables.orders_clean, users,
+                                  silver_tables.products_clean, now)
+    payments = U.upsert_fact_payments(U.empty_fact(spark, "fact_payments"), silver_tables.payments_clean,
+                                      orders.table, now, strict)
+    return payments, silver_tables.payments_clean
+
+
+def upsert_fact_payments(spark: SparkSession, root: str, now: dt.datetime = RUN_AT,
+                         strict: bool = False) -> DataFrame:
+    """Load current payments into the payment fact; payments without an order are kept for retry."""
+    store = _start(spark)
+    load, _ = _payment_load(spark, root, now, strict=strict)
+    store.publish("fact_payments_rejected", load.rejected)
+    return store.publish("fact_payments", load.table)
+
+
+def enforce_fact_constraints(spark: SparkSession, root: str, now: dt.datetime = RUN_AT,
+                             strict: bool = False) -> DataFrame:
+    """Payments due for the payment fact that break a key rule, with the first rule broken."""
+    configure(spark)
+    load, _ = _payment_load(spark, root, now, strict=strict)
+    return load.rejected.select("payment_id", "order_id", "reason")
+
+
+def upsert_fact_shipping(spark: SparkSession, root: str, now: dt.datetime = RUN_AT,
+                         strict: bool = False) -> DataFrame:
+    """Load current shipments into the shipping fact; orphans are kept for retry."""
+    store = _start(spark)
+    silver_tables = _silver_run(spark, root, now)
+    users = U.upsert_dim_users(read_table(spark, root, "dim_users"), silver_tables.users_clean, now)
+    orders = U.upsert_fact_orders(U.empty_fact(spark, "fact_orders"), silver_tables.orders_clean, users,
+                                  silver_tables.products_clean, now)
+    load = U.upsert_fact_shipping(U.empty_fact(spark, "fact_shipping"), silver_tables.shipping_clean,
+                                  orders.table, now, strict)
+    store.publish("fact_shipping_rejected", load.rejected)
+    return store.publish("fact_shipping", load.table)
+
+
+def _counts(tables: dict[str, DataFrame]) -> DataFrame:
+    counts = None
+    for name, df in tables.items():
+        row = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        counts = row if counts is None else counts.unionByName(row)
+    return counts
+
+
+def upsert_silver_from_bronze(spark: SparkSession, root: str, now: dt.datetime = RUN_AT) -> DataFrame:
+    """Scheduled silver merge: write the five silver tables and report their sizes."""
+    store = _start(spark)
+    silver_tables = _silver_run(spark, root, now)
+    return _counts({n: store.publish(n, df) for n, df in silver_tables.as_dict().items()})
+
+
+def upsert_gold_from_silver(spark: SparkSession, root: str, now: dt.datetime = RUN_AT,
+                            today: dt.date = REPORT_DAY) -> DataFrame:
+    """Scheduled gold merge: dimensions, calendar, facts, rejects kept, daily KPIs appended."""
+    store = _start(spark)
+    gold_tables = _gold_run(spark, root, store, now, today)
+    published = {n: store.publish(n, df) for n, df in gold_tables.as_dict().items()}
+    for name, rejected in gold_tables.rejected.items():
+        store.publish(f"{name}_rejected", rejected)
+    kpis = X.kpi_daily_revenue(published["fact_payments"], today, now).unionByName(
+        X.kpi_daily_orders(published["fact_orders"], today, now))
+    _append_metric_rows(spark, root, store, kpis, now)
+    return _counts(published)
+
+
+def retry_rejected_facts(spark: SparkSession, root: str, now: dt.datetime = RUN_AT,
+                         first_run_through: dt.date = dt.date(2025, 10, 15)) -> DataFrame:
+    """Two payment-fact runs: rejects of the first run are retried and accepted once their order lands."""
+    store = _start(spark)
+    bronze = _bronze(spark, root)
+    first, _ = _payment_load(spark, root, now, bronze=bronze.where(F.col("ingestion_date") <= F.lit(first_run_through)))
+    run1 = store.publish("fact_payments", first.table)
+    store.publish("fact_payments_rejected", first.rejected)
+    second, payments_clean = _payment_load(spark, root, now, bronze=bronze)
+    retried = first.rejected.select("payment_id").unionByName(
+        payments_clean.join(run1.select("payment_id"), "payment_id", "left_anti").select("payment_id")
+    ).distinct()
+    accepted_now = second.table.join(retried, "payment_id", "left_semi")
+    merged = keyed_upsert(run1, accepted_now, "payment_id",
+                          [c for c in accepted_now.columns if c not in ("payment_id", "created_at", "updated_at")],
+                          now)
+    run2 = store.publish("fact_payments", merged)
+    store.publish("fact_payments_rejected", second.rejected.join(run2.select("payment_id"), "payment_id", "left_anti"))
+    final_orders = second.table.select("payment_id", F.col("order_id").alias("_order_run2"))
+    return (
+        run2.join(run1.select("payment_id", F.lit(1).alias("_first")), "payment_id", "left")
+        .join(final_orders, "payment_id", "left")
+        .select(
+            "payment_id",
+            F.coalesce("_order_run2", "order_id").alias("order_id"),
+            F.coalesce("_first", F.lit(2)).cast("int").alias("accepted_in_run"),
+        )
+    )
+
+
+def incremental_silver_orders(spark: SparkSession, root: str,
+                              state_through: dt.date = dt.date(2025, 10, 19)) -> DataFrame:
+    """Silver orders refreshed from a new bronze slice by recomputing only the touched orders."""
+    store = _start(spark)
+    bronze = _bronze(spark, root)
+    state = store.publish(
+        "silver_orders", Inc.silver_orders_state(bronze.where(F.col("ingestion_date") <= F.lit(state_through))))
+    increment = bronze.where(F.col("ingestion_date") > F.lit(state_through))
+    refreshed = store.publish("silver_orders", Inc.refresh_silver_orders(state, increment))
+    return Inc.as_silver_orders(refreshed)

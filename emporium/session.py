@@ -29,12 +29,14 @@ PERFORMANCE_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "emporium", extra: dict | None = None) -> SparkSession:
+                  app_name: str = "emporium", driver_memory: str = "8g",
+                  extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session configured for the jobs in this package."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     )
     for key, value in {**REQUIRED_CONF, **PERFORMANCE_CONF, **(extra or {})}.items():
