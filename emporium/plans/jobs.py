@@ -31,7 +31,10 @@ from emporium.plans.rebuild import REBUILD_TABLES, RebuildPlan
 from emporium.session import configure
 from emporium.sources import messages as msg
 from emporium.sources.store import TableStore
-from emporium.sources.tables import empty_table, read_table
+from emporium.sources.tables import empty_table, read_table, table_path
+from emporium.streaming import alerts as SA
+from emporium.streaming import ingest as SI
+from emporium.streaming import metrics as SM
 
 UTC = dt.timezone.utc
 
@@ -415,9 +418,11 @@ def daily_revenue_from_messages(spark: SparkSession, root: str) -> DataFrame:
 # --- monitoring ------------------------------------------------------------------------------------
 
 def events_per_minute(spark: SparkSession, root: str) -> DataFrame:
-    """Messages per clock minute on all topics, empty minutes included."""
-    configure(spark)
-    return X.events_per_minute(_messages(spark, root))
+    """Messages per clock minute on all topics, empty minutes included, counted by a stream."""
+    store = _start(spark)
+    sink = store.path("minute_stream")
+    per_minute = SM.events_per_minute_stream(spark, _message_stream(spark, root), sink, f"{sink}/_checkpoint")
+    return store.publish("events_per_minute", per_minute)
 
 
 def throughput_shortfall(spark: SparkSession, root: str, target: int = X.TARGET_PER_MINUTE) -> DataFrame:
@@ -620,3 +625,57 @@ def incremental_silver_orders(spark: SparkSession, root: str,
     increment = bronze.where(F.col("ingestion_date") > F.lit(state_through))
     refreshed = store.publish("silver_orders", Inc.refresh_silver_orders(state, increment))
     return Inc.as_silver_orders(refreshed)
+
+
+# --- streams ---------------------------------------------------------------------------------------
+
+def _message_stream(spark: SparkSession, root: str, topics=None, max_files_per_trigger: int | None = None):
+    return msg.stream_message_files(spark, table_path(root, "topic_messages"), topics, max_files_per_trigger)
+
+
+def ingest_messages_to_bronze_stream(spark: SparkSession, root: str,
+                                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Land the messages as a stream (bronze and dead-letter sinks per batch) and return bronze."""
+    store = _start(spark)
+    sink = store.path("bronze_stream")
+    SI.ingest_stream(_message_stream(spark, root, None, max_files_per_trigger), sink, f"{sink}/_checkpoint")
+    bronze = SI.landed_bronze(spark, _bronze(spark, root), sink)
+    store.publish("dead_letters", SI.landed_dead_letters(spark, sink))
+    landed = store.publish("events_raw", bronze, partition_by=["ingestion_date", "topic_name"])
+    return landed.select(*B.BRONZE_COLUMNS)
+
+
+def fraud_alert_job(spark: SparkSession, root: str, threshold: float = 1000.0) -> DataFrame:
+    """Stream payment messages into fraud alerts merged with the stored alert table."""
+    store = _start(spark)
+    sink = store.path("fraud_alert_stream")
+    SA.fraud_alert_stream(_message_stream(spark, root, ["payments_events"]), sink, f"{sink}/_checkpoint",
+                          threshold)
+    table = SA.fraud_alert_table(spark, read_table(spark, root, "fraud_alerts"), sink)
+    return store.publish("fraud_alerts", table)
+
+
+def low_stock_alert_job(spark: SparkSession, root: str, threshold: int = 15) -> DataFrame:
+    """Stream inventory messages into low-stock alerts merged with the stored alert table."""
+    store = _start(spark)
+    sink = store.path("low_stock_alert_stream")
+    SA.low_stock_alert_stream(_message_stream(spark, root, ["inventory_events"]), sink, f"{sink}/_checkpoint",
+                              threshold)
+    table = SA.low_stock_alert_table(spark, read_table(spark, root, "inventory_alerts"), sink)
+    return store.publish("inventory_alerts", table)
+
+
+def metrics_logger_job(spark: SparkSession, root: str, now: dt.datetime = RUN_AT) -> DataFrame:
+    """Per minute of messages: four metric rows, appended to the metric series."""
+    store = _start(spark)
+    sink = store.path("minute_stream")
+    per_minute = SM.events_per_minute_stream(spark, _message_stream(spark, root), sink, f"{sink}/_checkpoint")
+    messages = _messages(spark, root)
+    failures = D.all_dead_letters(I.route_dead_letters(messages), messages)
+    revenue = X.kpi_total_revenue(_plan(spark, root)["fact_payments"], now)
+    rows = X.metrics_snapshot(per_minute, failures, revenue)
+    series = read_table(spark, root, "pipeline_metrics")
+    appended = X.append_metrics(series, rows, F.col("metric_timestamp"))
+    stored = store.publish("pipeline_metrics_appended", appended)
+    store.publish("pipeline_metrics", series.unionByName(stored))
+    return stored.select("metric_name", "metric_timestamp", "metric_value")

@@ -9,6 +9,7 @@ declared schema, never inferred.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,10 +40,17 @@ def read_topic_messages(messages: DataFrame, topics: Sequence[str], start: str =
 
 def stream_message_files(spark: SparkSession, path: str, topics: Sequence[str] | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of message files (Parquet) with the declared message schema."""
+    """A stream of message files (Parquet) with the declared message schema.
+
+    ``path`` is a folder that receives message files; a single local file is
+    watched through its folder with a file-name filter.
+    """
     reader = spark.readStream.schema(MESSAGE_SCHEMA).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if "://" not in path and os.path.isfile(path):
+        reader = reader.option("pathGlobFilter", os.path.basename(path))
+        path = os.path.dirname(path)
     stream = reader.load(path)
     if topics:
         stream = stream.where(F.col("topic").isin(*topics))
