@@ -73,6 +73,11 @@ def classify(messages: DataFrame) -> DataFrame:
     ``failure_reason`` (NULL for accepted messages).  Messages are not
     deduplicated here: replays carry identical content, and the consumers
     either deduplicate or are insensitive to exact copies.
+
+    Consumers should not filter on ``failure_reason`` directly above this
+    projection: the optimizer would push the predicate below it and inline
+    the whole check into the filter.  Filter after an aggregation (such as
+    the per-message deduplication) or above a cached result instead.
     """
     decoded = decode(event_messages(messages))
     checked = with_contract_errors(decoded)
@@ -91,34 +96,31 @@ def classify(messages: DataFrame) -> DataFrame:
 
 def validate_event_contracts(messages: DataFrame) -> DataFrame:
     """Per distinct message whose value is a JSON object: valid flag and number of broken rules."""
-    checked = with_contract_errors(decode(distinct_messages(event_messages(messages))).where("is_object"))
+    checked = with_contract_errors(decode(event_messages(messages)))
     n_errors = F.size("contract_errors").cast("int")
-    return checked.select(*MESSAGE_KEY, (n_errors == 0).alias("valid"), n_errors.alias("n_errors"))
+    rows = checked.select(*MESSAGE_KEY, "is_object", n_errors.alias("n_errors"))
+    return distinct_messages(rows).where("is_object").select(
+        *MESSAGE_KEY, (F.col("n_errors") == 0).alias("valid"), "n_errors"
+    )
 
 
 def normalize_event_timestamps(messages: DataFrame) -> DataFrame:
     """Per distinct contract-valid message: event time text and the UTC instant it names."""
-    checked = classify(distinct_messages(messages)).where(
-        F.col("decoded") & (F.size("contract_errors") == 0)
-    )
-    return checked.select(
+    classified = classify(messages).select(
         *MESSAGE_KEY,
+        (F.col("decoded") & (F.size("contract_errors") == 0)).alias("_valid"),
         "event_time_text",
         "event_ts",
-        F.col("event_ts").isNotNull().alias("ok"),
+    )
+    return distinct_messages(classified).where("_valid").select(
+        *MESSAGE_KEY, "event_time_text", "event_ts", F.col("event_ts").isNotNull().alias("ok")
     )
 
 
-def envelope(accepted: DataFrame) -> DataFrame:
-    """Bronze envelope of accepted messages (keeps the message key columns).
-
-    The event id is lower-cased, the ingestion time is the arrival time and
-    its UTC date partitions bronze; the schema version defaults to ``1.0``
-    and the source service is named after the topic.
-    """
+def envelope_columns() -> list[Column]:
+    """Bronze envelope columns of a classified message (see :func:`envelope`)."""
     v = F.col("json")
-    return accepted.select(
-        *MESSAGE_KEY,
+    return [
         F.lower(J.text(v, "event_id")).alias("event_id"),
         F.col("topic").alias("topic_name"),
         F.col("event_ts").alias("event_timestamp"),
@@ -127,52 +129,65 @@ def envelope(accepted: DataFrame) -> DataFrame:
         F.coalesce(J.text(v, "schema_version"), F.lit(DEFAULT_SCHEMA_VERSION)).alias("schema_version"),
         F.replace(F.col("topic"), F.lit("_events"), F.lit("_service")).alias("source_service"),
         F.col("arrival_ts").alias("ingestion_ts"),
-    )
+    ]
+
+
+def envelope(accepted: DataFrame) -> DataFrame:
+    """Bronze envelope of accepted messages (keeps the message key columns).
+
+    The event id is lower-cased, the ingestion time is the arrival time and
+    its UTC date partitions bronze; the schema version defaults to ``1.0``
+    and the source service is named after the topic.
+    """
+    return accepted.select(*MESSAGE_KEY, *envelope_columns())
 
 
 def bronze_envelope(messages: DataFrame) -> DataFrame:
     """Envelope of every distinct accepted message (one row per delivery)."""
-    classified = classify(distinct_messages(messages))
-    return envelope(classified.where(F.col("failure_reason").isNull()))
-
+    rows = classify(messages).select(*MESSAGE_KEY, *envelope_columns(), "failure_reason")
+    return distinct_messages(rows).where(F.col("failure_reason").isNull()).drop("failure_reason")
 
-def dead_letters(classified: DataFrame) -> DataFrame:
-    """Dead-letter rows of rejected messages.
 
-    The failure time is the arrival time.  Contract failures of JSON objects
-    keep the object and its event id text; everything else carries
-    ``{"raw": <value text>}`` and no event id.
-    """
-    rejected = classified.where(F.col("failure_reason").isNotNull())
+def dead_letter_columns() -> list[Column]:
+    """Dead-letter columns of a classified message (see :func:`dead_letters`)."""
     is_contract_failure = F.col("failure_reason").startswith(f"{SCHEMA_VALIDATION}:")
     object_failure = is_contract_failure & F.col("is_object")
     v = F.col("json")
     event_id = F.when(
-        object_failure & (J.kind(J.member(v, "event_id")) == "string"), J.text(v, "event_id")
+        object_failure & (F.schema_of_variant(J.member(v, "event_id")) == "STRING"), J.text(v, "event_id")
     )
     payload = F.when(object_failure, F.to_json(v)).otherwise(J.raw_wrapper(F.col("text")))
-    return rejected.select(
-        *MESSAGE_KEY,
+    return [
         event_id.alias("event_id"),
         F.col("arrival_ts").alias("event_timestamp"),
         F.col("topic").alias("source_topic"),
         F.col("failure_reason"),
         payload.alias("payload"),
-    )
+    ]
+
+
+def dead_letters(classified: DataFrame) -> DataFrame:
+    """Dead-letter rows of rejected messages.
+
+    The failure time is the arrival time.  Contract failures of JSON objects
+    keep the object and its event id text; everything else carries
+    ``{"raw": <value text>}`` and no event id.
+    """
+    return classified.where(F.col("failure_reason").isNotNull()).select(*MESSAGE_KEY, *dead_letter_columns())
 
 
 def route_dead_letters(messages: DataFrame) -> DataFrame:
     """Dead letters of every distinct message of the six event topics."""
-    return dead_letters(classify(distinct_messages(messages)))
+    rows = classify(messages).select(*MESSAGE_KEY, *dead_letter_columns())
+    return distinct_messages(rows).where(F.col("failure_reason").isNotNull())
 
 
-def split_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(bronze deliveries, dead letters) of a batch of raw messages.
+def split_messages(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(bronze deliveries, dead letters) of a classified batch; cache ``classified`` first.
 
     Accepted deliveries are not deduplicated: the bronze merge is insensitive
     to exact copies.  Dead letters are one row per distinct message.
     """
-    classified = classify(messages)
     accepted = envelope(classified.where(F.col("failure_reason").isNull()))
     rejected = distinct_messages(dead_letters(classified))
     return accepted, rejected

@@ -398,8 +398,7 @@ def ingest_messages_to_bronze(spark: SparkSession, root: str) -> DataFrame:
 def _ingest(spark: SparkSession, root: str, store: TableStore) -> DataFrame:
     messages = _messages(spark, root)
     classified = I.classify(messages).persist()
-    accepted = I.envelope(classified.where(F.col("failure_reason").isNull()))
-    rejected = I.distinct_messages(I.dead_letters(classified))
+    accepted, rejected = I.split_messages(classified)
     store.publish("dead_letters", rejected)
     merged = B.merge_into_bronze(_bronze(spark, root), accepted)
     bronze = store.publish("events_raw", merged, partition_by=["ingestion_date", "topic_name"])

@@ -30,10 +30,8 @@ def process_batch(batch: DataFrame, batch_id: int, sink: str, late_after_seconds
     """Land one micro-batch: partial bronze rows, dead letters and late-event counts."""
     classified = I.classify(batch).persist()
     try:
-        accepted = I.envelope(classified.where(F.col("failure_reason").isNull()))
-        partial = B.combine(B.deliveries(accepted))
-        write_batch(partial, sink, PARTIALS, batch_id)
-        rejected = I.distinct_messages(I.dead_letters(classified))
+        accepted, rejected = I.split_messages(classified)
+        write_batch(B.combine(B.deliveries(accepted)), sink, PARTIALS, batch_id)
         write_batch(rejected, sink, DEAD_LETTERS, batch_id)
         write_batch(encode_dead_letter_messages(rejected), sink, DEAD_LETTER_MESSAGES, batch_id)
         late = (F.unix_micros("ingestion_ts") - F.unix_micros("event_timestamp")) > late_after_seconds * 1_000_000
