@@ -150,13 +150,15 @@ def bronze_envelope(messages: DataFrame) -> DataFrame:
 
 def dead_letter_columns() -> list[Column]:
     """Dead-letter columns of a classified message (see :func:`dead_letters`)."""
+    failed = F.col("failure_reason").isNotNull()
     is_contract_failure = F.col("failure_reason").startswith(f"{SCHEMA_VALIDATION}:")
     object_failure = is_contract_failure & F.col("is_object")
     v = F.col("json")
     event_id = F.when(
         object_failure & (F.schema_of_variant(J.member(v, "event_id")) == "STRING"), J.text(v, "event_id")
     )
-    payload = F.when(object_failure, F.to_json(v)).otherwise(J.raw_wrapper(F.col("text")))
+    # Accepted messages carry no payload here, so a shuffle of all messages stays narrow.
+    payload = F.when(object_failure, F.to_json(v)).when(failed, J.raw_wrapper(F.col("text")))
     return [
         event_id.alias("event_id"),
         F.col("arrival_ts").alias("event_timestamp"),

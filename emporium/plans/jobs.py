@@ -198,14 +198,13 @@ def full_rebuild_from_bronze(spark: SparkSession, root: str, today: dt.date = RE
     """Rebuild every silver, gold and mart table from bronze and report their sizes."""
     store = _start(spark)
     plan = RebuildPlan(spark, _bronze(spark, root), today=today, store=store)
-    tables = plan.publish_all()
-    counts = None
-    for name in REBUILD_TABLES:
-        row = tables[name].agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count"
-        )
-        counts = row if counts is None else counts.unionByName(row)
-    return counts
+    plan.publish_all()
+    return _observed_counts(spark, store, REBUILD_TABLES)
+
+
+def _observed_counts(spark: SparkSession, store: TableStore, names) -> DataFrame:
+    """Row counts of published tables, as observed while they were written."""
+    return spark.createDataFrame([(n, store.row_counts[n]) for n in names], "table_name string, row_count bigint")
 
 
 # --- KPIs and health checks ------------------------------------------------------------------------
@@ -411,6 +410,8 @@ def daily_revenue_from_messages(spark: SparkSession, root: str) -> DataFrame:
     store = _start(spark)
     bronze = _ingest(spark, root, store)
     plan = RebuildPlan(spark, bronze, store=store)
+    plan.build_wave(["silver_users", "silver_products", "silver_orders", "silver_payments"])
+    plan.build_wave(["dim_users", "dim_products", "fact_orders"])
     return plan["daily_revenue"]
 
 
@@ -495,9 +496,9 @@ def upsert_dim_products(spark: SparkSession, root: str, now: dt.datetime = RUN_A
 def _gold_run(spark: SparkSession, root: str, store: TableStore, now: dt.datetime, today: dt.date,
               bronze: DataFrame | None = None, strict: bool = False) -> U.GoldTables:
     silver_tables = _silver_run(spark, root, now, bronze)
-    published = U.SilverTables(**{n: store.publish(n, df) for n, df in silver_tables.as_dict().items()})
-    gold_tables = U.upsert_gold(spark, published, read_table(spark, root, "dim_users"), now, today, strict=strict)
-    return gold_tables
+    published = U.SilverTables(**store.publish_all(silver_tables.as_dict()))
+    return U.upsert_gold(spark, published, read_table(spark, root, "dim_users"), now, today, strict=strict,
+                         publish=store.publish_all)
 
 
 def upsert_fact_orders(spark: SparkSession, root: str, now: dt.datetime = RUN_AT,
@@ -567,7 +568,8 @@ def upsert_silver_from_bronze(spark: SparkSession, root: str, now: dt.datetime =
     """Scheduled silver merge: write the five silver tables and report their sizes."""
     store = _start(spark)
     silver_tables = _silver_run(spark, root, now)
-    return _counts({n: store.publish(n, df) for n, df in silver_tables.as_dict().items()})
+    store.publish_all(silver_tables.as_dict())
+    return _observed_counts(spark, store, list(silver_tables.as_dict()))
 
 
 def upsert_gold_from_silver(spark: SparkSession, root: str, now: dt.datetime = RUN_AT,
@@ -575,13 +577,11 @@ def upsert_gold_from_silver(spark: SparkSession, root: str, now: dt.datetime = R
     """Scheduled gold merge: dimensions, calendar, facts, rejects kept, daily KPIs appended."""
     store = _start(spark)
     gold_tables = _gold_run(spark, root, store, now, today)
-    published = {n: store.publish(n, df) for n, df in gold_tables.as_dict().items()}
-    for name, rejected in gold_tables.rejected.items():
-        store.publish(f"{name}_rejected", rejected)
+    published = gold_tables.as_dict()
     kpis = X.kpi_daily_revenue(published["fact_payments"], today, now).unionByName(
         X.kpi_daily_orders(published["fact_orders"], today, now))
     _append_metric_rows(spark, root, store, kpis, now)
-    return _counts(published)
+    return _observed_counts(spark, store, list(published))
 
 
 def retry_rejected_facts(spark: SparkSession, root: str, now: dt.datetime = RUN_AT,

@@ -18,7 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from emporium.operators import gold, marts, silver, staging
 from emporium.sources.store import TableStore
 
-#: Tables of a full rebuild, in the order they are built.
+#: Tables of a full rebuild in waves: each wave depends only on earlier ones.
+REBUILD_WAVES = [
+    ["silver_users", "silver_products", "silver_orders", "silver_payments", "silver_shipping", "dim_date"],
+    ["dim_users", "dim_products", "fact_orders"],
+    ["fact_payments", "fact_shipping", "top_selling_products"],
+    ["daily_revenue", "customer_lifetime_value", "conversion_rate"],
+]
+
+#: Tables of a full rebuild, in the order they are reported.
 REBUILD_TABLES = [
     "silver_users", "silver_products", "silver_orders", "silver_payments", "silver_shipping",
     "dim_users", "dim_products", "dim_date", "fact_orders", "fact_payments", "fact_shipping",
@@ -45,6 +53,16 @@ class RebuildPlan:
             self._tables[name] = df
         return self._tables[name]
 
+    def build_wave(self, names: list[str], threads: int = 4) -> None:
+        """Build (and publish) tables that do not depend on each other side by side."""
+        pending = [n for n in names if n not in self._tables]
+        if self.store is None or len(pending) < 2:
+            for name in pending:
+                self[name]
+            return
+        built = self.store.publish_all({name: self._build(name) for name in pending}, threads=threads)
+        self._tables.update(built)
+
     def _build(self, name: str) -> DataFrame:
         if name in staging.STAGING:
             return staging.STAGING[name](self.bronze)
@@ -82,7 +100,9 @@ class RebuildPlan:
         for name in staging.STAGING:
             self[name].createOrReplaceTempView(name)
 
-    def publish_all(self) -> dict[str, DataFrame]:
-        """Materialise every rebuild table in dependency order."""
+    def publish_all(self, threads: int = 4) -> dict[str, DataFrame]:
+        """Materialise every rebuild table, wave by wave, up to ``threads`` jobs at a time."""
         self.publish_staging_views()
+        for wave in REBUILD_WAVES:
+            self.build_wave(wave, threads)
         return {name: self[name] for name in REBUILD_TABLES}

@@ -6,14 +6,15 @@ and facts are loaded only under their key rules.  Rejected facts are returned
 to the caller and retried on the next run, so a payment that arrives before
 its order is loaded once the order is.
 
-Each function is a DataFrame transformation; :class:`UpsertRun` composes them
-in schedule order (users and products, then orders, payments and shipments;
-then dimensions, calendar, facts and KPIs).
+Each function is a DataFrame transformation; :func:`upsert_silver` and
+:func:`upsert_gold` compose them in schedule order (users and products, then
+orders, payments and shipments; then dimensions, calendar and facts).
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -187,23 +188,41 @@ def empty_fact(spark: SparkSession, name: str) -> DataFrame:
 
 def upsert_gold(spark: SparkSession, silver_tables: SilverTables, dim_users: DataFrame, now: dt.datetime,
                 today: dt.date, dim_products: DataFrame | None = None, dim_date: DataFrame | None = None,
-                facts: dict[str, DataFrame] | None = None, strict: bool = False) -> GoldTables:
-    """Dimensions, calendar and the three facts under their key rules."""
+                facts: dict[str, DataFrame] | None = None, strict: bool = False,
+                publish: Callable[[dict[str, DataFrame]], dict[str, DataFrame]] | None = None) -> GoldTables:
+    """Dimensions, calendar and the three facts under their key rules.
+
+    ``publish`` (for instance :meth:`TableStore.publish_all`) materialises
+    each wave of tables before the next one reads it: the dimensions, then
+    the order fact, then the payment and shipping facts.  Without it the
+    result stays one lazy plan.
+    """
     facts = facts or {}
-    users = upsert_dim_users(dim_users, silver_tables.users_clean, now)
-    products = upsert_dim_products(
-        dim_products if dim_products is not None else empty_table(spark, "dim_products"),
-        silver_tables.products_clean, now)
-    calendar = extend_dim_date(spark, dim_date if dim_date is not None else empty_fact(spark, "dim_date"), today)
+    materialise = publish or (lambda tables: tables)
+    dims = materialise({
+        "dim_users": upsert_dim_users(dim_users, silver_tables.users_clean, now),
+        "dim_products": upsert_dim_products(
+            dim_products if dim_products is not None else empty_table(spark, "dim_products"),
+            silver_tables.products_clean, now),
+        "dim_date": extend_dim_date(
+            spark, dim_date if dim_date is not None else empty_fact(spark, "dim_date"), today),
+    })
     orders = upsert_fact_orders(facts.get("fact_orders", empty_fact(spark, "fact_orders")),
-                                silver_tables.orders_clean, users, products, now, strict)
+                                silver_tables.orders_clean, dims["dim_users"], dims["dim_products"], now, strict)
+    order_fact = materialise({"fact_orders": orders.table, "fact_orders_rejected": orders.rejected})
     payments = upsert_fact_payments(facts.get("fact_payments", empty_fact(spark, "fact_payments")),
-                                    silver_tables.payments_clean, orders.table, now, strict)
+                                    silver_tables.payments_clean, order_fact["fact_orders"], now, strict)
     shipping = upsert_fact_shipping(facts.get("fact_shipping", empty_fact(spark, "fact_shipping")),
-                                    silver_tables.shipping_clean, orders.table, now, strict)
+                                    silver_tables.shipping_clean, order_fact["fact_orders"], now, strict)
+    other_facts = materialise({
+        "fact_payments": payments.table, "fact_payments_rejected": payments.rejected,
+        "fact_shipping": shipping.table, "fact_shipping_rejected": shipping.rejected,
+    })
     return GoldTables(
-        dim_users=users, dim_products=products, dim_date=calendar,
-        fact_orders=orders.table, fact_payments=payments.table, fact_shipping=shipping.table,
-        rejected={"fact_orders": orders.rejected, "fact_payments": payments.rejected,
-                  "fact_shipping": shipping.rejected},
+        dim_users=dims["dim_users"], dim_products=dims["dim_products"], dim_date=dims["dim_date"],
+        fact_orders=order_fact["fact_orders"], fact_payments=other_facts["fact_payments"],
+        fact_shipping=other_facts["fact_shipping"],
+        rejected={"fact_orders": order_fact["fact_orders_rejected"],
+                  "fact_payments": other_facts["fact_payments_rejected"],
+                  "fact_shipping": other_facts["fact_shipping_rejected"]},
     )

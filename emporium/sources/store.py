@@ -2,10 +2,9 @@
 
 Without a transactional table format a job must never overwrite the files it
 is reading, and a failed job must leave the previous table readable.  Every
-``publish`` therefore writes a complete new version directory and only then
-records it in an append-only commit log (itself a small Parquet table).
-Readers resolve a table name to the newest committed version.  Versions that
-were written but never committed are ignored.
+``publish`` therefore writes a complete new version folder; the write job's
+commit marks it complete.  Readers resolve a table name to the newest
+committed version; versions whose write never committed are ignored.
 
 The store lives under a root on shared storage (by default the session's
 checkpoint folder), so every executor can read and write it.
@@ -15,17 +14,13 @@ from __future__ import annotations
 
 import time
 import uuid
-from datetime import datetime, timezone
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.session import checkpoint_root
 
-_COMMITS = "_commits"
-
-
 class TableStore:
     """Named, versioned Parquet tables under one root folder."""
 
@@ -33,6 +28,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._latest: dict[str, str] = {}
+        self.row_counts: dict[str, int] = {}
 
     @classmethod
     def for_session(cls, spark: SparkSession, name: str | None = None) -> "TableStore":
@@ -46,40 +42,59 @@ class TableStore:
     def publish(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as a new version of ``name`` and return it read back.
 
-        Reading the written files back cuts the lineage: later steps start
-        from Parquet instead of recomputing the plan that produced it.
+        The version becomes visible only when the write job has committed
+        (Spark's committer then leaves a ``_SUCCESS`` marker), so readers
+        never see a half-written table.  The row count is observed during the
+        write, without a second pass.  Reading the written files back cuts
+        the lineage: later steps start from Parquet instead of recomputing
+        the plan that produced it.  Partitioned tables are rebalanced on
+        their partition columns first, so each folder gets few files while
+        adaptive execution still splits an oversized partition value.
         """
         version = f"{self.path(name)}/v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-        writer = df.write.mode("overwrite")
+        observation = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+        observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(version)
-        commit = self.spark.createDataFrame(
-            [(name, version, datetime.now(timezone.utc))],
-            "table_name string, path string, committed_at timestamp",
-        )
-        commit.coalesce(1).write.mode("append").parquet(f"{self.root}/{_COMMITS}")
+            observed = observed.hint("rebalance", *partition_by)
+            observed.write.mode("overwrite").partitionBy(*partition_by).parquet(version)
+        else:
+            observed.write.mode("overwrite").parquet(version)
+        self.row_counts[name] = int(observation.get["rows"])
         self._latest[name] = version
-        written = self.spark.read.parquet(version)
-        return written.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in df.schema.fields])
+        return self.spark.read.schema(df.schema).parquet(version)
+
+    def publish_all(self, tables: dict[str, DataFrame], partition_by: dict[str, list[str]] | None = None,
+                    threads: int = 4) -> dict[str, DataFrame]:
+        """Publish independent tables concurrently (one Spark job per table, run side by side)."""
+        partition_by = partition_by or {}
+        with ThreadPoolExecutor(max_workers=max(1, min(threads, len(tables)))) as pool:
+            futures = {name: pool.submit(self.publish, name, df, partition_by.get(name))
+                       for name, df in tables.items()}
+            return {name: future.result() for name, future in futures.items()}
+
+    def _versions(self, name: str) -> list[str]:
+        """Committed version folders of ``name``, oldest first (Hadoop file system listing)."""
+        jvm = self.spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path
+        base = hadoop_path(self.path(name))
+        fs = base.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(base):
+            return []
+        versions = []
+        for status in fs.listStatus(base):
+            folder = status.getPath()
+            if status.isDirectory() and folder.getName().startswith("v") and \
+                    fs.exists(hadoop_path(folder, "_SUCCESS")):
+                versions.append(folder.toString())
+        return sorted(versions)
 
     def latest_path(self, name: str) -> str | None:
-        if name in self._latest:
-            return self._latest[name]
-        try:
-            rows = (
-                self.spark.read.parquet(f"{self.root}/{_COMMITS}")
-                .where(F.col("table_name") == name)
-                .orderBy(F.col("committed_at").desc(), F.col("path").desc())
-                .limit(1)
-                .collect()
-            )
-        except AnalysisException:
-            return None
-        if not rows:
-            return None
-        self._latest[name] = rows[0]["path"]
-        return rows[0]["path"]
+        if name not in self._latest:
+            versions = self._versions(name)
+            if not versions:
+                return None
+            self._latest[name] = versions[-1]
+        return self._latest[name]
 
     def exists(self, name: str) -> bool:
         return self.latest_path(name) is not None
@@ -89,8 +104,3 @@ class TableStore:
         if path is None:
             raise KeyError(f"table {name!r} has no committed version under {self.root}")
         return self.spark.read.parquet(path)
-
-    def publish_view(self, name: str, df: DataFrame) -> DataFrame:
-        """Register ``df`` as a temporary view (staging models are views)."""
-        df.createOrReplaceTempView(name)
-        return df

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from emporium.operators import alerts as A
+from emporium.sources.tables import spread
 from emporium.streaming.runner import read_batches, run_to_completion, write_batch
 
 PARTIALS = "alert_partials"
@@ -35,7 +36,7 @@ def fraud_alert_stream(messages: DataFrame, sink: str, checkpoint: str,
                        threshold: float = A.FRAUD_THRESHOLD) -> None:
     """Process all available payment messages into per-batch alert partials."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        parts = A.partials(A.fraud_candidates(batch, threshold), A.FRAUD_FIRST, A.FRAUD_LAST)
+        parts = A.partials(A.fraud_candidates(spread(batch), threshold), A.FRAUD_FIRST, A.FRAUD_LAST)
         write_batch(parts, sink, PARTIALS, batch_id)
 
     run_to_completion(messages, process, checkpoint)
@@ -45,7 +46,7 @@ def low_stock_alert_stream(messages: DataFrame, sink: str, checkpoint: str,
                            threshold: int = A.LOW_STOCK_THRESHOLD) -> None:
     """Process all available inventory messages into per-batch alert partials."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        parts = A.partials(A.low_stock_candidates(batch, threshold), A.STOCK_FIRST, A.STOCK_LAST)
+        parts = A.partials(A.low_stock_candidates(spread(batch), threshold), A.STOCK_FIRST, A.STOCK_LAST)
         write_batch(parts, sink, PARTIALS, batch_id)
 
     run_to_completion(messages, process, checkpoint)

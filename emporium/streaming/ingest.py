@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from emporium.operators import bronze as B
 from emporium.operators import ingest as I
 from emporium.operators.deadletters import encode_dead_letter_messages
+from emporium.sources.tables import spread
 from emporium.streaming.runner import read_batches, run_to_completion, write_batch
 
 PARTIALS = "bronze_partials"
@@ -28,7 +29,7 @@ LATE_COUNTS = "late_counts"
 def process_batch(batch: DataFrame, batch_id: int, sink: str, late_after_seconds: int = B.LATE_AFTER_SECONDS
                   ) -> None:
     """Land one micro-batch: partial bronze rows, dead letters and late-event counts."""
-    classified = I.classify(batch).persist()
+    classified = I.classify(spread(batch)).persist()
     try:
         accepted, rejected = I.split_messages(classified)
         write_batch(B.combine(B.deliveries(accepted)), sink, PARTIALS, batch_id)
