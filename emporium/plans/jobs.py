@@ -602,7 +602,7 @@ def retry_rejected_facts(spark: SparkSession, root: str, now: dt.datetime = RUN_
                           now)
     run2 = store.publish("fact_payments", merged)
     store.publish("fact_payments_rejected", second.rejected.join(run2.select("payment_id"), "payment_id", "left_anti"))
-    final_orders = second.table.select("payment_id", F.col("order_id").alias("_order_run2"))
+    final_orders = payments_clean.select("payment_id", F.col("order_id").alias("_order_run2"))
     return (
         run2.join(run1.select("payment_id", F.lit(1).alias("_first")), "payment_id", "left")
         .join(final_orders, "payment_id", "left")

@@ -271,6 +271,89 @@ per_minute AS (SELECT timezone('UTC', minutes.m) AS minute_start, coalesce(count
 EVENTS_PER_MINUTE = _MINUTES + "SELECT minute_start, events FROM per_minute"
 THROUGHPUT_SHORTFALL = _MINUTES + "SELECT minute_start, events, greatest(0, 600 - events) AS shortfall FROM per_minute"
 
+NOW = "TIMESTAMPTZ '2025-10-25 00:00:00+00'"
+
+
+def _merge(target: str, source: str, key: str, updates: list[str], keep: list[str] | None = None) -> str:
+    """Type-1 merge of ``source`` into ``target`` on ``key`` with audit columns set to NOW."""
+    cols = [f"coalesce(t.{key}, s.{key}) AS {key}"]
+    cols += [f"CASE WHEN s.{key} IS NOT NULL THEN s.{c} ELSE t.{c} END AS {c}" for c in updates]
+    cols += [f"t.{c} AS {c}" for c in keep or []]
+    cols += [f"CASE WHEN t.{key} IS NOT NULL THEN t.created_at ELSE {NOW} END AS created_at",
+             f"CASE WHEN s.{key} IS NOT NULL THEN {NOW} ELSE t.updated_at END AS updated_at"]
+    return f"SELECT {', '.join(cols)} FROM {target} t FULL OUTER JOIN {source} s ON t.{key} = s.{key}"
+
+
+UPSERT_LAYERS = f""",
+merged_users AS ({_merge(
+    "users_clean",
+    "(SELECT user_id, coalesce(email, 'unknown@example.com') AS email, "
+    "coalesce(full_name, 'Unknown User') AS full_name, city, country, signup_ts, is_active, event_timestamp "
+    "FROM silver_users)",
+    "user_id", ["email", "full_name", "city", "country", "signup_ts", "is_active", "event_timestamp"])}),
+merged_products AS ({_merge(
+    "products_clean",
+    "(SELECT product_id, sku, coalesce(product_name, 'Unknown Product') AS product_name, category, unit_price, "
+    "is_active, event_timestamp FROM silver_products)",
+    "product_id", ["sku", "product_name", "category", "unit_price", "is_active", "event_timestamp"])}),
+merged_orders AS ({_merge(
+    "orders_clean", "silver_orders", "order_id",
+    ["user_id", "product_id", "quantity", "unit_price", "total_amount", "currency", "order_status",
+     "order_timestamp", "source_event_id"])}),
+new_payments AS (SELECT *, {NOW} AS created_at, {NOW} AS updated_at FROM silver_payments),
+new_shipping AS (
+  SELECT shipment_id, order_id, coalesce(carrier, 'UNKNOWN') AS carrier,
+    coalesce(shipping_status, 'PENDING') AS shipping_status, estimated_delivery_date, shipped_timestamp,
+    delivered_timestamp, source_event_id, {NOW} AS created_at, {NOW} AS updated_at
+  FROM silver_shipping),
+upsert_users AS (SELECT user_id FROM dim_users UNION SELECT user_id FROM merged_users),
+accepted_orders AS (
+  SELECT order_id, user_id, product_id, {_utc_date('order_timestamp')} AS order_date, quantity, total_amount,
+    order_status, {NOW} AS created_at, {NOW} AS updated_at
+  FROM merged_orders
+  WHERE user_id IN (SELECT user_id FROM upsert_users)
+    AND product_id IN (SELECT product_id FROM merged_products)),
+accepted_payments AS (
+  SELECT payment_id, order_id, user_id, {_utc_date('payment_timestamp')} AS payment_date, amount,
+    payment_method, payment_status, {NOW} AS created_at, {NOW} AS updated_at
+  FROM new_payments WHERE order_id IN (SELECT order_id FROM accepted_orders)),
+accepted_shipping AS (
+  SELECT shipment_id, order_id, shipping_status, carrier, {_utc_date('shipped_timestamp')} AS shipped_date,
+    {_utc_date('delivered_timestamp')} AS delivered_date, {NOW} AS created_at, {NOW} AS updated_at
+  FROM new_shipping WHERE order_id IN (SELECT order_id FROM accepted_orders))
+"""
+
+
+def _over_upsert(select: str) -> str:
+    # Staging and silver only: the stored dim_users must not be shadowed by the rebuilt one.
+    return "WITH " + STAGING.strip() + SILVER + UPSERT_LAYERS + select
+
+
+UPSERT_USERS_CLEAN = _over_upsert("SELECT * FROM merged_users")
+UPSERT_PRODUCTS_CLEAN = _over_upsert("SELECT * FROM merged_products")
+UPSERT_ORDERS_CLEAN = _over_upsert("SELECT * FROM merged_orders")
+UPSERT_PAYMENTS_CLEAN = _over_upsert("SELECT * FROM new_payments")
+UPSERT_SHIPPING_CLEAN = _over_upsert("SELECT * FROM new_shipping")
+UPSERT_FACT_ORDERS = _over_upsert("SELECT * FROM accepted_orders")
+UPSERT_FACT_PAYMENTS = _over_upsert("SELECT * FROM accepted_payments")
+UPSERT_FACT_SHIPPING = _over_upsert("SELECT * FROM accepted_shipping")
+ENFORCE_FACT_CONSTRAINTS = _over_upsert(
+    "SELECT payment_id, order_id, 'missing_parent' AS reason FROM new_payments p "
+    "WHERE order_id IS NULL OR NOT EXISTS (SELECT 1 FROM accepted_orders o WHERE o.order_id = p.order_id)")
+UPSERT_SILVER_FROM_BRONZE = _over_upsert(
+    "SELECT 'users_clean' AS table_name, (SELECT count(*) FROM merged_users) AS row_count "
+    "UNION ALL SELECT 'products_clean', (SELECT count(*) FROM merged_products) "
+    "UNION ALL SELECT 'orders_clean', (SELECT count(*) FROM merged_orders) "
+    "UNION ALL SELECT 'payments_clean', (SELECT count(*) FROM new_payments) "
+    "UNION ALL SELECT 'shipping_clean', (SELECT count(*) FROM new_shipping)")
+UPSERT_GOLD_FROM_SILVER = _over_upsert(
+    "SELECT 'dim_users' AS table_name, (SELECT count(*) FROM upsert_users) AS row_count "
+    "UNION ALL SELECT 'dim_products', (SELECT count(*) FROM merged_products) "
+    "UNION ALL SELECT 'dim_date', 731 "
+    "UNION ALL SELECT 'fact_orders', (SELECT count(*) FROM accepted_orders) "
+    "UNION ALL SELECT 'fact_payments', (SELECT count(*) FROM accepted_payments) "
+    "UNION ALL SELECT 'fact_shipping', (SELECT count(*) FROM accepted_shipping)")
+
 #: Query name to reference SQL.
 ORACLE_SQL: dict[str, str] = {
     "stg_orders": STG_ORDERS,
@@ -313,4 +396,16 @@ ORACLE_SQL: dict[str, str] = {
     "late_event_counts": LATE_EVENT_COUNTS,
     "events_per_minute": EVENTS_PER_MINUTE,
     "throughput_shortfall": THROUGHPUT_SHORTFALL,
+    "incremental_silver_orders": SILVER_ORDERS,
+    "upsert_users_clean": UPSERT_USERS_CLEAN,
+    "upsert_products_clean": UPSERT_PRODUCTS_CLEAN,
+    "upsert_orders_clean": UPSERT_ORDERS_CLEAN,
+    "upsert_payments_clean": UPSERT_PAYMENTS_CLEAN,
+    "upsert_shipping_clean": UPSERT_SHIPPING_CLEAN,
+    "upsert_fact_orders": UPSERT_FACT_ORDERS,
+    "upsert_fact_payments": UPSERT_FACT_PAYMENTS,
+    "upsert_fact_shipping": UPSERT_FACT_SHIPPING,
+    "enforce_fact_constraints": ENFORCE_FACT_CONSTRAINTS,
+    "upsert_silver_from_bronze": UPSERT_SILVER_FROM_BRONZE,
+    "upsert_gold_from_silver": UPSERT_GOLD_FROM_SILVER,
 }
