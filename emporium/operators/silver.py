@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 RANKING = ["event_timestamp", "ingestion_ts", "event_id"]
 
 
-def latest_by_key(df: DataFrame, key: str, ranking: Sequence[str] = RANKING) -> DataFrame:
-    """One row per ``key``: the row that is greatest by ``ranking``."""
-    others = [c for c in df.columns if c != key and c not in ranking]
+def latest_by_key(df: DataFrame, key: str | Sequence[str], ranking: Sequence[str] = RANKING) -> DataFrame:
+    """One row per ``key`` (a column or several): the row that is greatest by ``ranking``."""
+    keys = [key] if isinstance(key, str) else list(key)
+    others = [c for c in df.columns if c not in keys and c not in ranking]
     best = F.max(F.struct(*[F.col(c) for c in ranking], *[F.col(c) for c in others])).alias("_best")
-    return df.groupBy(key).agg(best).select(key, *[F.col(f"_best.{c}").alias(c) for c in df.columns if c != key])
+    return df.groupBy(*keys).agg(best).select(
+        *keys, *[F.col(f"_best.{c}").alias(c) for c in df.columns if c not in keys])
 
 
 def silver_orders(stg: DataFrame, with_source_event: bool = False) -> DataFrame:

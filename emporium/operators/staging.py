@@ -101,6 +101,19 @@ def stg_shipping(bronze: DataFrame) -> DataFrame:
     )
 
 
+def stg_inventory(bronze: DataFrame) -> DataFrame:
+    """Typed inventory events (stock levels per product and warehouse)."""
+    v = F.col("_v")
+    return _topic(bronze, "inventory_events").select(
+        *ENVELOPE,
+        J.text(v, "product_id").alias("product_id"),
+        J.text(v, "sku").alias("sku"),
+        J.text(v, "warehouse_id").alias("warehouse_id"),
+        J.get(v, "stock_level", "int").alias("stock_level"),
+        J.get(v, "reorder_level", "int").alias("reorder_level"),
+    )
+
+
 STAGING = {
     "stg_orders": stg_orders,
     "stg_payments": stg_payments,

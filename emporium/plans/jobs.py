@@ -20,6 +20,7 @@ from emporium.operators import deadletters as D
 from emporium.operators import ingest as I
 from emporium.operators import marts as M
 from emporium.operators import metrics as X
+from emporium.operators import operations as Ops
 from emporium.operators import quality as Q
 from emporium.operators import staging as S
 from emporium.functions.money import risk_score
@@ -678,3 +679,17 @@ def metrics_logger_job(spark: SparkSession, root: str, now: dt.datetime = RUN_AT
     stored = store.publish("pipeline_metrics_appended", appended)
     store.publish("pipeline_metrics", series.unionByName(stored))
     return stored.select("metric_name", "metric_timestamp", "metric_value")
+
+
+# --- operational reports ---------------------------------------------------------------------------
+
+def carrier_delivery_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Per carrier and shipping week: shipments, deliveries, days to deliver, late deliveries."""
+    configure(spark)
+    return Ops.carrier_delivery_performance(_plan(spark, root)["silver_shipping"])
+
+
+def inventory_stock_by_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Current stock per product and warehouse with a reorder flag."""
+    configure(spark)
+    return Ops.inventory_stock_by_warehouse(_bronze(spark, root))

@@ -354,6 +354,28 @@ UPSERT_GOLD_FROM_SILVER = _over_upsert(
     "UNION ALL SELECT 'fact_payments', (SELECT count(*) FROM accepted_payments) "
     "UNION ALL SELECT 'fact_shipping', (SELECT count(*) FROM accepted_shipping)")
 
+CARRIER_DELIVERY_PERFORMANCE = _over_layers(
+    "SELECT carrier, CAST(date_trunc('week', timezone('UTC', shipped_timestamp)) AS DATE) AS week_start, "
+    "count(*) AS shipments, count(delivered_timestamp) AS delivered, "
+    "round(avg((epoch_us(delivered_timestamp) - epoch_us(shipped_timestamp)) / 86400000000.0), 3) "
+    "AS avg_days_to_deliver, "
+    "count(*) FILTER (WHERE delivered_timestamp IS NOT NULL "
+    "AND CAST(timezone('UTC', delivered_timestamp) AS DATE) > estimated_delivery_date) AS late_deliveries "
+    "FROM silver_shipping WHERE shipped_timestamp IS NOT NULL GROUP BY 1, 2")
+INVENTORY_STOCK_BY_WAREHOUSE = """
+WITH stg_inventory AS (
+  SELECT event_id, event_timestamp, ingestion_ts,
+    json_extract_string(payload, '$.product_id') AS product_id, json_extract_string(payload, '$.sku') AS sku,
+    json_extract_string(payload, '$.warehouse_id') AS warehouse_id,
+    CAST(CAST(json_extract_string(payload, '$.stock_level') AS DOUBLE) AS INTEGER) AS stock_level,
+    CAST(CAST(json_extract_string(payload, '$.reorder_level') AS DOUBLE) AS INTEGER) AS reorder_level
+  FROM events_raw WHERE topic_name = 'inventory_events')
+SELECT product_id, warehouse_id, sku, stock_level, reorder_level, stock_level <= reorder_level AS needs_reorder,
+  event_timestamp AS as_of
+FROM (SELECT *, row_number() OVER (PARTITION BY product_id, warehouse_id
+      ORDER BY event_timestamp DESC, ingestion_ts DESC, event_id DESC) AS rn FROM stg_inventory)
+WHERE rn = 1"""
+
 #: Query name to reference SQL.
 ORACLE_SQL: dict[str, str] = {
     "stg_orders": STG_ORDERS,
@@ -408,4 +430,6 @@ ORACLE_SQL: dict[str, str] = {
     "enforce_fact_constraints": ENFORCE_FACT_CONSTRAINTS,
     "upsert_silver_from_bronze": UPSERT_SILVER_FROM_BRONZE,
     "upsert_gold_from_silver": UPSERT_GOLD_FROM_SILVER,
+    "carrier_delivery_performance": CARRIER_DELIVERY_PERFORMANCE,
+    "inventory_stock_by_warehouse": INVENTORY_STOCK_BY_WAREHOUSE,
 }
