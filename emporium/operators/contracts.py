@@ -182,20 +182,25 @@ def with_contract_errors(decoded: DataFrame, topic_col: str = "topic", json_col:
     for n, f in fields.items():
         value = F.col(f"_f_{n}")
         derived.append(F.schema_of_variant(value).alias(f"_s_{n}"))
-        derived.append(F.try_variant_get(value, "$", "double").alias(f"_n_{n}"))
+        if f.type in ("integer", "number"):
+            derived.append(F.try_variant_get(value, "$", "double").alias(f"_n_{n}"))
         if f.enum is not None or f.fmt in ("uuid", "date-time", "date"):
             derived.append(F.try_variant_get(value, "$", "string").alias(f"_t_{n}"))
         if f.fmt == "money":
             derived.append(F.try_variant_get(value, "$", "decimal(12,2)").alias(f"_m_{n}"))
     staged = staged.select("*", *derived)
-    staged = staged.select(
-        "*", *[J.kind_of_schema(F.col(f"_s_{n}"), F.col(f"_n_{n}")).alias(f"_k_{n}") for n in fields]
-    )
+    numeric = {n for n, f in fields.items() if f.type in ("integer", "number")}
+    staged = staged.select("*", *[
+        J.kind_of_schema(F.col(f"_s_{n}"), F.col(f"_n_{n}") if n in numeric else F.lit(None).cast("double"))
+        .alias(f"_k_{n}") for n in fields
+    ])
     error_cols: list[str] = []
     checks: list[Column] = []
     for i, (f, ts) in enumerate(_field_groups()):
         n = f.name
-        cols = {"kind": F.col(f"_k_{n}"), "double": F.col(f"_n_{n}")}
+        cols = {"kind": F.col(f"_k_{n}")}
+        if f"_n_{n}" in staged.columns:
+            cols["double"] = F.col(f"_n_{n}")
         if f"_t_{n}" in staged.columns:
             cols["text"] = F.col(f"_t_{n}")
         if f"_m_{n}" in staged.columns:
