@@ -184,12 +184,28 @@ def route_dead_letters(messages: DataFrame) -> DataFrame:
     return distinct_messages(rows).where(F.col("failure_reason").isNotNull())
 
 
-def split_messages(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(bronze deliveries, dead letters) of a classified batch; cache ``classified`` first.
+def route(messages: DataFrame) -> DataFrame:
+    """Every event message with its outcome: ``failure_reason`` plus an ``envelope`` struct
+    (meaningful when accepted) and a ``dead_letter`` struct (meaningful when rejected).
+
+    This is the narrow, fully computed form to cache when both outputs are
+    written: the parsed JSON itself is not kept.
+    """
+    classified = classify(messages)
+    return classified.select(
+        *MESSAGE_KEY,
+        "failure_reason",
+        F.struct(*envelope_columns()).alias("envelope"),
+        F.struct(*dead_letter_columns()).alias("dead_letter"),
+    )
+
+
+def split_messages(routed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(bronze deliveries, dead letters) of a :func:`route` result; cache ``routed`` first.
 
     Accepted deliveries are not deduplicated: the bronze merge is insensitive
     to exact copies.  Dead letters are one row per distinct message.
     """
-    accepted = envelope(classified.where(F.col("failure_reason").isNull()))
-    rejected = distinct_messages(dead_letters(classified))
-    return accepted, rejected
+    accepted = routed.where(F.col("failure_reason").isNull()).select(*MESSAGE_KEY, "envelope.*")
+    rejected = routed.where(F.col("failure_reason").isNotNull()).select(*MESSAGE_KEY, "dead_letter.*")
+    return accepted, distinct_messages(rejected)

@@ -397,7 +397,7 @@ def ingest_messages_to_bronze(spark: SparkSession, root: str) -> DataFrame:
 
 def _ingest(spark: SparkSession, root: str, store: TableStore) -> DataFrame:
     messages = _messages(spark, root)
-    classified = I.classify(messages).persist()
+    classified = I.route(messages).persist()
     accepted, rejected = I.split_messages(classified)
     store.publish("dead_letters", rejected)
     merged = B.merge_into_bronze(_bronze(spark, root), accepted)

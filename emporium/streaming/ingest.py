@@ -29,7 +29,7 @@ LATE_COUNTS = "late_counts"
 def process_batch(batch: DataFrame, batch_id: int, sink: str, late_after_seconds: int = B.LATE_AFTER_SECONDS
                   ) -> None:
     """Land one micro-batch: partial bronze rows, dead letters and late-event counts."""
-    classified = I.classify(spread(batch)).persist()
+    classified = I.route(spread(batch)).persist()
     try:
         accepted, rejected = I.split_messages(classified)
         write_batch(B.combine(B.deliveries(accepted)), sink, PARTIALS, batch_id)
