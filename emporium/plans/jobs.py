@@ -203,6 +203,14 @@ def full_rebuild_from_bronze(spark: SparkSession, root: str, today: dt.date = RE
     return _observed_counts(spark, store, REBUILD_TABLES)
 
 
+def _counts(tables: dict[str, DataFrame]) -> DataFrame:
+    counts = None
+    for name, df in tables.items():
+        row = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        counts = row if counts is None else counts.unionByName(row)
+    return counts
+
+
 def _observed_counts(spark: SparkSession, store: TableStore, names) -> DataFrame:
     """Row counts of published tables, as observed while they were written."""
     return spark.createDataFrame([(n, store.row_counts[n]) for n in names], "table_name string, row_count bigint")
@@ -253,17 +261,12 @@ def _append_metric_rows(spark: SparkSession, root: str, store: TableStore, rows:
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of bronze, both alert tables and the rebuilt order fact."""
     configure(spark)
-    tables = {
+    return _counts({
         "events_raw": _bronze(spark, root),
         "fraud_alerts": read_table(spark, root, "fraud_alerts"),
         "inventory_alerts": read_table(spark, root, "inventory_alerts"),
         "fact_orders": _plan(spark, root)["fact_orders"],
-    }
-    counts = None
-    for name, df in tables.items():
-        row = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
-        counts = row if counts is None else counts.unionByName(row)
-    return counts
+    })
 
 
 def check_source_freshness(spark: SparkSession, root: str, now: dt.datetime = FRESHNESS_AT) -> DataFrame:
@@ -302,6 +305,10 @@ def run_quality_checks(spark: SparkSession, root: str, today: dt.date = REPORT_D
     """The 29 declared checks on the staging views and rebuilt gold tables."""
     store = _start(spark)
     plan = RebuildPlan(spark, _bronze(spark, root), today=today, store=store)
+    plan.build_wave(["silver_users", "silver_products", "silver_orders", "silver_payments", "silver_shipping",
+                     "dim_date"])
+    plan.build_wave(["dim_users", "dim_products", "fact_orders"])
+    plan.build_wave(["fact_payments", "fact_shipping"])
     names = [*S.STAGING, "dim_users", "dim_products", "dim_date", "fact_orders", "fact_payments", "fact_shipping"]
     return Q.quality_report({name: plan[name] for name in names})
 
@@ -418,10 +425,13 @@ def daily_revenue_from_messages(spark: SparkSession, root: str) -> DataFrame:
 
 # --- monitoring ------------------------------------------------------------------------------------
 
-def events_per_minute(spark: SparkSession, root: str) -> DataFrame:
-    """Messages per clock minute on all topics, empty minutes included, counted by a stream."""
+def events_per_minute(spark: SparkSession, root: str, sink: str | None = None) -> DataFrame:
+    """Messages per clock minute on all topics, empty minutes included, counted by a stream.
+
+    Pass the same ``sink`` folder again to resume a stopped run from its checkpoint.
+    """
     store = _start(spark)
-    sink = store.path("minute_stream")
+    sink = sink or store.path("minute_stream")
     per_minute = SM.events_per_minute_stream(spark, _message_stream(spark, root), sink, f"{sink}/_checkpoint")
     return store.publish("events_per_minute", per_minute)
 
@@ -557,14 +567,6 @@ def upsert_fact_shipping(spark: SparkSession, root: str, now: dt.datetime = RUN_
     return store.publish("fact_shipping", load.table)
 
 
-def _counts(tables: dict[str, DataFrame]) -> DataFrame:
-    counts = None
-    for name, df in tables.items():
-        row = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
-        counts = row if counts is None else counts.unionByName(row)
-    return counts
-
-
 def upsert_silver_from_bronze(spark: SparkSession, root: str, now: dt.datetime = RUN_AT) -> DataFrame:
     """Scheduled silver merge: write the five silver tables and report their sizes."""
     store = _start(spark)
@@ -633,11 +635,14 @@ def _message_stream(spark: SparkSession, root: str, topics=None, max_files_per_t
     return msg.stream_message_files(spark, table_path(root, "topic_messages"), topics, max_files_per_trigger)
 
 
-def ingest_messages_to_bronze_stream(spark: SparkSession, root: str,
-                                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Land the messages as a stream (bronze and dead-letter sinks per batch) and return bronze."""
+def ingest_messages_to_bronze_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
+                                     sink: str | None = None) -> DataFrame:
+    """Land the messages as a stream (bronze and dead-letter sinks per batch) and return bronze.
+
+    Pass the same ``sink`` folder again to resume a stopped run from its checkpoint.
+    """
     store = _start(spark)
-    sink = store.path("bronze_stream")
+    sink = sink or store.path("bronze_stream")
     SI.ingest_stream(_message_stream(spark, root, None, max_files_per_trigger), sink, f"{sink}/_checkpoint")
     bronze = SI.landed_bronze(spark, _bronze(spark, root), sink)
     store.publish("dead_letters", SI.landed_dead_letters(spark, sink))
@@ -645,30 +650,42 @@ def ingest_messages_to_bronze_stream(spark: SparkSession, root: str,
     return landed.select(*B.BRONZE_COLUMNS)
 
 
-def fraud_alert_job(spark: SparkSession, root: str, threshold: float = 1000.0) -> DataFrame:
-    """Stream payment messages into fraud alerts merged with the stored alert table."""
+def fraud_alert_job(spark: SparkSession, root: str, threshold: float = 1000.0, sink: str | None = None
+                    ) -> DataFrame:
+    """Stream payment messages into fraud alerts merged with the stored alert table.
+
+    Pass the same ``sink`` folder again to resume a stopped run from its checkpoint.
+    """
     store = _start(spark)
-    sink = store.path("fraud_alert_stream")
+    sink = sink or store.path("fraud_alert_stream")
     SA.fraud_alert_stream(_message_stream(spark, root, ["payments_events"]), sink, f"{sink}/_checkpoint",
                           threshold)
     table = SA.fraud_alert_table(spark, read_table(spark, root, "fraud_alerts"), sink)
     return store.publish("fraud_alerts", table)
 
 
-def low_stock_alert_job(spark: SparkSession, root: str, threshold: int = 15) -> DataFrame:
-    """Stream inventory messages into low-stock alerts merged with the stored alert table."""
+def low_stock_alert_job(spark: SparkSession, root: str, threshold: int = 15, sink: str | None = None
+                        ) -> DataFrame:
+    """Stream inventory messages into low-stock alerts merged with the stored alert table.
+
+    Pass the same ``sink`` folder again to resume a stopped run from its checkpoint.
+    """
     store = _start(spark)
-    sink = store.path("low_stock_alert_stream")
+    sink = sink or store.path("low_stock_alert_stream")
     SA.low_stock_alert_stream(_message_stream(spark, root, ["inventory_events"]), sink, f"{sink}/_checkpoint",
                               threshold)
     table = SA.low_stock_alert_table(spark, read_table(spark, root, "inventory_alerts"), sink)
     return store.publish("inventory_alerts", table)
 
 
-def metrics_logger_job(spark: SparkSession, root: str, now: dt.datetime = RUN_AT) -> DataFrame:
-    """Per minute of messages: four metric rows, appended to the metric series."""
+def metrics_logger_job(spark: SparkSession, root: str, now: dt.datetime = RUN_AT, sink: str | None = None
+                       ) -> DataFrame:
+    """Per minute of messages: four metric rows, appended to the metric series.
+
+    Pass the same ``sink`` folder again to resume a stopped run from its checkpoint.
+    """
     store = _start(spark)
-    sink = store.path("minute_stream")
+    sink = sink or store.path("minute_stream")
     per_minute = SM.events_per_minute_stream(spark, _message_stream(spark, root), sink, f"{sink}/_checkpoint")
     messages = _messages(spark, root)
     failures = D.all_dead_letters(I.route_dead_letters(messages), messages)
