@@ -23,7 +23,9 @@ def _money(field: str) -> str:
 
 
 def _instant(expr: str) -> str:
-    return f"CASE WHEN regexp_full_match({expr}, '{ISO_INSTANT}') THEN TRY_CAST({expr} AS TIMESTAMPTZ) END"
+    # Text without an offset names a UTC time, whatever the session's time zone.
+    utc_text = f"CASE WHEN regexp_matches({expr}, '(Z|[+-]\\d{{2}}:\\d{{2}})$') THEN {expr} ELSE {expr} || 'Z' END"
+    return f"CASE WHEN regexp_full_match({expr}, '{ISO_INSTANT}') THEN TRY_CAST({utc_text} AS TIMESTAMPTZ) END"
 
 
 def _date(expr: str) -> str:

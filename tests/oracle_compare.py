@@ -15,9 +15,9 @@ TABLES = [
 ]
 
 
-def duckdb_connection(root: str) -> duckdb.DuckDBPyConnection:
+def duckdb_connection(root: str, time_zone: str = "UTC") -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"SET TimeZone = '{time_zone}'")
     for name in TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
     return con

@@ -20,6 +20,14 @@ def test_job_matches_reference_sql(spark, sf001, duck, name):
     assert ok, message
 
 
+@pytest.mark.parametrize("name", ["stg_users", "stg_shipping", "daily_revenue", "events_per_minute",
+                                  "carrier_delivery_performance", "kpi_daily_orders"])
+def test_reference_sql_does_not_depend_on_the_session_time_zone(spark, sf001, name):
+    duck = duckdb_connection(sf001, time_zone="Asia/Kolkata")
+    ok, message = compare(getattr(jobs, name)(spark, sf001), duck, ORACLE_SQL[name])
+    assert ok, message
+
+
 def test_rebuild_on_the_smallest_tables(spark, sf0001):
     duck = duckdb_connection(sf0001)
     for name in ("daily_revenue", "customer_lifetime_value", "conversion_rate", "dim_users", "dim_products"):
