@@ -682,20 +682,30 @@ def metrics_logger_job(spark: SparkSession, root: str, now: dt.datetime = RUN_AT
                        ) -> DataFrame:
     """Per minute of messages: four metric rows, appended to the metric series.
 
-    Pass the same ``sink`` folder again to resume a stopped run from its checkpoint.
+    Pass the same ``sink`` folder again to resume a stopped run from its
+    checkpoint: minutes already appended by an earlier run are not appended
+    again, and the series continues from the version that run published.
     """
-    store = _start(spark)
-    sink = sink or store.path("minute_stream")
-    per_minute = SM.events_per_minute_stream(spark, _message_stream(spark, root), sink, f"{sink}/_checkpoint")
+    configure(spark)
+    sink = sink or TableStore.for_session(spark).path("metrics_logger")
+    store = TableStore(spark, f"{sink}/tables")
+    per_minute = SM.events_per_minute_stream(spark, _message_stream(spark, root), f"{sink}/minutes",
+                                             f"{sink}/minutes/_checkpoint")
+    if store.exists("logged_minutes"):
+        per_minute = per_minute.join(store.read("logged_minutes"), "minute_start", "left_anti")
     messages = _messages(spark, root)
     failures = D.all_dead_letters(I.route_dead_letters(messages), messages)
     revenue = X.kpi_total_revenue(_plan(spark, root)["fact_payments"], now)
     rows = X.metrics_snapshot(per_minute, failures, revenue)
-    series = read_table(spark, root, "pipeline_metrics")
-    appended = X.append_metrics(series, rows, F.col("metric_timestamp"))
-    stored = store.publish("pipeline_metrics_appended", appended)
-    store.publish("pipeline_metrics", series.unionByName(stored))
-    return stored.select("metric_name", "metric_timestamp", "metric_value")
+    series = store.read("pipeline_metrics") if store.exists("pipeline_metrics") else \
+        read_table(spark, root, "pipeline_metrics")
+    appended = store.publish("appended_metrics", X.append_metrics(series, rows, F.col("metric_timestamp")))
+    store.publish("pipeline_metrics", series.unionByName(appended))
+    logged = appended.select(F.col("metric_timestamp").alias("minute_start")).distinct()
+    if store.exists("logged_minutes"):
+        logged = store.read("logged_minutes").unionByName(logged)
+    store.publish("logged_minutes", logged)
+    return appended.select("metric_name", "metric_timestamp", "metric_value")
 
 
 # --- operational reports ---------------------------------------------------------------------------

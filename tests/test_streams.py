@@ -99,3 +99,27 @@ def test_minute_counts_stream_with_restart_equals_batch(spark, sf0001, tmp_path)
     streamed = SM.counted_minutes(spark, sink)
     batch = X.events_per_minute(read_table(spark, sf0001, "topic_messages"))
     assert _rows(streamed, ["minute_start", "events"]) == _rows(batch, ["minute_start", "events"])
+
+
+def test_metrics_logger_resumes_without_repeating_minutes(spark, sf0001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from emporium.plans import jobs
+
+    sink = str(tmp_path / "logger")
+    first = jobs.metrics_logger_job(spark, sf0001, sink=sink)
+    rows = first.collect()
+    minutes = {r["metric_timestamp"] for r in rows}
+    assert len(rows) == 4 * len(minutes)
+    assert {r["metric_name"] for r in rows} == {
+        "events_processed_per_minute", "lag_monitoring_simulation", "failed_events", "total_revenue"}
+    series = read_table(spark, sf0001, "pipeline_metrics")
+    top = series.agg(F.max("metric_id")).first()[0]
+    again = jobs.metrics_logger_job(spark, sf0001, sink=sink)
+    assert again.count() == 0
+    per_minute = {r["minute_start"]: r["events"] for r in X.events_per_minute(
+        read_table(spark, sf0001, "topic_messages")).collect()}
+    logged = {r["metric_timestamp"]: r["metric_value"] for r in rows
+              if r["metric_name"] == "events_processed_per_minute"}
+    assert logged == {m: n for m, n in per_minute.items()}
+    assert top is not None
