@@ -639,43 +639,51 @@ def ingest_messages_to_bronze_stream(spark: SparkSession, root: str, max_files_p
                                      sink: str | None = None) -> DataFrame:
     """Land the messages as a stream (bronze and dead-letter sinks per batch) and return bronze.
 
-    Pass the same ``sink`` folder again to resume a stopped run from its checkpoint.
+    Pass the same ``sink`` folder again to resume a stopped run from its
+    checkpoint; each run ends by compacting the landed batches into a new
+    bronze version kept under the sink.
     """
-    store = _start(spark)
-    sink = sink or store.path("bronze_stream")
+    configure(spark)
+    sink = sink or TableStore.for_session(spark).path("bronze_stream")
+    store = TableStore(spark, f"{sink}/tables")
     SI.ingest_stream(_message_stream(spark, root, None, max_files_per_trigger), sink, f"{sink}/_checkpoint")
-    bronze = SI.landed_bronze(spark, _bronze(spark, root), sink)
+    bronze = SI.compact_bronze(spark, _bronze(spark, root), sink, store)
     store.publish("dead_letters", SI.landed_dead_letters(spark, sink))
-    landed = store.publish("events_raw", bronze, partition_by=["ingestion_date", "topic_name"])
-    return landed.select(*B.BRONZE_COLUMNS)
+    return bronze.select(*B.BRONZE_COLUMNS)
 
 
 def fraud_alert_job(spark: SparkSession, root: str, threshold: float = 1000.0, sink: str | None = None
                     ) -> DataFrame:
     """Stream payment messages into fraud alerts merged with the stored alert table.
 
-    Pass the same ``sink`` folder again to resume a stopped run from its checkpoint.
+    Pass the same ``sink`` folder again to resume a stopped run from its
+    checkpoint; each run ends by compacting its batches into a new alert
+    table version kept under the sink.
     """
-    store = _start(spark)
-    sink = sink or store.path("fraud_alert_stream")
+    configure(spark)
+    sink = sink or TableStore.for_session(spark).path("fraud_alert_stream")
+    store = TableStore(spark, f"{sink}/tables")
     SA.fraud_alert_stream(_message_stream(spark, root, ["payments_events"]), sink, f"{sink}/_checkpoint",
                           threshold)
-    table = SA.fraud_alert_table(spark, read_table(spark, root, "fraud_alerts"), sink)
-    return store.publish("fraud_alerts", table)
+    table = SA.fraud_alert_table(spark, read_table(spark, root, "fraud_alerts"), sink, store)
+    return SA.compact(spark, table, sink, store, "fraud_alerts")
 
 
 def low_stock_alert_job(spark: SparkSession, root: str, threshold: int = 15, sink: str | None = None
                         ) -> DataFrame:
     """Stream inventory messages into low-stock alerts merged with the stored alert table.
 
-    Pass the same ``sink`` folder again to resume a stopped run from its checkpoint.
+    Pass the same ``sink`` folder again to resume a stopped run from its
+    checkpoint; each run ends by compacting its batches into a new alert
+    table version kept under the sink.
     """
-    store = _start(spark)
-    sink = sink or store.path("low_stock_alert_stream")
+    configure(spark)
+    sink = sink or TableStore.for_session(spark).path("low_stock_alert_stream")
+    store = TableStore(spark, f"{sink}/tables")
     SA.low_stock_alert_stream(_message_stream(spark, root, ["inventory_events"]), sink, f"{sink}/_checkpoint",
                               threshold)
-    table = SA.low_stock_alert_table(spark, read_table(spark, root, "inventory_alerts"), sink)
-    return store.publish("inventory_alerts", table)
+    table = SA.low_stock_alert_table(spark, read_table(spark, root, "inventory_alerts"), sink, store)
+    return SA.compact(spark, table, sink, store, "inventory_alerts")
 
 
 def metrics_logger_job(spark: SparkSession, root: str, now: dt.datetime = RUN_AT, sink: str | None = None

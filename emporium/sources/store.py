@@ -56,7 +56,9 @@ class TableStore:
         observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
         if partition_by:
             observed = observed.hint("rebalance", *partition_by)
-            observed.write.mode("overwrite").partitionBy(*partition_by).parquet(version)
+            # Every version is a new folder: overwrite it whole, so the job commit marks it complete.
+            (observed.write.mode("overwrite").option("partitionOverwriteMode", "static")
+             .partitionBy(*partition_by).parquet(version))
         else:
             observed.write.mode("overwrite").parquet(version)
         self.row_counts[name] = int(observation.get["rows"])

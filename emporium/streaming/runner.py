@@ -9,7 +9,11 @@ was not committed, and no message is lost or counted twice.
 
 Outputs are partial results that combine associatively (keyed minimum and
 maximum, sums); readers combine all batch folders, which gives the same
-table for any batch size and after any number of restarts.
+table for any batch size and after any number of restarts.  A compaction
+folds the batches so far into a new version of the table and records the
+last batch it covers; readers then start from that version and read only
+later batches, so reads stay proportional to the table, not to the history
+of batches.
 """
 
 from __future__ import annotations
@@ -18,21 +22,45 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from emporium.sources.store import TableStore
+
 
 def write_batch(df: DataFrame, sink: str, output: str, batch_id: int) -> None:
     """Write one batch's output, replacing an earlier attempt of the same batch."""
     df.write.mode("overwrite").parquet(f"{sink}/{output}/batch_id={batch_id}")
 
 
-def read_batches(spark: SparkSession, sink: str, output: str, schema: StructType) -> DataFrame:
-    """All batch outputs of ``output`` (empty, with ``schema``, before the first batch)."""
+def read_batches(spark: SparkSession, sink: str, output: str, schema: StructType,
+                 after_batch: int | None = None) -> DataFrame:
+    """Batch outputs of ``output``, only those after ``after_batch`` when given.
+
+    Empty (with ``schema``) before the first batch.  ``batch_id`` is a
+    partition column, so skipping compacted batches prunes their folders.
+    """
+    full = StructType(schema.fields + [f for f in StructType.fromDDL("batch_id int").fields
+                                       if f.name not in schema.fieldNames()])
     try:
-        return spark.read.schema(schema).parquet(f"{sink}/{output}")
+        df = spark.read.schema(full).parquet(f"{sink}/{output}")
     except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], full)
+    return df.where(F.col("batch_id") > after_batch) if after_batch is not None else df
+
+
+def compacted_through(store: TableStore, name: str) -> int | None:
+    """Highest batch id folded into the compacted table ``name`` (None before any compaction)."""
+    if not store.exists(f"{name}_compacted_through"):
+        return None
+    return store.read(f"{name}_compacted_through").first()["batch_id"]
+
+
+def record_compaction(store: TableStore, name: str, batch_id: int) -> None:
+    """Record that batches up to ``batch_id`` are folded into the compacted table ``name``."""
+    marker = store.spark.createDataFrame([(batch_id,)], "batch_id int")
+    store.publish(f"{name}_compacted_through", marker)
 
 
 def run_stream(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,

@@ -123,3 +123,24 @@ def test_metrics_logger_resumes_without_repeating_minutes(spark, sf0001, tmp_pat
               if r["metric_name"] == "events_processed_per_minute"}
     assert logged == {m: n for m, n in per_minute.items()}
     assert top is not None
+
+
+def test_compaction_then_more_batches_equals_batch(spark, sf0001, tmp_path, batch_bronze):
+    from emporium.sources.store import TableStore
+
+    paths = _split_messages(sf0001, str(tmp_path / "all"), 4)
+    staged = tmp_path / "incoming"
+    staged.mkdir()
+    sink, checkpoint = str(tmp_path / "sink"), str(tmp_path / "checkpoint")
+    store = TableStore(spark, str(tmp_path / "tables"))
+    stored = read_table(spark, sf0001, "events_raw")
+    for path in paths[:2]:
+        os.link(path, staged / os.path.basename(path))
+    SI.ingest_stream(stream_message_files(spark, str(staged), max_files_per_trigger=1), sink, checkpoint)
+    SI.compact_bronze(spark, stored, sink, store)
+    for path in paths[2:]:
+        os.link(path, staged / os.path.basename(path))
+    SI.ingest_stream(stream_message_files(spark, str(staged), max_files_per_trigger=1), sink, checkpoint)
+    assert _rows(SI.landed_bronze(spark, stored, sink, store), B.BRONZE_COLUMNS) == batch_bronze
+    SI.compact_bronze(spark, stored, sink, store)
+    assert _rows(SI.landed_bronze(spark, stored, sink, store), B.BRONZE_COLUMNS) == batch_bronze
