@@ -378,6 +378,52 @@ FROM (SELECT *, row_number() OVER (PARTITION BY product_id, warehouse_id
       ORDER BY event_timestamp DESC, ingestion_ts DESC, event_id DESC) AS rn FROM stg_inventory)
 WHERE rn = 1"""
 
+def _quality_checks() -> str:
+    checks = []
+    for model in ("stg_orders", "stg_payments", "stg_users", "stg_products", "stg_shipping"):
+        checks.append(("not_null", model, "event_id", None))
+        checks.append(("unique", model, "event_id", None))
+        if model == "stg_orders":
+            checks.append(("accepted_values", model, "order_status", "'PLACED', 'CONFIRMED', 'CANCELLED', 'FULFILLED'"))
+        if model == "stg_payments":
+            checks.append(("accepted_values", model, "payment_status", "'SUCCESS', 'FAILED', 'PENDING', 'REFUNDED'"))
+        if model == "stg_users":
+            checks.append(("not_null", model, "email", None))
+    for model, column in (("dim_users", "user_id"), ("dim_products", "product_id"), ("dim_date", "date_day"),
+                          ("fact_orders", "order_id"), ("fact_payments", "payment_id"),
+                          ("fact_shipping", "shipment_id")):
+        checks.append(("not_null", model, column, None))
+        checks.append(("unique", model, column, None))
+        if model == "fact_orders":
+            checks.append(("relationships", model, "user_id", ("dim_users", "user_id")))
+            checks.append(("relationships", model, "product_id", ("dim_products", "product_id")))
+        if model in ("fact_payments", "fact_shipping"):
+            checks.append(("relationships", model, "order_id", ("fact_orders", "order_id")))
+    selects = []
+    for kind, model, column, extra in checks:
+        if kind == "not_null":
+            count = f"(SELECT count(*) FROM {model} WHERE {column} IS NULL)"
+        elif kind == "unique":
+            count = (f"(SELECT count(*) FROM (SELECT {column} FROM {model} WHERE {column} IS NOT NULL "
+                     f"GROUP BY {column} HAVING count(*) > 1))")
+        elif kind == "accepted_values":
+            count = (f"(SELECT count(DISTINCT {column}) FROM {model} WHERE {column} IS NOT NULL "
+                     f"AND {column} NOT IN ({extra}))")
+        else:
+            parent, field = extra
+            count = (f"(SELECT count(*) FROM {model} c WHERE c.{column} IS NOT NULL AND NOT EXISTS "
+                     f"(SELECT 1 FROM {parent} p WHERE p.{field} = c.{column}))")
+        selects.append(f"SELECT '{kind}_{model}_{column}' AS check_name, {count} AS failures")
+    body = " UNION ALL ".join(selects)
+    return (LAYERS.rstrip("\n") + ",\ndim_date AS (SELECT CAST(d AS DATE) AS date_day FROM "
+            "generate_series(DATE '2025-10-24' - INTERVAL 365 DAY, DATE '2025-10-24' + INTERVAL 365 DAY, "
+            "INTERVAL 1 DAY) AS t(d)),\nchecks AS (" + body + ")\n"
+            "SELECT check_name, failures, failures > 0 AS should_warn, failures > 0 AS should_error FROM checks")
+
+
+RUN_QUALITY_CHECKS = _quality_checks()
+
+
 #: Query name to reference SQL.
 ORACLE_SQL: dict[str, str] = {
     "stg_orders": STG_ORDERS,
@@ -434,4 +480,5 @@ ORACLE_SQL: dict[str, str] = {
     "upsert_gold_from_silver": UPSERT_GOLD_FROM_SILVER,
     "carrier_delivery_performance": CARRIER_DELIVERY_PERFORMANCE,
     "inventory_stock_by_warehouse": INVENTORY_STOCK_BY_WAREHOUSE,
+    "run_quality_checks": RUN_QUALITY_CHECKS,
 }
