@@ -165,8 +165,8 @@ def with_contract_errors(decoded: DataFrame, topic_col: str = "topic", json_col:
 
     The check runs in stages of narrow columns: each field is looked up once
     (only for the topics that declare it), its JSON type is computed once,
-    and each field specification shared by several topics is checked once.
-    This keeps every generated method small.
+    and each field specification shared by several topics is checked once,
+    so no lookup or type test is repeated inside the rules.
     """
     topic = F.col(topic_col)
     v = F.col(json_col)

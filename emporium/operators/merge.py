@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emporium.session import checkpoint_root
+
 
 def _lit_ts(value: dt.datetime | Column) -> Column:
     return value if isinstance(value, Column) else F.lit(value).cast("timestamp")
@@ -71,13 +73,19 @@ def assign_ids(df: DataFrame, id_col: str, order_cols: Sequence[str], start: int
     rows are range-partitioned and sorted within partitions; one small job
     counts the rows of each partition, and every row's number is its
     partition's offset plus its position.  Only one count per partition
-    reaches the driver.
+    reaches the driver.  The numbered rows are checkpointed once, so the
+    count and the numbering read the same partitions.
     """
     order = [F.col(c).asc_nulls_first() for c in order_cols]
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     tagged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_mono", F.monotonically_increasing_id()
     )
+    # Both passes must see the same partitions: a recomputed range partitioning could
+    # sample different bounds.  A reliable checkpoint in the shared checkpoint folder
+    # fixes them and survives the loss of an executor.
+    checkpoint_root(df.sparkSession)
+    tagged = tagged.checkpoint(eager=True)
     counts = sorted((r["_pid"], r["count"]) for r in tagged.groupBy("_pid").count().collect())
     if not counts:
         return df.withColumn(id_col, F.lit(None).cast("bigint"))

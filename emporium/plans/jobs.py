@@ -596,12 +596,10 @@ def retry_rejected_facts(spark: SparkSession, root: str, now: dt.datetime = RUN_
     run1 = store.publish("fact_payments", first.table)
     store.publish("fact_payments_rejected", first.rejected)
     second, payments_clean = _payment_load(spark, root, now, bronze=bronze)
-    retried = first.rejected.select("payment_id").unionByName(
-        payments_clean.join(run1.select("payment_id"), "payment_id", "left_anti").select("payment_id")
-    ).distinct()
-    accepted_now = second.table.join(retried, "payment_id", "left_semi")
-    merged = keyed_upsert(run1, accepted_now, "payment_id",
-                          [c for c in accepted_now.columns if c not in ("payment_id", "created_at", "updated_at")],
+    # The second run merges every payment it accepts, the retried rejects of the first run
+    # among them; payments accepted by the first run stay (a merge never deletes).
+    merged = keyed_upsert(run1, second.table, "payment_id",
+                          [c for c in second.table.columns if c not in ("payment_id", "created_at", "updated_at")],
                           now)
     run2 = store.publish("fact_payments", merged)
     store.publish("fact_payments_rejected", second.rejected.join(run2.select("payment_id"), "payment_id", "left_anti"))
