@@ -78,6 +78,21 @@ def conversion_rate(fact_orders: DataFrame, fact_payments: DataFrame) -> DataFra
     )
 
 
+def net_daily_revenue(fact_payments: DataFrame) -> DataFrame:
+    """Per payment day: successful revenue, refunded amount and their difference.
+
+    The revenue mart excludes refunds; this report subtracts them on the day
+    of the refund event.  Days with neither are absent.
+    """
+    status = F.col("payment_status")
+    kept = fact_payments.where(status.isin(PAID, "REFUNDED"))
+    per_day = kept.groupBy(F.col("payment_date").alias("date_day")).agg(
+        F.coalesce(F.sum(F.when(status == PAID, F.col("amount"))), F.lit(0)).cast(MONEY_SUM).alias("revenue"),
+        F.coalesce(F.sum(F.when(status == "REFUNDED", F.col("amount"))), F.lit(0)).cast(MONEY_SUM).alias("refunds"),
+    )
+    return per_day.withColumn("net_revenue", (F.col("revenue") - F.col("refunds")).cast(MONEY_SUM))
+
+
 def recent_daily_revenue(mart: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` latest days of the daily revenue mart, newest first."""
     return mart.orderBy(F.col("date_day").desc()).limit(n)

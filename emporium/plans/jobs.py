@@ -722,6 +722,12 @@ def carrier_delivery_performance(spark: SparkSession, root: str) -> DataFrame:
     return Ops.carrier_delivery_performance(_plan(spark, root)["silver_shipping"])
 
 
+def net_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Per payment day: successful revenue, refunds and net revenue, from the rebuilt payment fact."""
+    configure(spark)
+    return M.net_daily_revenue(_plan(spark, root)["fact_payments"])
+
+
 def inventory_stock_by_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Current stock per product and warehouse with a reorder flag."""
     configure(spark)

@@ -364,6 +364,13 @@ CARRIER_DELIVERY_PERFORMANCE = _over_layers(
     "count(*) FILTER (WHERE delivered_timestamp IS NOT NULL "
     "AND CAST(timezone('UTC', delivered_timestamp) AS DATE) > estimated_delivery_date) AS late_deliveries "
     "FROM silver_shipping WHERE shipped_timestamp IS NOT NULL GROUP BY 1, 2")
+NET_DAILY_REVENUE = _over_layers(
+    "SELECT payment_date AS date_day, "
+    "CAST(coalesce(sum(amount) FILTER (WHERE payment_status = 'SUCCESS'), 0) AS DECIMAL(22,2)) AS revenue, "
+    "CAST(coalesce(sum(amount) FILTER (WHERE payment_status = 'REFUNDED'), 0) AS DECIMAL(22,2)) AS refunds, "
+    "CAST(coalesce(sum(amount) FILTER (WHERE payment_status = 'SUCCESS'), 0) - "
+    "coalesce(sum(amount) FILTER (WHERE payment_status = 'REFUNDED'), 0) AS DECIMAL(22,2)) AS net_revenue "
+    "FROM fact_payments WHERE payment_status IN ('SUCCESS', 'REFUNDED') GROUP BY payment_date")
 INVENTORY_STOCK_BY_WAREHOUSE = """
 WITH stg_inventory AS (
   SELECT event_id, event_timestamp, ingestion_ts,
@@ -480,5 +487,6 @@ ORACLE_SQL: dict[str, str] = {
     "upsert_gold_from_silver": UPSERT_GOLD_FROM_SILVER,
     "carrier_delivery_performance": CARRIER_DELIVERY_PERFORMANCE,
     "inventory_stock_by_warehouse": INVENTORY_STOCK_BY_WAREHOUSE,
+    "net_daily_revenue": NET_DAILY_REVENUE,
     "run_quality_checks": RUN_QUALITY_CHECKS,
 }
