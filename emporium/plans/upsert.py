@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -199,14 +200,18 @@ def upsert_gold(spark: SparkSession, silver_tables: SilverTables, dim_users: Dat
     """
     facts = facts or {}
     materialise = publish or (lambda tables: tables)
-    dims = materialise({
-        "dim_users": upsert_dim_users(dim_users, silver_tables.users_clean, now),
-        "dim_products": upsert_dim_products(
-            dim_products if dim_products is not None else empty_table(spark, "dim_products"),
-            silver_tables.products_clean, now),
-        "dim_date": extend_dim_date(
-            spark, dim_date if dim_date is not None else empty_fact(spark, "dim_date"), today),
-    })
+    # The two dimension merges number their new keys with small jobs of their own; run them side by side.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        users = pool.submit(upsert_dim_users, dim_users, silver_tables.users_clean, now)
+        products = pool.submit(
+            upsert_dim_products, dim_products if dim_products is not None else empty_table(spark, "dim_products"),
+            silver_tables.products_clean, now)
+        dims = materialise({
+            "dim_users": users.result(),
+            "dim_products": products.result(),
+            "dim_date": extend_dim_date(
+                spark, dim_date if dim_date is not None else empty_fact(spark, "dim_date"), today),
+        })
     orders = upsert_fact_orders(facts.get("fact_orders", empty_fact(spark, "fact_orders")),
                                 silver_tables.orders_clean, dims["dim_users"], dims["dim_products"], now, strict)
     order_fact = materialise({"fact_orders": orders.table, "fact_orders_rejected": orders.rejected})
