@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -91,3 +92,18 @@ def test_upsert_payments_then_facts_accept_only_known_orders(spark, sf001):
     assert gold.fact_payments.count() + gold.rejected["fact_payments"].count() == payments
     assert gold.dim_date.count() == 731
     assert gold.fact_orders.where(F.col("created_at") != F.lit(NOW)).count() == 0
+
+
+def test_incremental_refresh_equals_a_rebuild_for_every_entity(spark, sf001):
+    import datetime as dt_
+
+    from emporium.plans import incremental as Inc
+
+    bronze = read_table(spark, sf001, "events_raw")
+    cut = F.lit(dt_.date(2025, 10, 12))
+    for entity in Inc.ENTITIES:
+        state = Inc.silver_state(entity, bronze.where(F.col("ingestion_date") <= cut))
+        refreshed = Inc.refresh_state(entity, state, bronze.where(F.col("ingestion_date") > cut))
+        rebuilt = Inc.silver_state(entity, bronze)
+        cols = rebuilt.columns
+        assert Counter(map(tuple, refreshed.select(*cols).collect())) == Counter(map(tuple, rebuilt.collect())), entity
