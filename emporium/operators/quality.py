@@ -2,8 +2,9 @@
 
 Each check returns the offending rows (an empty result passes), so it can be
 inspected directly or counted in a report.  ``quality_report`` runs a list of
-declared checks and gives one row per check with its failure count; every
-count is a separate global aggregate, combined with ``unionByName``.
+declared checks and gives one row per check with its failure count: checks on
+the same column share one grouping of that column, relationship checks are
+anti-joins, and the counts are combined with ``unionByName``.
 """
 
 from __future__ import annotations
@@ -114,13 +115,50 @@ def declared_checks() -> list[Check]:
     return checks
 
 
+def _column_failures(df: DataFrame, column: str, checks: Sequence[Check]) -> DataFrame:
+    """Failures of the not-null, unique and accepted-values checks of one column, in one pass.
+
+    Grouping by the column gives the NULL group (not-null failures), the
+    values seen more than once (uniqueness failures) and the distinct values
+    outside the accepted list, all from the same per-value counts.
+    """
+    counts = df.groupBy(F.col(column).alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
+    present = F.col("_value").isNotNull()
+    measures = []
+    for check in checks:
+        if check.kind == "not_null":
+            failed = F.coalesce(F.sum(F.when(~present, F.col("_n"))), F.lit(0))
+        elif check.kind == "unique":
+            failed = F.count(F.when(present & (F.col("_n") > 1), 1))
+        else:
+            failed = F.count(F.when(present & ~F.col("_value").isin(*check.values), 1))
+        measures.append(failed.cast("bigint").alias(check.name))
+    wide = counts.agg(*measures)
+    return wide.unpivot([], [c.name for c in checks], "check_name", "failures")
+
+
 def quality_report(tables: dict[str, DataFrame], checks: Sequence[Check] | None = None) -> DataFrame:
-    """One row per check: failures, should_warn and should_error (both true when failures > 0)."""
-    rows = None
-    for check in checks or declared_checks():
-        counted = check.failures(tables).agg(F.count(F.lit(1)).alias("failures")).select(
-            F.lit(check.name).alias("check_name"), "failures"
-        )
-        rows = counted if rows is None else rows.unionByName(counted)
+    """One row per check: failures, should_warn and should_error (both true when failures > 0).
+
+    Checks on the same column of the same table share one grouping; each
+    relationship check is one anti-join.
+    """
+    checks = list(checks or declared_checks())
+    by_column: dict[tuple[str, str], list[Check]] = {}
+    parts = []
+    for check in checks:
+        if check.kind == "relationships":
+            counted = check.failures(tables).agg(F.count(F.lit(1)).alias("failures")).select(
+                F.lit(check.name).alias("check_name"), "failures")
+            parts.append(counted)
+        else:
+            by_column.setdefault((check.model, check.column), []).append(check)
+    for (model, column), column_checks in by_column.items():
+        parts.append(_column_failures(tables[model], column, column_checks))
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    order = F.create_map(*[x for i, c in enumerate(checks) for x in (F.lit(c.name), F.lit(i))])
     failed = F.col("failures") > 0
-    return rows.select("check_name", "failures", failed.alias("should_warn"), failed.alias("should_error"))
+    return rows.select("check_name", "failures", failed.alias("should_warn"), failed.alias("should_error")) \
+        .orderBy(F.element_at(order, F.col("check_name")))
