@@ -158,7 +158,8 @@ def _field_groups() -> list[tuple[Field, list[str]]]:
 
 def with_contract_errors(decoded: DataFrame, topic_col: str = "topic", json_col: str = "json") -> DataFrame:
     """Add ``contract_errors``: the broken rules of each JSON object as
-    ``<rule>:<field>`` text, one per failing field (empty when valid).
+    ``<rule>:<field>`` text, the first one of each failing field (empty when
+    valid), and ``contract_error_count``: the number of broken rules.
 
     Rows whose JSON root is not an object get the single error ``type:root``;
     rows of unknown topics get ``topic:unknown``.
@@ -195,6 +196,7 @@ def with_contract_errors(decoded: DataFrame, topic_col: str = "topic", json_col:
         .alias(f"_k_{n}") for n in fields
     ])
     error_cols: list[str] = []
+    extra_cols: list[str] = []
     checks: list[Column] = []
     for i, (f, ts) in enumerate(_field_groups()):
         n = f.name
@@ -206,13 +208,19 @@ def with_contract_errors(decoded: DataFrame, topic_col: str = "topic", json_col:
         if f"_m_{n}" in staged.columns:
             cols["money"] = F.col(f"_m_{n}")
         error = None
-        for rule, failed in _field_rules(f, cols):
+        rules = dict(_field_rules(f, cols))
+        for rule, failed in rules.items():
             cond = topic.isin(*ts) & failed
             error = F.when(cond, F.lit(f"{rule}:{n}")) if error is None else \
                 error.when(cond, F.lit(f"{rule}:{n}"))
         name = f"_e_{i}"
         checks.append(error.alias(name))
         error_cols.append(name)
+        if "minimum" in rules and "range" in rules:
+            # The one pair of rules a single value can break together (e.g. -1e10).
+            both = topic.isin(*ts) & rules["minimum"] & rules["range"]
+            extra_cols.append(f"_x_{i}")
+            checks.append(F.when(both, F.lit(1)).otherwise(F.lit(0)).alias(f"_x_{i}"))
     staged = staged.select("*", *checks)
     root_ok = J.is_object(v)
     errors = (
@@ -220,5 +228,9 @@ def with_contract_errors(decoded: DataFrame, topic_col: str = "topic", json_col:
         .when(~root_ok, F.array(F.lit("type:root")))
         .otherwise(F.filter(F.array(*[F.col(c) for c in error_cols]), lambda e: e.isNotNull()))
     )
-    helpers = [c for c in staged.columns if c.startswith(("_f_", "_s_", "_n_", "_t_", "_m_", "_k_", "_e_"))]
-    return staged.withColumn("contract_errors", errors).drop(*helpers)
+    extra = sum((F.col(c) for c in extra_cols), F.lit(0))
+    count = F.when(~topic.isin(*EVENT_TOPICS) | ~root_ok, F.lit(1)).otherwise(F.size(errors) + extra)
+    helpers = [c for c in staged.columns if c.startswith(("_f_", "_s_", "_n_", "_t_", "_m_", "_k_", "_e_", "_x_"))]
+    return (staged.withColumn("contract_errors", errors)
+            .withColumn("contract_error_count", count.cast("int"))
+            .drop(*helpers))

@@ -97,8 +97,7 @@ def classify(messages: DataFrame) -> DataFrame:
 def validate_event_contracts(messages: DataFrame) -> DataFrame:
     """Per distinct message whose value is a JSON object: valid flag and number of broken rules."""
     checked = with_contract_errors(decode(event_messages(messages)))
-    n_errors = F.size("contract_errors").cast("int")
-    rows = checked.select(*MESSAGE_KEY, "is_object", n_errors.alias("n_errors"))
+    rows = checked.select(*MESSAGE_KEY, "is_object", F.col("contract_error_count").alias("n_errors"))
     return distinct_messages(rows).where("is_object").select(
         *MESSAGE_KEY, (F.col("n_errors") == 0).alias("valid"), "n_errors"
     )
