@@ -265,3 +265,11 @@ def test_event_ids_are_lower_cased_uuids(spark, sf001):
     for r in rows:
         assert r["event_id"] == str(uuid.UUID(r["event_id"])).lower() or UUID_RE.match(r["event_id"])
         assert r["event_id"] == r["event_id"].lower()
+
+
+def test_every_broken_rule_is_counted(spark):
+    # Made-up payment: the amount is below its minimum and out of range, and the currency is unknown.
+    bad = _with(PAYMENT, amount=-1e10, currency="GBP")
+    rows = I.validate_event_contracts(_batch(spark, [("payments_events", bad), ("payments_events", PAYMENT)])).collect()
+    counts = {r["offset"]: (r["valid"], r["n_errors"]) for r in rows}
+    assert counts == {0: (False, 3), 1: (True, 0)}
