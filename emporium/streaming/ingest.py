@@ -24,12 +24,12 @@ from emporium.streaming.runner import compacted_through, read_batches, record_co
 PARTIALS = "bronze_partials"
 DEAD_LETTERS = "dead_letters"
 DEAD_LETTER_MESSAGES = "dead_letter_messages"
-LATE_COUNTS = "late_counts"
+LATE_FLAGS = "late_flags"
 
 
 def process_batch(batch: DataFrame, batch_id: int, sink: str, late_after_seconds: int = B.LATE_AFTER_SECONDS
                   ) -> None:
-    """Land one micro-batch: partial bronze rows, dead letters and late-event counts."""
+    """Land one micro-batch: partial bronze rows, dead letters and late-event flags."""
     classified = I.route(spread(batch)).persist()
     try:
         accepted, rejected = I.split_messages(classified)
@@ -37,9 +37,8 @@ def process_batch(batch: DataFrame, batch_id: int, sink: str, late_after_seconds
         write_batch(rejected, sink, DEAD_LETTERS, batch_id)
         write_batch(encode_dead_letter_messages(rejected), sink, DEAD_LETTER_MESSAGES, batch_id)
         late = (F.unix_micros("ingestion_ts") - F.unix_micros("event_timestamp")) > late_after_seconds * 1_000_000
-        counts = accepted.groupBy("topic_name").agg(
-            F.count(F.lit(1)).alias("events"), F.count(F.when(late, 1)).alias("late_events"))
-        write_batch(counts, sink, LATE_COUNTS, batch_id)
+        flags = I.distinct_messages(accepted.select(*I.MESSAGE_KEY, "topic_name", late.alias("is_late")))
+        write_batch(flags, sink, LATE_FLAGS, batch_id)
     finally:
         classified.unpersist()
 
@@ -96,3 +95,15 @@ def landed_dead_letters(spark: SparkSession, sink: str) -> DataFrame:
         "source_topic string, failure_reason string, payload string"
     )
     return I.distinct_messages(read_batches(spark, sink, DEAD_LETTERS, schema).drop("batch_id"))
+
+
+def landed_late_counts(spark: SparkSession, sink: str) -> DataFrame:
+    """Per topic: distinct messages landed by the stream and how many of them arrived late.
+
+    Each batch records a late flag per message, so a message replayed in a
+    later batch is still counted once.
+    """
+    schema = StructType.fromDDL("topic string, partition int, offset bigint, topic_name string, is_late boolean")
+    flags = I.distinct_messages(read_batches(spark, sink, LATE_FLAGS, schema).drop("batch_id"))
+    return flags.groupBy("topic_name").agg(
+        F.count(F.lit(1)).alias("events"), F.count(F.when(F.col("is_late"), 1)).alias("late_events"))

@@ -6,6 +6,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from emporium.operators import alerts as A
 from emporium.operators import bronze as B
@@ -144,3 +145,15 @@ def test_compaction_then_more_batches_equals_batch(spark, sf0001, tmp_path, batc
     assert _rows(SI.landed_bronze(spark, stored, sink, store), B.BRONZE_COLUMNS) == batch_bronze
     SI.compact_bronze(spark, stored, sink, store)
     assert _rows(SI.landed_bronze(spark, stored, sink, store), B.BRONZE_COLUMNS) == batch_bronze
+
+
+def test_stream_counts_late_events_without_dropping_them(spark, sf0001, tmp_path):
+    _split_messages(sf0001, str(tmp_path / "in"), 2)
+    sink, checkpoint = str(tmp_path / "sink"), str(tmp_path / "checkpoint")
+    SI.ingest_stream(stream_message_files(spark, str(tmp_path / "in"), max_files_per_trigger=1), sink, checkpoint)
+    envelopes = I.bronze_envelope(read_table(spark, sf0001, "topic_messages"))
+    late = (envelopes.ingestion_ts.cast("double") - envelopes.event_timestamp.cast("double")) > 1800
+    expected = {r["topic_name"]: (r["n"], r["late"]) for r in envelopes.groupBy("topic_name").agg(
+        F.count("*").alias("n"), F.count(F.when(late, 1)).alias("late")).collect()}
+    got = {r["topic_name"]: (r["events"], r["late_events"]) for r in SI.landed_late_counts(spark, sink).collect()}
+    assert got == expected
