@@ -76,11 +76,10 @@ def stream_kafka(spark: SparkSession, bootstrap_servers: str, topics: Sequence[s
 def encode_messages(rows: DataFrame, topic: str, key_col: str = "event_id") -> DataFrame:
     """Rows as keyed JSON messages: nulls kept, times as ISO-8601 UTC text with microseconds."""
     options = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"}
-    payload_cols = [c for c in rows.columns]
     return rows.select(
         F.lit(topic).alias("topic"),
         F.col(key_col).cast("string").alias("key"),
-        F.to_json(F.struct(*payload_cols), options).alias("value"),
+        F.to_json(F.struct(*rows.columns), options).alias("value"),
     )
 
 
