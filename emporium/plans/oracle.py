@@ -431,6 +431,51 @@ def _quality_checks() -> str:
 RUN_QUALITY_CHECKS = _quality_checks()
 
 
+def _naive_utc(sql: str, columns: tuple[str, ...]) -> str:
+    """``sql`` with its time-zone-aware output columns given as naive UTC timestamps,
+    the form in which Spark returns timestamps in a UTC session."""
+    if not columns:
+        return sql
+    replaced = ", ".join(f"timezone('UTC', {c}) AS {c}" for c in columns)
+    return f"SELECT * REPLACE ({replaced}) FROM ({sql}\n)"
+
+
+#: Output columns of each query that hold instants.
+_INSTANT_COLUMNS: dict[str, tuple[str, ...]] = {
+    "stg_orders": ("event_timestamp", "ingestion_ts"),
+    "stg_payments": ("event_timestamp", "ingestion_ts"),
+    "stg_users": ("event_timestamp", "ingestion_ts", "signup_ts"),
+    "stg_products": ("event_timestamp", "ingestion_ts"),
+    "stg_shipping": ("event_timestamp", "ingestion_ts", "shipped_timestamp", "delivered_timestamp"),
+    "silver_orders": ("order_timestamp",),
+    "silver_payments": ("payment_timestamp",),
+    "silver_users": ("signup_ts", "event_timestamp"),
+    "silver_products": ("event_timestamp",),
+    "silver_shipping": ("shipped_timestamp", "delivered_timestamp"),
+    "incremental_silver_orders": ("order_timestamp",),
+    "dim_users": ("signup_ts",),
+    "recent_metrics": ("metric_timestamp", "created_at"),
+    "kpi_daily_revenue": ("metric_timestamp",),
+    "kpi_daily_orders": ("metric_timestamp",),
+    "kpi_total_revenue": ("metric_timestamp",),
+    "check_not_null": ("ingestion_ts",),
+    "check_source_freshness": ("max_loaded_at",),
+    "payment_risk_scores": ("ingestion_ts",),
+    "bronze_topic_day_scan": ("event_timestamp", "ingestion_ts", "created_at", "updated_at"),
+    "events_per_minute": ("minute_start",),
+    "throughput_shortfall": ("minute_start",),
+    "upsert_users_clean": ("signup_ts", "event_timestamp", "created_at", "updated_at"),
+    "upsert_products_clean": ("event_timestamp", "created_at", "updated_at"),
+    "upsert_orders_clean": ("order_timestamp", "created_at", "updated_at"),
+    "upsert_payments_clean": ("payment_timestamp", "created_at", "updated_at"),
+    "upsert_shipping_clean": ("shipped_timestamp", "delivered_timestamp", "created_at", "updated_at"),
+    "upsert_fact_orders": ("created_at", "updated_at"),
+    "upsert_fact_payments": ("created_at", "updated_at"),
+    "upsert_fact_shipping": ("created_at", "updated_at"),
+    "inventory_stock_by_warehouse": ("as_of",),
+}
+
+
 #: Query name to reference SQL.
 ORACLE_SQL: dict[str, str] = {
     "stg_orders": STG_ORDERS,
@@ -490,3 +535,4 @@ ORACLE_SQL: dict[str, str] = {
     "net_daily_revenue": NET_DAILY_REVENUE,
     "run_quality_checks": RUN_QUALITY_CHECKS,
 }
+ORACLE_SQL = {name: _naive_utc(sql, _INSTANT_COLUMNS.get(name, ())) for name, sql in ORACLE_SQL.items()}

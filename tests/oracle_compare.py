@@ -51,6 +51,9 @@ def compare(spark_df, con, sql: str, ignore: tuple[str, ...] = ()) -> tuple[bool
     rel = con.sql(sql)
     duck_cols = rel.columns
     duck_rows = [dict(zip(duck_cols, r)) for r in rel.fetchall()]
+    aware = {c for row in duck_rows for c, v in row.items() if isinstance(v, dt.datetime) and v.tzinfo is not None}
+    if aware:
+        return False, f"reference returns time-zone-aware columns {sorted(aware)}; Spark returns naive UTC"
     cols = [c for c in spark_df.columns if c not in ignore]
     missing = [c for c in cols if c not in duck_cols]
     if missing:
