@@ -8,15 +8,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.llm.decontamination import mark_benchmark_text
 from emporium.llm.exact_dedup import find_copies
+from emporium.llm.language import fit_languages, identify_language
 from emporium.llm.line_dedup import apply_bitmaps, keep_bitmaps
+from emporium.llm.mixing import mix_sources, words
+from emporium.llm.passages import repeated_passages
+from emporium.llm.quality import CUT, fit_quality, score_quality
 from emporium.llm.similarity_join import Similarity, similar_groups
 from emporium.llm.storage import work_path
 from emporium.llm.token_files import read_token_files, write_token_files
+from emporium.llm.toxicity import fit_toxicity, score_toxicity
 from emporium.sources.tables import read_table
 
 #: The tokenizer of the training run and the id that ends a document.
@@ -68,3 +73,52 @@ def boilerplate_lines(spark: SparkSession, root: str) -> DataFrame:
     bitmaps = keep_bitmaps(documents, min_documents=10, keep_first=False)
     return (apply_bitmaps(documents, bitmaps)
             .select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")))
+
+
+def _held_out() -> Column:
+    """A fifth of all documents, by id: no model learns from their labels."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def examples(spark: SparkSession, root: str, label: str) -> DataFrame:
+    """``text`` and ``label`` of the labelled documents that models may learn from."""
+    labels = read_table(spark, root, "labels").where(~_held_out()).select("doc_id", F.col(label).alias("label"))
+    return read_table(spark, root, "documents").select("doc_id", "text").join(labels, "doc_id").drop("doc_id")
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The quality of every document, learned from labelled good and poor ones."""
+    scored = score_quality(read_table(spark, root, "documents").select("doc_id", "text"),
+                           fit_quality(examples(spark, root, "quality")), score="score")
+    return scored.select("doc_id", _held_out().alias("held_out"), "score",
+                         (F.col("score") >= CUT).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is toxic, learned from labelled documents."""
+    scored = score_toxicity(read_table(spark, root, "documents").select("doc_id", "text"),
+                            fit_toxicity(examples(spark, root, "toxic")), score="score")
+    return scored.select("doc_id", _held_out().alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from documents whose language is known."""
+    documents = read_table(spark, root, "documents")
+    model = fit_languages(documents.where(~_held_out()).select("text", F.col("lang").alias("label")))
+    return identify_language(documents.select("doc_id", "text"), model).select(
+        "doc_id", _held_out().alias("held_out"), F.col("language").alias("lang_pred"),
+        F.col("language_score").alias("score"), F.col("language_ambiguous").alias("ambiguous"))
+
+
+def repeated_text(spark: SparkSession, root: str) -> DataFrame:
+    """The passages that documents repeat from earlier ones, with their place in the text."""
+    return repeated_passages(read_table(spark, root, "documents"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """A training mix with equal shares of long and short documents, and smoothed shares of languages and sources."""
+    documents = read_table(spark, root, "documents").withColumn(
+        "domain", F.when(words(F.col("text")) >= 500, "long").otherwise("short"))
+    mix = mix_sources(documents, ["domain", "lang", "source"], {("long",): 1.0, ("short",): 1.0}, smoothing=0.7)
+    return mix.select("doc_id", "domain", "lang", "source", "epoch", "n_tokens")
