@@ -4,14 +4,14 @@ Two documents are linked when the Jaccard similarity of their shingle sets reach
 threshold.  The join is exact and goes from cheap to costly:
 
 1. Documents with equal sets collapse to one node, so copies cost nothing further.
-2. A linked pair shares a shingle among the rarest ``n - t + 1`` of each set, where
-   ``t`` is the least overlap a set of ``n`` can have with a partner.  Nodes that share
-   such a shingle are tied to the smallest node that has it; the connected components of
-   these ties are families, and every link lies within one.
-3. Families are cut into blocks of bounded size and each pair of blocks is joined by one
-   task.  There each set picks its own prefix: ``n - t + l`` of its rarest shingles, with
-   the ``l`` that its estimated candidates make cheapest, and a pair is compared in full
-   only when its prefixes share as many shingles as the smaller ``l`` of the two.
+2. Each set picks its own prefix: ``n - t + l`` of its rarest shingles, where ``t`` is the
+   least overlap that a set of ``n`` can have with a partner, and ``l`` makes the estimated
+   cost of candidates smallest.  The prefixes of a linked pair share as many shingles as the
+   smaller ``l`` of the two; pairs that do are candidates.  A shingle that many prefixes
+   hold doesn't list its pairs: all its holders become candidates of the first one.
+3. The connected components of candidates are families, and every link lies within one.
+   Families are cut into blocks of bounded size, and a task joins each pair of blocks by the
+   same rule, with prefixes by the exact counts of the shingles in these blocks.
 
 Pairs are never written out: a task returns for each node its number of links and one
 link that connects it, which is all that the components need.
@@ -24,20 +24,24 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporium.llm.components import connected_components
 from emporium.llm.hashing import SPACED, mix, row_slices, windows_of, within_rows, words_of
-from emporium.llm.storage import stored
+from emporium.llm.storage import discard, stored
 
 #: Cells of the table of approximate shingle counts that orders shingles from rare to common.
 COUNT_BITS = 20
+#: Bits, as a power of two, of the table that tells whether a document may have relatives (16 MB).
+MEMBER_BITS = 27
 #: Shingles of all sets in one block.
 BLOCK_SHINGLES = 2_000_000
-#: Longest extension of a prefix, and the cost of comparing a candidate against reading a posting.
-MOST_SHARED = 4
-COMPARE_COST = 16
+#: Documents that may hold a shingle in their prefixes and still be listed in pairs.
+LISTED = 32
+#: Numbers of shared shingles that a prefix may ask for, and the cost of a candidate against a posting.
+SHARED = (1, 2, 4, 8, 16, 32, 64)
+COMPARE_COST = 0.25
 
 
 @dataclass(frozen=True)
@@ -127,17 +131,18 @@ def _signatures(documents: DataFrame, text: str, rule: Similarity) -> DataFrame:
             sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(x, dtype=np.uint64)])
                     for x in (mix(hashes), mix(hashes ^ np.uint64(0xA5A5A5A5A5A5A5A5)))]
             digests = [(x[bounds[1:]] - x[bounds[:-1]]).view(np.int64) for x in sums]
-            lengths = np.where(sizes > 0, sizes - rule.least_overlap(sizes) + 1, 0)
+            estimates = counts.value[hashes >> np.uint64(64 - COUNT_BITS)]
+            lengths, shared = _choose_prefixes(estimates, bounds, sizes, rule)
             ends = np.cumsum(lengths)
             at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(bounds[:-1] - (ends - lengths), lengths)
             keys = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()),
                                             pa.array(hashes[at].view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), *map(pa.array, digests), keys],
-                names=["doc", "n_shingles", "digest_a", "digest_b", "keys"])
+                [batch.column(0), pa.array(sizes, pa.int64()), *map(pa.array, digests), pa.array(shared, pa.int64()), keys],
+                names=["doc", "n_shingles", "digest_a", "digest_b", "shared", "keys"])
 
     return documents.select(F.col("doc"), F.col(text).alias("text")).mapInArrow(
-        sign, "doc bigint, n_shingles bigint, digest_a bigint, digest_b bigint, keys array<bigint>")
+        sign, "doc bigint, n_shingles bigint, digest_a bigint, digest_b bigint, shared bigint, keys array<bigint>")
 
 
 def _family_sets(documents: DataFrame, text: str, families: DataFrame, rule: Similarity) -> DataFrame:
@@ -151,7 +156,8 @@ def _family_sets(documents: DataFrame, text: str, families: DataFrame, rule: Sim
             yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(sets, pa.binary())],
                                              names=["node", "family", "blocks", "copies", "shingles"])
 
-    sets = (documents.select(F.col("doc").alias("node"), F.col(text).alias("text")).join(families, "node")
+    candidates = _with_ids_of(documents.select(F.col("doc").alias("node"), F.col(text).alias("text")), families)
+    sets = (candidates.join(families, "node")
             .select("node", "family", "blocks", "copies", "text")
             .mapInArrow(collect, "node bigint, family bigint, blocks int, copies bigint, shingles binary"))
     block = F.pmod(F.xxhash64("node"), "blocks").cast("int")
@@ -161,6 +167,24 @@ def _family_sets(documents: DataFrame, text: str, families: DataFrame, rule: Sim
                     "block", "node", "copies", "shingles"))
 
 
+def _with_ids_of(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The rows whose node may be among ``nodes``, by a bit for each hash of an id: most texts never reach the join."""
+    bit = F.pmod(F.xxhash64("node"), F.lit(1 << MEMBER_BITS))
+    parts = (nodes.groupBy(F.bitmap_bucket_number(bit + 1).alias("part"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit + 1)).alias("bits")))
+    bits = np.zeros((1 << MEMBER_BITS) // 8, np.uint8)
+    for part, some in parts.toLocalIterator():
+        bits[(part - 1) * len(some):part * len(some)] = np.frombuffer(some, np.uint8)
+    known = rows.sparkSession.sparkContext.broadcast(bits)
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column(2).fill_null(0).to_numpy()
+            yield batch.filter(pa.array((known.value[at >> 3] >> (at & 7) & 1).astype(bool))).select([0, 1])
+
+    return rows.select("node", "text", bit.alias("bit")).mapInArrow(select, "node bigint, text string")
+
+
 def _join_blocks(rule: Similarity):
     """A task that joins the sets of each (family, low, high) in turn; its rows come sorted by these."""
 
@@ -197,7 +221,7 @@ def links_within(nodes: list[int], blocks: list[int], copies: list[int], sets: l
     rows = np.repeat(np.arange(m), sizes)
     tokens = tokens[np.lexsort((tokens, counts[tokens], rows))]  # each set's shingles, rare ones first
     starts = np.concatenate([[0], np.cumsum(sizes)])
-    length, shared = _choose_prefixes(tokens, counts, starts, sizes, rule)
+    length, shared = _choose_prefixes(counts[tokens], starts, sizes, rule)
     inside = np.arange(len(tokens)) - np.repeat(starts[:-1], sizes) < np.repeat(length, sizes)
     inside &= counts[tokens] > 1
     by_token = np.argsort(tokens[inside], kind="stable")
@@ -235,17 +259,42 @@ def links_within(nodes: list[int], blocks: list[int], copies: list[int], sets: l
     return node[some], least[root][some], degree[some]
 
 
-def _choose_prefixes(tokens, counts, starts, sizes, rule: Similarity) -> tuple[np.ndarray, np.ndarray]:
-    """For each set its prefix length and how many shingles a candidate's prefix must share."""
-    sums = np.concatenate([[0], np.cumsum(counts[tokens] - 1)])
+def _choose_prefixes(holders: np.ndarray, starts: np.ndarray, sizes: np.ndarray, rule: Similarity
+                     ) -> tuple[np.ndarray, np.ndarray]:
+    """For each set its prefix length and how many shingles a candidate's prefix must share.
+
+    ``holders`` says for each shingle, rare ones first, how many sets have it.
+    """
+    sums = np.concatenate([[0], np.cumsum(np.maximum(holders.astype(np.int64) - 1, 0))])
     least = rule.least_overlap(sizes)
     best, chosen = np.full(len(sizes), np.inf), np.ones(len(sizes), np.int64)
-    for shared in range(1, MOST_SHARED + 1):
+    for shared in SHARED:
         read = sums[starts[:-1] + np.minimum(sizes, sizes - least + shared)] - sums[starts[:-1]]
         cost = np.where(shared <= least, read + COMPARE_COST * read / shared, np.inf)
         chosen[cost < best] = shared
         best = np.minimum(cost, best)
-    return sizes - least + chosen, chosen
+    return np.where(sizes > 0, sizes - least + chosen, 0), chosen
+
+
+def _candidates(signed: DataFrame, rule: Similarity) -> DataFrame:
+    """Ties ``(first, doc)`` that connect every two documents whose prefixes share enough shingles."""
+    keys = signed.where("doc IS NOT NULL").select(
+        F.explode("keys").alias("key"), F.struct("doc", "n_shingles", "shared").alias("set"))
+    key = Window.partitionBy("key")
+    before = key.orderBy("set")
+    keys = keys.withColumn("holders", F.count(F.lit(1)).over(key)).where("holders > 1")
+    common = (keys.where(F.col("holders") > LISTED)
+              .select(F.first("set.doc").over(before).alias("first"), F.col("set.doc").alias("doc")).distinct())
+    other, one = F.col("other"), F.col("set")
+    pairs = (keys.where(F.col("holders") <= LISTED)
+             .withColumn("others", F.collect_list("set").over(before.rowsBetween(-LISTED, -1)))
+             .select("set", F.explode("others").alias("other"))
+             .where(100 * F.least(one["n_shingles"], other["n_shingles"])
+                    >= rule.percent * F.greatest(one["n_shingles"], other["n_shingles"]))
+             .groupBy(other["doc"].alias("first"), one["doc"].alias("doc"))
+             .agg(F.count(F.lit(1)).alias("n"), F.min(F.least(one["shared"], other["shared"])).alias("needed"))
+             .where("n >= needed"))
+    return common.unionByName(pairs.select("first", "doc"))
 
 
 def similar_groups(documents: DataFrame, rule: Similarity = Similarity(), doc_id: str = "doc_id", text: str = "text"
@@ -262,17 +311,17 @@ def similar_groups(documents: DataFrame, rule: Similarity = Similarity(), doc_id
     one, and otherwise has a null class.  Other columns are ignored.
     """
     documents = documents.select(F.col(doc_id).cast("bigint").alias("doc"), F.col(text).alias("text"))
-    signed = stored(_signatures(documents, "text", rule), "signatures")
+    with_keys = stored(_signatures(documents, "text", rule), "keys")
+    signed = stored(with_keys.drop("keys", "shared"), "signatures")
     same = ["n_shingles", "digest_a", "digest_b"]
     nodes = stored(signed.where("n_shingles > 0").groupBy(*same)
                    .agg(F.min("doc").alias("node"), F.count(F.lit(1)).alias("copies")), "nodes")
 
-    keys = signed.where("doc IS NOT NULL").select("doc", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
-    ties = keys.join(shared, "key").where("doc > first").select("first", "doc").distinct()
+    ties = _candidates(with_keys, rule)
     members = (connected_components(ties, "first", "doc").withColumnRenamed("component", "family")
                .join(nodes.select("node", "copies", "n_shingles"), "node"))
     members = stored(members, "families")
+    discard(with_keys)
     sizes = (members.groupBy("family").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("shingles"))
              .where("n > 1").select("family", F.ceil(F.col("shingles") / BLOCK_SHINGLES).cast("int").alias("blocks")))
     families = members.join(sizes, "family").select("node", "family", "blocks", "copies")
@@ -284,7 +333,7 @@ def similar_groups(documents: DataFrame, rule: Similarity = Similarity(), doc_id
     classes = (connected_components(links, "node", "other")
                .join(links.groupBy("node").agg(F.sum("n_links").alias("linked")), "node", "left"))
     classes = nodes.join(classes, "node", "left").select(*same, "node", "component", "copies", "linked")
-    return (signed.drop("keys").join(classes, same, "left")
+    return (signed.join(classes, same, "left")
             .select(F.col("doc").alias(doc_id), "n_shingles",
                     F.coalesce("component", "node", "doc").alias("component_id"),
                     (F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("linked", F.lit(0))).alias("n_links")))

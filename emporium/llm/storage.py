@@ -18,4 +18,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once and read back, so that later steps neither recompute it nor depend on one executor."""
     path = work_path(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    table._work_path = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete the files of a table that :func:`stored` made in this run and that no later step reads."""
+    path = table.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(table._work_path)
+    path.getFileSystem(table.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
