@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from emporium.llm.hashing import SPACED, row_slices, text_bytes
 
 #: Pieces whose ids a Python worker remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 _SPACE, _LETTER, _SIGN, _OTHER = range(4)
 _KIND = np.full(256, _OTHER, np.uint8)
@@ -123,7 +123,7 @@ def _encode_rows(tokenizer: str, text: str, end_id: int | None, by_piece: bool):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, before = _worker_encoder(tokenizer, by_piece), TaskContext.get().partitionId(), 0
         whole = TextEncoder(tokenizer) if by_piece else encoder
-        for batch in row_slices(batches, text):
+        for batch in row_slices(batches, text, max_bytes=1 << 20):
             texts = batch.column(batch.schema.get_field_index(text))
             # an added token's own string in a text may be cut by the pieces
             named = by_piece and any(pc.any(pc.match_substring(texts, x)).as_py() for x in encoder.added)
