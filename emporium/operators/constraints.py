@@ -26,12 +26,12 @@ def enforce_constraints(candidates: DataFrame, key: str, parents: dict[str, Data
 
     Rules, in order: ``key`` is not NULL; ``key`` occurs once among the
     candidates; each foreign-key column is not NULL and appears among its
-    parent keys (``parents`` maps the column to a DataFrame holding it).
+    parent keys (``parents`` maps the column to a DataFrame holding each key once).
     ``rejected`` has the candidate's columns plus ``reason``.
 
     Key counts are a keyed aggregation joined back (map-side combined, so
-    a hot key is reduced before the shuffle); parent checks are semi-joins
-    against the distinct parent keys.
+    a hot key is reduced before the shuffle); parent checks join the parent
+    table as it is, so adaptive execution can split a parent that many rows name.
     """
     counts = candidates.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     checked = candidates.join(counts, key, "left").withColumn(
@@ -39,7 +39,7 @@ def enforce_constraints(candidates: DataFrame, key: str, parents: dict[str, Data
         F.when(F.col(key).isNull(), F.lit(NULL_KEY)).when(F.col("_n") > 1, F.lit(DUPLICATE_KEY)),
     ).drop("_n")
     for column, parent in (parents or {}).items():
-        present = parent.select(F.col(column).alias("_parent")).distinct().withColumn("_found", F.lit(True))
+        present = parent.select(F.col(column).alias("_parent")).withColumn("_found", F.lit(True))
         checked = checked.join(present, checked[column] == present["_parent"], "left")
         missing = F.col(column).isNull() | F.col("_found").isNull()
         checked = checked.withColumn(

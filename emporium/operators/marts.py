@@ -8,7 +8,7 @@ subtracted and cancelled orders count, as the marts have always reported.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporium.functions.money import MONEY_SUM, mean_half_up, percent_half_up
@@ -78,21 +78,88 @@ def conversion_rate(fact_orders: DataFrame, fact_payments: DataFrame) -> DataFra
     )
 
 
-def net_daily_revenue(fact_payments: DataFrame) -> DataFrame:
-    """Per payment day: successful revenue, refunded amount and their difference.
+def net_daily_revenue(payment_events: DataFrame) -> DataFrame:
+    """Per day: revenue of payments that succeeded, refunds, and their difference.
 
-    The revenue mart excludes refunds; this report subtracts them on the day
-    of the refund event.  Days with neither are absent.
+    ``payment_events`` holds every version of each payment.  A payment counts once on the
+    day it first succeeded, and its refund once on the day it was first refunded; refunds
+    of payments that never succeeded took in nothing and don't count.
     """
-    status = F.col("payment_status")
-    kept = fact_payments.where(status.isin(PAID, "REFUNDED"))
-    per_day = kept.groupBy(F.col("payment_date").alias("date_day")).agg(
-        F.coalesce(F.sum(F.when(status == PAID, F.col("amount"))), F.lit(0)).cast(MONEY_SUM).alias("revenue"),
-        F.coalesce(F.sum(F.when(status == "REFUNDED", F.col("amount"))), F.lit(0)).cast(MONEY_SUM).alias("refunds"),
-    )
+    def first(status: str) -> Column:
+        event = F.struct("event_timestamp", "ingestion_ts", "event_id", "amount")
+        return F.min(F.when(F.col("payment_status") == status, event))
+
+    payments = (payment_events.where(F.col("payment_id").isNotNull()).groupBy("payment_id")
+                .agg(first(PAID).alias("paid"), first("REFUNDED").alias("refunded")).where("paid IS NOT NULL"))
+    zero = F.lit(0).cast(MONEY_SUM)
+    paid = payments.select(F.to_date("paid.event_timestamp").alias("date_day"),
+                           F.col("paid.amount").alias("revenue"), zero.alias("refunds"))
+    refunded = payments.where("refunded IS NOT NULL").select(
+        F.to_date("refunded.event_timestamp").alias("date_day"), zero.alias("revenue"),
+        F.col("refunded.amount").alias("refunds"))
+    per_day = paid.unionByName(refunded).groupBy("date_day").agg(
+        F.sum("revenue").cast(MONEY_SUM).alias("revenue"), F.sum("refunds").cast(MONEY_SUM).alias("refunds"))
     return per_day.withColumn("net_revenue", (F.col("revenue") - F.col("refunds")).cast(MONEY_SUM))
 
 
+def payment_retry_outcomes(payment_events: DataFrame, order_events: DataFrame) -> DataFrame:
+    """Per order: failed attempts before the first successful payment, and the time from order to payment.
+
+    Both inputs hold every version of their entity.  An attempt is a payment id; without a
+    successful payment every failed attempt counts.
+    """
+    events = payment_events.where(F.col("order_id").isNotNull())
+    status, at = F.col("payment_status"), F.col("event_timestamp")
+    # an attempt is failed from its first failure on, so its earliest one decides
+    attempts = events.groupBy("order_id", "payment_id").agg(
+        F.min(F.when(status == "FAILED", at)).alias("failed_ts"), F.min(F.when(status == PAID, at)).alias("paid_ts"))
+    paid = attempts.groupBy("order_id").agg(F.min("paid_ts").alias("first_success_ts"))
+    failed = (attempts.where("payment_id IS NOT NULL AND failed_ts IS NOT NULL").join(paid, "order_id")
+              .where("first_success_ts IS NULL OR failed_ts < first_success_ts")
+              .groupBy("order_id").agg(F.count(F.lit(1)).alias("failed_attempts")))
+    placed = (order_events.where("order_id IS NOT NULL AND order_status = 'PLACED'").groupBy("order_id")
+              .agg(F.min("event_timestamp").alias("placed_ts")))
+    micros = (F.unix_micros("first_success_ts") - F.unix_micros("placed_ts")).cast("decimal(20,0)")
+    return (paid.join(failed, "order_id", "left").join(placed, "order_id", "left")
+            .select("order_id", F.coalesce("failed_attempts", F.lit(0)).cast("bigint").alias("failed_attempts"),
+                    "first_success_ts", (micros / 1_000_000).cast("decimal(18,6)").alias("seconds_to_pay")))
+
+
+def order_payment_reconciliation(silver_orders: DataFrame, silver_payments: DataFrame) -> DataFrame:
+    """Per order and currency: what the order costs, what was paid for it, and whether the two agree."""
+    paid = (silver_payments.where(F.col("payment_status") == PAID).groupBy("order_id", "currency")
+            .agg(F.sum("amount").cast("decimal(22,2)").alias("paid")))
+    orders = silver_orders.select("order_id", "currency", "order_status", F.col("total_amount").alias("order_amount"))
+    amount, due = F.col("paid"), F.col("order_amount")
+    outcome = (F.when(F.col("order_status").isNull() & due.isNull(), "no_order").when(amount.isNull(), "unpaid")
+               .when(amount < due, "underpaid").when(amount == due, "matched").otherwise("overpaid"))
+    return orders.join(paid, ["order_id", "currency"], "full").select(
+        "order_id", "currency", "order_status", "order_amount",
+        F.coalesce(amount, F.lit(0)).cast("decimal(22,2)").alias("paid_amount"), outcome.alias("outcome"))
+
+
+def revenue_in_reporting_currency(fact_payments: DataFrame, exchange_rates: DataFrame) -> DataFrame:
+    """Daily revenue converted at the latest rate known on the payment's day.
+
+    Payments are summed per currency and day first; each rate then covers the days until
+    the next one, so only daily sums meet the rates.
+    """
+    daily = (fact_payments.where(F.col("payment_status") == PAID)
+             .groupBy("currency", F.col("payment_date").alias("date_day"))
+             .agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("payments")))
+    rates = exchange_rates.select("currency", "rate_day", "rate").distinct()
+    following = F.lead("rate_day").over(Window.partitionBy("currency").orderBy("rate_day"))
+    rates = rates.select(F.col("currency").alias("_currency"), "rate_day", "rate", following.alias("_until"))
+    known = ((F.col("currency") == F.col("_currency")) & (F.col("date_day") >= F.col("rate_day"))
+             & (F.col("_until").isNull() | (F.col("date_day") < F.col("_until"))))
+    converted = F.col("rate").isNotNull()
+    value = F.col("amount").cast("decimal(20,2)") * F.col("rate").cast("decimal(14,8)")
+    return (daily.join(rates, known, "left").groupBy("date_day")
+            .agg(F.coalesce(F.round(F.sum(value), 2), F.lit(0)).cast("decimal(28,2)").alias("revenue"),
+                 F.coalesce(F.sum(F.when(converted, F.col("payments"))), F.lit(0)).alias("converted_payments"),
+                 F.coalesce(F.sum(F.when(~converted, F.col("payments"))), F.lit(0)).alias("unconverted_payments")))
+
+
 def recent_daily_revenue(mart: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` latest days of the daily revenue mart, newest first."""
     return mart.orderBy(F.col("date_day").desc()).limit(n)

@@ -67,6 +67,22 @@ def append_metrics(series: DataFrame, rows: DataFrame, created_at: dt.datetime |
                            created.alias("created_at"))
 
 
+def merge_metrics(series: DataFrame, logged: DataFrame, rows: DataFrame) -> DataFrame:
+    """``logged`` brought up to date with ``rows``, and whether each row has ``changed``.
+
+    A metric of the same name and time keeps its id and takes the new value; others get ids
+    above those of ``series`` and ``logged``.
+    """
+    key = ["metric_name", "metric_timestamp"]
+    values = rows.select(*key, F.col("metric_value").alias("_value"))
+    known = logged.join(values, key, "left").withColumn(
+        "changed", F.coalesce(F.col("_value") != F.col("metric_value"), F.lit(False)))
+    known = known.withColumn("metric_value", F.coalesce("_value", "metric_value")).drop("_value")
+    ids = series.select("metric_id", *METRIC_COLUMNS, "created_at").unionByName(logged)
+    new = append_metrics(ids, rows.join(logged.select(*key), key, "left_anti"), F.col("metric_timestamp"))
+    return known.unionByName(new.withColumn("changed", F.lit(True)))
+
+
 def minute_counts(messages: DataFrame) -> DataFrame:
     """Distinct messages per clock minute of arrival (minutes without messages absent)."""
     distinct = messages.select("topic", "partition", "offset", "arrival_ts").dropDuplicates(

@@ -42,7 +42,7 @@ def check_accepted_values(df: DataFrame, column: str, values: Sequence[str]) ->
 
 def check_relationships(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
     """Child rows whose non-NULL ``column`` matches no ``field`` of ``parent``."""
-    parents = parent.select(F.col(field).alias(column)).distinct()
+    parents = parent.select(F.col(field).alias(column))
     return child.where(F.col(column).isNotNull()).join(parents, column, "left_anti")
 
 

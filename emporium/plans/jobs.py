@@ -161,7 +161,8 @@ def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
 
 def top_selling_products(spark: SparkSession, root: str) -> DataFrame:
     """Best-seller mart over all orders."""
-    return _rebuilt("top_selling_products", spark, root)
+    stored = _rebuilt("top_selling_products", spark, root)
+    return stored.orderBy(F.col("units_sold").desc(), "product_id")  # files don't keep the order
 
 
 def conversion_rate(spark: SparkSession, root: str) -> DataFrame:
@@ -571,8 +572,11 @@ def upsert_silver_from_bronze(spark: SparkSession, root: str, now: dt.datetime =
     """Scheduled silver merge: write the five silver tables and report their sizes."""
     store = _start(spark)
     silver_tables = _silver_run(spark, root, now)
-    store.publish_all(silver_tables.as_dict())
-    return _observed_counts(spark, store, list(silver_tables.as_dict()))
+    tables = silver_tables.as_dict()
+    parents = ("users_clean", "products_clean")
+    store.publish_all({name: df for name, df in tables.items() if name in parents})
+    store.publish_all({name: df for name, df in tables.items() if name not in parents})
+    return _observed_counts(spark, store, list(tables))
 
 
 def upsert_gold_from_silver(spark: SparkSession, root: str, now: dt.datetime = RUN_AT,
@@ -689,29 +693,25 @@ def metrics_logger_job(spark: SparkSession, root: str, now: dt.datetime = RUN_AT
     """Per minute of messages: four metric rows, appended to the metric series.
 
     Pass the same ``sink`` folder again to resume a stopped run from its
-    checkpoint: minutes already appended by an earlier run are not appended
-    again, and the series continues from the version that run published.
+    checkpoint.  A minute that was still open then is corrected in place, with its
+    id, and only new and corrected rows are returned.
     """
     configure(spark)
     sink = sink or TableStore.for_session(spark).path("metrics_logger")
     store = TableStore(spark, f"{sink}/tables")
     per_minute = SM.events_per_minute_stream(spark, _message_stream(spark, root), f"{sink}/minutes",
                                              f"{sink}/minutes/_checkpoint")
-    if store.exists("logged_minutes"):
-        per_minute = per_minute.join(store.read("logged_minutes"), "minute_start", "left_anti")
     messages = _messages(spark, root)
     failures = D.all_dead_letters(I.route_dead_letters(messages), messages)
     revenue = X.kpi_total_revenue(_plan(spark, root)["fact_payments"], now)
     rows = X.metrics_snapshot(per_minute, failures, revenue)
-    series = store.read("pipeline_metrics") if store.exists("pipeline_metrics") else \
-        read_table(spark, root, "pipeline_metrics")
-    appended = store.publish("appended_metrics", X.append_metrics(series, rows, F.col("metric_timestamp")))
-    store.publish("pipeline_metrics", series.unionByName(appended))
-    logged = appended.select(F.col("metric_timestamp").alias("minute_start")).distinct()
-    if store.exists("logged_minutes"):
-        logged = store.read("logged_minutes").unionByName(logged)
-    store.publish("logged_minutes", logged)
-    return appended.select("metric_name", "metric_timestamp", "metric_value")
+    stored = read_table(spark, root, "pipeline_metrics")
+    # one write holds all that this logger has logged, so a run that breaks off repeats nothing
+    logged = store.read("logged_metrics") if store.exists("logged_metrics") else \
+        empty_table(spark, "pipeline_metrics").withColumn("changed", F.lit(True))
+    merged = store.publish("logged_metrics", X.merge_metrics(stored, logged.drop("changed"), rows))
+    store.publish("pipeline_metrics", stored.unionByName(merged.drop("changed")))
+    return merged.where("changed").select("metric_name", "metric_timestamp", "metric_value")
 
 
 # --- operational reports ---------------------------------------------------------------------------
@@ -723,9 +723,30 @@ def carrier_delivery_performance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def net_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
-    """Per payment day: successful revenue, refunds and net revenue, from the rebuilt payment fact."""
+    """Per day: revenue of successful payments, refunds and net revenue, from all payment events."""
     configure(spark)
-    return M.net_daily_revenue(_plan(spark, root)["fact_payments"])
+    return M.net_daily_revenue(_plan(spark, root)["stg_payments"])
+
+
+def payment_retry_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Per order: failed payment attempts before the first success, and the time to pay."""
+    configure(spark)
+    plan = _plan(spark, root)
+    return M.payment_retry_outcomes(plan["stg_payments"], plan["stg_orders"])
+
+
+def order_payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """What each order costs against what was paid for it."""
+    configure(spark)
+    plan = _plan(spark, root)
+    return M.order_payment_reconciliation(plan["silver_orders"], plan["silver_payments"])
+
+
+def revenue_in_reporting_currency(spark: SparkSession, root: str) -> DataFrame:
+    """Daily revenue of all currencies in the reporting currency."""
+    configure(spark)
+    return M.revenue_in_reporting_currency(_plan(spark, root)["fact_payments"],
+                                           read_table(spark, root, "exchange_rates"))
 
 
 def inventory_stock_by_warehouse(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ partition coalescing and skew splitting).
 
 from __future__ import annotations
 
-import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -64,15 +64,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for job outputs and stream checkpoints.
 
     On a cluster ``spark.checkpoint.dir`` names shared storage that every
-    executor can reach, and it is used as is.  Only when it is unset (a
-    local test session) a fresh folder is made and registered.
+    executor can reach, and it is used as is.  Where it is unset, a new folder
+    in the session's warehouse is registered, which executors share as well.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         current = spark.sparkContext.getCheckpointDir()
         if current:
             return current.rstrip("/")
-        configured = tempfile.mkdtemp(prefix="emporium-")
+        configured = f"{spark.conf.get('spark.sql.warehouse.dir')}/_emporium-{uuid.uuid4().hex}"
         spark.sparkContext.setCheckpointDir(configured)
         return configured
     if not spark.sparkContext.getCheckpointDir():

@@ -96,37 +96,18 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-#: Tables whose rows carry JSON that every job parses; worth spreading over all cores.
-JSON_TABLES = ("topic_messages", "events_raw")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a DataFrame that has fewer partitions than the cluster has cores.
-
-    A small input stored as one Parquet row group is read by a single task,
-    so all per-row work (JSON parsing, contract checks) would run on one
-    core.  Large inputs already have many partitions and are left alone.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``<root>/<name>.parquet`` with its declared schema.
 
     Columns are selected and cast by name so that files written with
     timezone-aware timestamps or wider decimals still land on the declared
-    types.  Tables of JSON rows are spread over all cores when stored in
-    too few pieces.
+    types.
     """
     df = spark.read.parquet(table_path(root, name))
     if name not in SCHEMAS:
         return df
     schema = schema_of(name)
-    typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-    return spread(typed) if name in JSON_TABLES else typed
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:

@@ -17,7 +17,6 @@ from pyspark.sql.types import StructType
 from emporium.operators import bronze as B
 from emporium.operators import ingest as I
 from emporium.operators.deadletters import encode_dead_letter_messages
-from emporium.sources.tables import spread
 from emporium.sources.store import TableStore
 from emporium.streaming.runner import compacted_through, read_batches, record_compaction, run_to_completion, write_batch
 
@@ -30,7 +29,7 @@ LATE_FLAGS = "late_flags"
 def process_batch(batch: DataFrame, batch_id: int, sink: str, late_after_seconds: int = B.LATE_AFTER_SECONDS
                   ) -> None:
     """Land one micro-batch: partial bronze rows, dead letters and late-event flags."""
-    classified = I.route(spread(batch)).persist()
+    classified = I.route(batch).persist()
     try:
         accepted, rejected = I.split_messages(classified)
         write_batch(B.combine(B.deliveries(accepted)), sink, PARTIALS, batch_id)

@@ -1,12 +1,9 @@
-"""Per-minute message counts and the metrics logger as streams.
+"""Per-minute message counts as a stream.
 
-Messages are deduplicated by (topic, partition, offset) in streaming state,
-bounded by a watermark on arrival time, and counted per clock minute of
-arrival.  The aggregation runs in update mode, so the open minute is
-re-emitted as messages arrive; each batch writes the minutes it updated, and
-a minute's count is the one of the latest batch that touched it.  Restarting
-from the checkpoint restores both the deduplication and the count state, so
-no minute is counted twice.
+Each micro-batch writes the distinct messages it brings as narrow rows of topic,
+partition, offset and arrival minute.  Counting happens on read, over the distinct
+messages of all batches, so a topic that lags by days, a replayed message or a restart
+never changes a count, and the open minute grows as messages arrive.
 """
 
 from __future__ import annotations
@@ -16,49 +13,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from emporium.operators import metrics as X
-from emporium.streaming.runner import read_batches, write_batch
+from emporium.operators.ingest import MESSAGE_KEY
+from emporium.streaming.runner import read_batches, run_to_completion, write_batch
 
-MINUTES = "minute_counts"
-DEDUP_DELAY = "1 day"
+MINUTES = "message_minutes"
 
 
-def minute_count_updates(messages: DataFrame, dedup_delay: str = DEDUP_DELAY) -> DataFrame:
-    """Streaming per-minute counts of distinct messages (update mode)."""
-    distinct = (
-        messages.select("topic", "partition", "offset", "arrival_ts")
-        .withWatermark("arrival_ts", dedup_delay)
-        .dropDuplicates(["topic", "partition", "offset", "arrival_ts"])
-    )
-    return distinct.groupBy(F.window("arrival_ts", "1 minute")).agg(F.count(F.lit(1)).alias("events")).select(
-        F.col("window.start").alias("minute_start"), "events"
-    )
-
-
-def minute_stream(messages: DataFrame, sink: str, checkpoint: str, dedup_delay: str = DEDUP_DELAY) -> None:
-    """Run the per-minute counts until all available messages are processed."""
-    updates = minute_count_updates(messages, dedup_delay)
+def minute_stream(messages: DataFrame, sink: str, checkpoint: str) -> None:
+    """Record the arrival minute of every available message."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, sink, MINUTES, batch_id)
+        write_batch(batch.select(*MESSAGE_KEY, "arrival_ts").dropDuplicates(MESSAGE_KEY), sink, MINUTES, batch_id)
 
-    query = (
-        updates.writeStream.outputMode("update")
-        .foreachBatch(process)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    run_to_completion(messages, process, checkpoint)
 
 
 def counted_minutes(spark: SparkSession, sink: str) -> DataFrame:
-    """Latest count of every minute written by the stream, empty minutes filled with 0."""
-    schema = StructType.fromDDL("minute_start timestamp, events bigint, batch_id int")
-    updates = read_batches(spark, sink, MINUTES, schema)
-    latest = updates.groupBy("minute_start").agg(F.max_by("events", "batch_id").alias("events"))
-    return X.fill_minutes(latest)
+    """The count of every minute recorded by the stream, empty minutes filled with 0."""
+    schema = StructType.fromDDL("topic string, partition int, offset bigint, arrival_ts timestamp")
+    return X.events_per_minute(read_batches(spark, sink, MINUTES, schema))
 
 
 def events_per_minute_stream(spark: SparkSession, messages: DataFrame, sink: str, checkpoint: str) -> DataFrame:

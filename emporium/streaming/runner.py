@@ -20,7 +20,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -43,10 +42,10 @@ def read_batches(spark: SparkSession, sink: str, output: str, schema: StructType
     """
     full = StructType(schema.fields + [f for f in StructType.fromDDL("batch_id int").fields
                                        if f.name not in schema.fieldNames()])
-    try:
-        df = spark.read.schema(full).parquet(f"{sink}/{output}")
-    except AnalysisException:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{sink}/{output}")
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
         return spark.createDataFrame([], full)
+    df = spark.read.schema(full).parquet(f"{sink}/{output}")
     return df.where(F.col("batch_id") > after_batch) if after_batch is not None else df
 
 
