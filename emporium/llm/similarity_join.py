@@ -196,7 +196,7 @@ def _join_blocks(rule: Similarity):
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, group = None, []
-        for batch in batches:
+        for batch in (b.slice(i, 256) for b in batches for i in range(0, b.num_rows, 256)):
             columns = [x.to_pylist() for x in batch.columns]
             for low_high, row in zip(zip(*columns[:3]), zip(*columns[3:])):
                 if low_high != key:
