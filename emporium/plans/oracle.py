@@ -365,12 +365,15 @@ CARRIER_DELIVERY_PERFORMANCE = _over_layers(
     "AND CAST(timezone('UTC', delivered_timestamp) AS DATE) > estimated_delivery_date) AS late_deliveries "
     "FROM silver_shipping WHERE shipped_timestamp IS NOT NULL GROUP BY 1, 2")
 NET_DAILY_REVENUE = _over_layers(
-    "SELECT payment_date AS date_day, "
-    "CAST(coalesce(sum(amount) FILTER (WHERE payment_status = 'SUCCESS'), 0) AS DECIMAL(22,2)) AS revenue, "
-    "CAST(coalesce(sum(amount) FILTER (WHERE payment_status = 'REFUNDED'), 0) AS DECIMAL(22,2)) AS refunds, "
-    "CAST(coalesce(sum(amount) FILTER (WHERE payment_status = 'SUCCESS'), 0) - "
-    "coalesce(sum(amount) FILTER (WHERE payment_status = 'REFUNDED'), 0) AS DECIMAL(22,2)) AS net_revenue "
-    "FROM fact_payments WHERE payment_status IN ('SUCCESS', 'REFUNDED') GROUP BY payment_date")
+    "SELECT date_day, CAST(sum(paid) AS DECIMAL(22,2)) AS revenue, CAST(sum(refund) AS DECIMAL(22,2)) AS refunds, "
+    "CAST(sum(paid) - sum(refund) AS DECIMAL(22,2)) AS net_revenue FROM ("
+    "SELECT CAST(event_timestamp AS DATE) AS date_day, "
+    "CASE WHEN payment_status = 'SUCCESS' THEN amount ELSE 0 END AS paid, "
+    "CASE WHEN payment_status = 'REFUNDED' THEN amount ELSE 0 END AS refund FROM stg_payments "
+    "WHERE payment_status IN ('SUCCESS', 'REFUNDED') AND payment_id IN "
+    "(SELECT payment_id FROM stg_payments WHERE payment_status = 'SUCCESS') "
+    "QUALIFY row_number() OVER (PARTITION BY payment_id, payment_status "
+    "ORDER BY event_timestamp, ingestion_ts, event_id, amount) = 1) GROUP BY date_day")
 INVENTORY_STOCK_BY_WAREHOUSE = """
 WITH stg_inventory AS (
   SELECT event_id, event_timestamp, ingestion_ts,
