@@ -14,6 +14,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from emporium.llm.storage import stored
+
 #: Slices of a leaf's order; only the slice in which its budget ends is summed row by row.
 SLICES = 4096
 
@@ -70,42 +72,48 @@ def mix_sources(documents: DataFrame, levels: Sequence[str], weights: Mapping[Pa
     document, by default its words.  No document is used more than ``max_epochs`` times.
 
     Only the totals of the leaves, a row for each combination of categories, reach the driver.
-    Null is a category like any other.  Documents without tokens take part in every epoch that
-    their leaf begins.  Repeated rows are separate documents.  A leaf's last document is the
-    last that fits wholly, so a leaf stays below its budget by less than one document.
+    Null is a category like any other, and documents without tokens count as any other.
+    Repeated rows come together.  A leaf's last document is the last that fits wholly, so a
+    leaf stays below its budget by less than one document or set of repeated rows.
     Columns named ``n_tokens`` and ``epoch`` are replaced.
+
+    The budgets are worked out on a table of ids and counts; the texts are read once to count
+    their tokens and once to write the mix, and never shuffled.
     """
     spark = documents.sparkSession
     count = words(F.col(text)) if tokens is None else tokens
     leaf = F.to_json(F.array(*[F.col(c).cast("string") for c in levels]))
+    key = F.xxhash64(doc_id, F.when(F.col(doc_id).isNull(), F.col(text)))
     kept = [c for c in documents.columns if c not in ("n_tokens", "epoch")]
-    rows = documents.select(F.struct(*kept).alias("row"), count.alias("n_tokens"), leaf.alias("leaf"),
-                            F.col(doc_id).alias("id"))
-    totals = {r["leaf"]: r["n"] for r in rows.groupBy("leaf").agg(F.sum("n_tokens").alias("n")).toLocalIterator()}
+    counted = stored(documents.select(leaf.alias("leaf"), key.alias("key"), count.alias("n_tokens")), "mix-counts")
+    totals = {r["leaf"]: r["n"] for r in counted.groupBy("leaf").agg(F.sum("n_tokens").alias("n")).toLocalIterator()}
     paths = {k: tuple(json.loads(k)) for k in totals}
     budgets = leaf_budgets({paths[k]: n for k, n in totals.items()}, budget or sum(totals.values()), weights or {},
                            smoothing, max_epochs)
     plan = []
-    for key, n in totals.items():
-        wanted = round(budgets[paths[key]])
+    for name, n in totals.items():
+        wanted = round(budgets[paths[name]])
         whole = min(max_epochs, wanted // n) if n else 1
-        plan.append((key, whole, wanted - whole * n if n else 0))
-    plan = F.broadcast(spark.createDataFrame(plan, "leaf string, whole int, rest bigint"))
+        plan.append((name, whole, wanted - whole * n if n else 0))
+    plan = spark.createDataFrame(plan, "leaf string, whole int, rest bigint")
+
+    order = F.xxhash64(F.lit(seed), F.col("whole"), F.col("key"))
+    last = _last_of_partial_epochs(counted.join(F.broadcast(plan.where("rest > 0")), "leaf").withColumn("order", order))
+    plan = plan.join(last, "leaf", "left").select("leaf", "whole", "last")  # a row for each leaf
+    epochs = F.col("whole") + F.coalesce(order <= F.col("last"), F.lit(False)).cast("int")
+    rows = documents.select(F.struct(*kept).alias("row"), count.alias("n_tokens"), leaf.alias("leaf"), key.alias("key"))
+    return (rows.join(F.broadcast(plan), "leaf").withColumn("epochs", epochs).where("epochs > 0")
+            .select("row.*", "n_tokens", F.explode(F.sequence(F.lit(0), F.col("epochs") - 1)).alias("epoch")))
+
 
-    order = F.xxhash64(F.lit(seed), F.col("whole"), F.col("id"))
-    rows = rows.join(plan, "leaf").withColumn("order", order)
+def _last_of_partial_epochs(rows: DataFrame) -> DataFrame:
+    """For each leaf the greatest ``order`` up to which its documents fit into ``rest`` tokens."""
     rows = rows.withColumn("slice", F.floor(F.col("order") / (2.0 ** 64 / SLICES)).cast("int"))
-    slices = rows.where("rest > 0").groupBy("leaf", "rest", "slice").agg(F.sum("n_tokens").alias("n"))
     up_to = F.sum("n").over(Window.partitionBy("leaf").orderBy("slice"))
-    ends = (slices.withColumn("before", up_to - F.col("n")).where(F.col("before") <= F.col("rest"))
-            .groupBy("leaf").agg(F.max("slice").alias("last"), F.max("before").alias("before")))
-    rows = rows.join(F.broadcast(ends), "leaf", "left")  # a row for each leaf
-    edge = rows.where(F.col("slice") == F.col("last"))
-    sums = F.sum("n_tokens").over(Window.partitionBy("leaf").orderBy("order", "id")
-                                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    edge = edge.withColumn("sum", F.col("before") + sums).where("sum <= rest")
-    part = rows.where(F.col("slice") < F.col("last")).select("row", "n_tokens", "whole").unionByName(
-        edge.select("row", "n_tokens", "whole"))
-    epochs = rows.where("whole > 0").withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("whole") - 1)))
-    return (epochs.select("row.*", "n_tokens", "epoch")
-            .unionByName(part.select("row.*", "n_tokens", F.col("whole").alias("epoch"))))
+    ends = (rows.groupBy("leaf", "rest", "slice").agg(F.sum("n_tokens").alias("n"), F.min("order").alias("first"))
+            .withColumn("before", up_to - F.col("n")).where("before <= rest")
+            .groupBy("leaf").agg(F.max(F.struct("slice", "before", "first")).alias("end")))
+    edge = rows.join(F.broadcast(ends), "leaf").where("slice = end.slice")  # a row for each leaf
+    sums = F.col("end.before") + F.sum("n_tokens").over(Window.partitionBy("leaf").orderBy("order"))
+    return (edge.withColumn("fits", sums <= F.col("rest")).groupBy("leaf")
+            .agg(F.coalesce(F.max(F.when(F.col("fits"), F.col("order"))), F.min("end.first") - 1).alias("last")))
