@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -75,7 +76,8 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def row_slices(batches: Iterator[pa.RecordBatch], text: str, max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The batches cut into runs of rows with about ``max_bytes`` of text, so that working memory stays bounded."""
     for batch in batches:
-        _, offsets = text_bytes(batch.column(batch.schema.get_field_index(text)))
+        sizes = pc.binary_length(batch.column(batch.schema.get_field_index(text))).fill_null(0)
+        offsets = np.concatenate([[0], np.cumsum(sizes.to_numpy(), dtype=np.int64)])
         first = 0
         while first < batch.num_rows:
             after = int(np.searchsorted(offsets, offsets[first] + max_bytes, "right")) - 1

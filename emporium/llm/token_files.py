@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from emporium.llm.hashing import SPACED, row_slices, text_bytes
 
 #: Pieces whose ids a Python worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 
 _SPACE, _LETTER, _SIGN, _OTHER = range(4)
 _KIND = np.full(256, _OTHER, np.uint8)
@@ -37,10 +37,8 @@ class PieceEncoder:
     No token of such a tokenizer spans these places, so the ids are those of the whole text.
     """
 
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self._forget()
 
@@ -95,10 +93,8 @@ class PieceEncoder:
 class TextEncoder:
     """Encodes whole texts, a bounded number at a time; for any tokenizer."""
 
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         found = []
@@ -110,24 +106,26 @@ class TextEncoder:
                 np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int64))
 
 
-def _worker_encoder(path: str, by_piece: bool):
-    """The encoder of this Python worker, kept for its later tasks."""
+def _worker_encoders(path: str) -> tuple[TextEncoder, PieceEncoder]:
+    """The encoders of this Python worker, kept for its later tasks; both use one tokenizer."""
     kept = sys.modules.setdefault("_token_encoders", ModuleType("_token_encoders")).__dict__
-    key = f"{path} {by_piece}"
-    if key not in kept:
-        kept[key] = PieceEncoder(path) if by_piece else TextEncoder(path)
-    return kept[key]
+    if path not in kept:
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_file(path)
+        kept[path] = TextEncoder(tokenizer), PieceEncoder(tokenizer)
+    return kept[path]
 
 
 def _encode_rows(tokenizer: str, text: str, end_id: int | None, by_piece: bool):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, before = _worker_encoder(tokenizer, by_piece), TaskContext.get().partitionId(), 0
-        whole = TextEncoder(tokenizer) if by_piece else encoder
+        pa.default_memory_pool().release_unused()  # a worker may come from a stage that needed more
+        (whole, pieces), part, before = _worker_encoders(tokenizer), TaskContext.get().partitionId(), 0
         for batch in row_slices(batches, text, max_bytes=1 << 20):
             texts = batch.column(batch.schema.get_field_index(text))
             # an added token's own string in a text may be cut by the pieces
-            named = by_piece and any(pc.any(pc.match_substring(texts, x)).as_py() for x in encoder.added)
-            ids, offsets = (whole if named else encoder).encode(texts)
+            named = any(pc.any(pc.match_substring(texts, x)).as_py() for x in pieces.added)
+            ids, offsets = (pieces if by_piece and not named else whole).encode(texts)
             if end_id is not None:
                 ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
             counts = np.diff(offsets)

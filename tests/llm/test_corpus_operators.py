@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from emporium.llm.components import connected_components
 from emporium.llm.decontamination import cut_spans, drop_contaminated, mark_benchmark_text
@@ -136,9 +137,10 @@ def test_mix_fills_leaves_with_whole_and_partial_epochs(spark):
 def test_token_files_round_trip(corpus, spark, tmp_path):
     path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
     texts = {**ODD, 20: "it's O'Neil's 12.5€—.x é.b <3 ÉCOLE x\x1cy don't,stop'll", 21: "a<|endoftext|>b"}
-    whole = TextEncoder(path)
+    tokenizer = Tokenizer.from_file(path)
+    whole = TextEncoder(tokenizer)
     some = pa.array([x for i, x in texts.items() if i != 21])
-    assert all(np.array_equal(a, b) for a, b in zip(PieceEncoder(path).encode(some), whole.encode(some)))
+    assert all(np.array_equal(a, b) for a, b in zip(PieceEncoder(tokenizer).encode(some), whole.encode(some)))
     write_token_files(corpus(texts), str(tmp_path / "t"), path, metadata=["lang"], end_id=1, by_piece=True,
                       encoding="delta")
     start = 0
