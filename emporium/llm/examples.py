@@ -7,9 +7,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def sample(examples: DataFrame, most: int, seed: int = 0) -> DataFrame:
-    """At most ``most`` rows, the same ones on every run: the first in the order of a seeded hash of the text."""
-    return examples.orderBy(F.xxhash64(F.lit(seed), "text"), "label").limit(most)
+def sample(examples: DataFrame, most: int, kind: str, seed: int = 0) -> DataFrame:
+    """``text``, ``label`` (cast to ``kind``) and ``place`` of at most ``most`` labelled rows, the same on every run.
+
+    Rows are taken in the order of ``place``, a seeded hash of the columns beside text and label,
+    such as an id, or of the text where there are none.  Only the hashes are sorted, and texts
+    beyond the sample are neither shuffled nor collected.  Rows that share a hash at the end of
+    the sample are left out.
+    """
+    keys = [c for c in examples.columns if c not in ("text", "label")] or ["text"]
+    rows = examples.where("label IS NOT NULL").select(
+        "text", F.col("label").cast(kind).alias("label"), F.xxhash64(F.lit(seed), *keys).alias("place"))
+    first = rows.select("place").orderBy("place").limit(most + 1)
+    n, end = first.agg(F.count("place"), F.max("place")).first()
+    return rows.where(F.col("place") < end) if n > most else rows
 
 
 def row_sums(values: np.ndarray, rows: np.ndarray) -> np.ndarray:

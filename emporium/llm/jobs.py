@@ -81,9 +81,9 @@ def _held_out() -> Column:
 
 
 def examples(spark: SparkSession, root: str, label: str) -> DataFrame:
-    """``text`` and ``label`` of the labelled documents that models may learn from."""
+    """``doc_id``, ``text`` and ``label`` of the labelled documents that models may learn from."""
     labels = read_table(spark, root, "labels").where(~_held_out()).select("doc_id", F.col(label).alias("label"))
-    return read_table(spark, root, "documents").select("doc_id", "text").join(labels, "doc_id").drop("doc_id")
+    return read_table(spark, root, "documents").select("doc_id", "text").join(labels, "doc_id")
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -105,7 +105,7 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of every document, learned from documents whose language is known."""
     documents = read_table(spark, root, "documents")
-    model = fit_languages(documents.where(~_held_out()).select("text", F.col("lang").alias("label")))
+    model = fit_languages(documents.where(~_held_out()).select("doc_id", "text", F.col("lang").alias("label")))
     return identify_language(documents.select("doc_id", "text"), model).select(
         "doc_id", _held_out().alias("held_out"), F.col("language").alias("lang_pred"),
         F.col("language_score").alias("score"), F.col("language_ambiguous").alias("ambiguous"))

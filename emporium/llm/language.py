@@ -88,11 +88,11 @@ def fit_languages(examples: DataFrame, most: int = MOST_EXAMPLES, ridge: float =
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_slices(batches, "text", max_bytes=1 << 20):
             profiles = _profiles(batch.column(0)).astype(np.float32)
-            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array([x.tobytes() for x in profiles], pa.binary())],
-                                             names=["label", "profile"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array([x.tobytes() for x in profiles], pa.binary())],
+                                             names=["label", "place", "profile"])
 
-    chosen = sample(examples.where("label IS NOT NULL").select("text", F.col("label").cast("string").alias("label")), most, seed)
-    rows = list(chosen.mapInArrow(extract, "label string, profile binary").toLocalIterator())
+    chosen = sample(examples, most, "string", seed).mapInArrow(extract, "label string, place bigint, profile binary")
+    rows = sorted(chosen.toLocalIterator(), key=lambda r: (r["place"], r["label"]))
     languages = sorted({r["label"] for r in rows})
     codes = codewords(len(languages), seed) if languages else np.zeros((0, 1), int)
     if not rows:

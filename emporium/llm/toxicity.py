@@ -95,11 +95,11 @@ def fit_toxicity(examples: DataFrame, epochs: int = 6, alpha: float = 3.0, beta:
             bounds = np.searchsorted(found >> BITS, np.arange(batch.num_rows + 1))
             raw = (found & ((1 << BITS) - 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(1), pa.array([raw[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())],
-                names=["label", "features"])
+                [*batch.columns[1:], pa.array([raw[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())],
+                names=["label", "place", "features"])
 
-    chosen = sample(examples.where("label IS NOT NULL").select("text", F.col("label").cast("int").alias("label")), most, seed)
-    rows = list(chosen.mapInArrow(extract, "label int, features binary").toLocalIterator())
+    chosen = sample(examples, most, "int", seed).mapInArrow(extract, "label int, place bigint, features binary")
+    rows = sorted(chosen.toLocalIterator(), key=lambda r: (r["place"], r["label"]))
     features = [np.frombuffer(r["features"], np.int32) for r in rows]
     seen = np.zeros(1 << BITS, np.int32)
     for x in features:
