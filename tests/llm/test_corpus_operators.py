@@ -118,6 +118,14 @@ def test_repeated_passages_keep_their_first_place(corpus):
     assert by_id(remove_passages(corpus(texts), passages))[21].text == "Other start.\n Tail 21."
 
 
+def test_repeated_lines_go_whatever_their_length(corpus):
+    texts = {1: "Share this.\nNew here. Yes.\nAll of this was said before.", 2: "share  THIS.\nOwn text. Yes.\nMenu",
+             3: "Menu\nYes. More of my own.\nShare this.", 4: "Well. All of this was said before. Yes, here."}
+    left = by_id(remove_passages(corpus(texts), repeated_passages(corpus(texts))))
+    assert {i: r.text for i, r in left.items()} == {
+        1: texts[1], 2: "\nOwn text. Yes.\nMenu", 3: "\nYes. More of my own.\n", 4: "Well.  Yes, here."}
+
+
 def test_shortages_go_to_siblings_first():
     tokens = {("web", "en"): 1000, ("web", "fr"): 10, ("book", "en"): 1000}
     budgets = leaf_budgets(tokens, 400, {("web",): 1, ("book",): 1, ("web", "en"): 1, ("web", "fr"): 1}, 1.0, 2)
