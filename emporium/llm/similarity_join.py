@@ -276,15 +276,22 @@ def _choose_prefixes(holders: np.ndarray, starts: np.ndarray, sizes: np.ndarray,
     return np.where(sizes > 0, sizes - least + chosen, 0), chosen
 
 
-def _candidates(signed: DataFrame, rule: Similarity) -> DataFrame:
-    """Ties ``(first, doc)`` that connect every two documents whose prefixes share enough shingles."""
-    keys = signed.where("doc IS NOT NULL").select(
-        F.explode("keys").alias("key"), F.struct("doc", "n_shingles", "shared").alias("set"))
-    key = Window.partitionBy("key")
-    before = key.orderBy("set")
-    keys = keys.withColumn("holders", F.count(F.lit(1)).over(key)).where("holders > 1")
-    common = (keys.where(F.col("holders") > LISTED)
-              .select(F.first("set.doc").over(before).alias("first"), F.col("set.doc").alias("doc")).distinct())
+def _candidates(signed: DataFrame, nodes: DataFrame, rule: Similarity) -> DataFrame:
+    """Ties ``(first, doc)`` that connect every two nodes whose prefixes share enough shingles.
+
+    A shingle's holders are counted by a grouping, and the join that brings the counts back
+    ends in a write, so that adaptive execution may split a shingle that very many sets hold.
+    """
+    first_copies = stored(signed.join(nodes.select(F.col("node").alias("doc")), "doc", "left_semi")
+                          .select(F.explode("keys").alias("key"), F.struct("doc", "n_shingles", "shared").alias("set")),
+                          "prefixes")
+    holders = stored(first_copies.groupBy("key").agg(F.count(F.lit(1)).alias("holders"), F.min("set.doc").alias("first"))
+                     .where("holders > 1"), "shared-shingles")
+    keys = stored(first_copies.join(holders, "key"), "shared-prefixes")
+    discard(first_copies)
+    discard(holders)
+    common = keys.where(F.col("holders") > LISTED).select("first", F.col("set.doc").alias("doc")).distinct()
+    before = Window.partitionBy("key").orderBy("set")
     other, one = F.col("other"), F.col("set")
     pairs = (keys.where(F.col("holders") <= LISTED)
              .withColumn("others", F.collect_list("set").over(before.rowsBetween(-LISTED, -1)))
@@ -317,7 +324,7 @@ def similar_groups(documents: DataFrame, rule: Similarity = Similarity(), doc_id
     nodes = stored(signed.where("n_shingles > 0").groupBy(*same)
                    .agg(F.min("doc").alias("node"), F.count(F.lit(1)).alias("copies")), "nodes")
 
-    ties = _candidates(with_keys, rule)
+    ties = _candidates(with_keys, nodes, rule)
     members = (connected_components(ties, "first", "doc").withColumnRenamed("component", "family")
                .join(nodes.select("node", "copies", "n_shingles"), "node"))
     members = stored(members, "families")

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from emporium.llm import similarity_join
 from emporium.llm.components import connected_components
 from emporium.llm.decontamination import cut_spans, drop_contaminated, mark_benchmark_text
 from emporium.llm.exact_dedup import find_copies
@@ -66,6 +67,22 @@ def test_similar_groups_equal_brute_force(spark, corpus):
     assert {r.doc_id for r in keep_one_of_each(corpus(texts), rule).collect()} == set(component.values())
 
 
+def test_copies_take_no_part_in_the_search_for_candidates(corpus, monkeypatch):
+    ties = []
+
+    def candidates(*args):
+        found = search(*args)
+        ties.extend(found.collect())
+        return found
+
+    search = similarity_join._candidates
+    monkeypatch.setattr(similarity_join, "_candidates", candidates)
+    text = prose(1, 60)
+    rows = by_id(similar_groups(corpus({**{i: text for i in range(50)}, 50: f"{text} end", 51: prose(2, 60)})))
+    assert {x for tie in ties for x in tie} == {0, 50}
+    assert {r.component_id for i, r in rows.items() if i <= 50} == {0} and rows[50].n_links == 50
+
+
 def test_similar_groups_of_nothing(corpus):
     assert similar_groups(corpus({})).count() == 0
 
