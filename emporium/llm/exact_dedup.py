@@ -18,6 +18,9 @@ from pyspark.sql.types import StructType
 from emporium.llm.storage import stored, work_path
 from emporium.streaming.runner import read_batches, write_batch
 
+#: Longer than the time since 1970, from which file systems count.
+MAX_FILE_AGE = "100000d"
+
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -44,10 +47,13 @@ def _located(rows: DataFrame, doc_id: str, text: str, digest: Callable[[Column],
 
 
 def _stream_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A stream over a folder of Parquet files, or over one file through its folder."""
+    """A stream over a folder of Parquet files, or over one file through its folder.
+
+    Files count however old they are: a resumed stream would skip those a week older than the newest.
+    """
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
     found = hadoop.Path(path)
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(found).isFile():
         reader, path = reader.option("pathGlobFilter", found.getName()), found.getParent().toString()
     return reader.parquet(path)

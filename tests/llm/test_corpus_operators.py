@@ -115,6 +115,18 @@ def test_exact_copies_with_true_and_colliding_digests(spark, corpus, tmp_path, w
     assert [i for i, r in rows.items() if not r.kept] and all(r.kept == (r.keep_id == i) for i, r in rows.items())
 
 
+def test_resumed_run_takes_in_old_files(spark, corpus, tmp_path):
+    path, state = tmp_path / "docs", str(tmp_path / "state")
+    corpus({1: "a"}).write.parquet(str(path))
+    find_copies(spark, str(path), state)
+    known = set(path.glob("*.parquet"))
+    corpus({2: "a", 3: "b"}).write.mode("append").parquet(str(path))
+    for file in set(path.glob("*.parquet")) - known:
+        os.utime(file, (10**9, 10**9))
+    rows = by_id(find_copies(spark, str(path), state))
+    assert {i: (r.keep_id, r.group_size) for i, r in rows.items()} == {1: (1, 2), 2: (1, 2), 3: (3, 1)}
+
+
 def test_repeated_lines(corpus):
     long = "\n".join(f"own {i}" for i in range(200))
     docs = corpus({1: None, 2: "Same\nx", 3: " same \ny\n\n", 4: f"{long}\nSAME\n{long}", 5: "same"})
