@@ -32,8 +32,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without ten consecutive words of any test item."""
-    return drop_contaminated(mark_benchmark_text(docs, read_table(spark, root, "benchmark")))
+    """Documents without ten consecutive words of any test item; a shorter item, like a name, drops none."""
+    return drop_contaminated(mark_benchmark_text(docs, read_table(spark, root, "benchmark"), short_items=False))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

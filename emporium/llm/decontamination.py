@@ -31,7 +31,7 @@ MARKS = {
 _FILTER_BITS = 22
 
 
-def _item_blocks(benchmark: DataFrame, item_id: str, text: str, window: int, block_windows: int
+def _item_blocks(benchmark: DataFrame, item_id: str, text: str, window: int, block_windows: int, short_items: bool
                  ) -> Iterator[dict[int, dict[bytes, set[str]]]]:
     """Item windows by number of words, a block at a time: the words of a window name its items."""
     block: dict[int, dict[bytes, set[str]]] = defaultdict(lambda: defaultdict(set))
@@ -40,6 +40,8 @@ def _item_blocks(benchmark: DataFrame, item_id: str, text: str, window: int, blo
         words = words_of(pa.array([row[1]], pa.string()), LETTERS)
         folded = LETTERS.fold[words.data].tobytes()
         parts = [folded[a:b] for a, b in zip(words.starts, words.ends)]
+        if len(parts) < window and not short_items:
+            continue
         width = min(window, len(parts))
         for i in range(len(parts) - width + 1 if parts else 0):
             block[width][b" ".join(parts[i:i + width])].add(row[0] or "")
@@ -120,13 +122,13 @@ def _marked(batch, column, words, hit, items) -> pa.RecordBatch:
 
 
 def mark_benchmark_text(documents: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id",
-                        item_text: str = "text", window: int = WINDOW, block_windows: int = BLOCK_WINDOWS
-                        ) -> DataFrame:
+                        item_text: str = "text", window: int = WINDOW, block_windows: int = BLOCK_WINDOWS,
+                        short_items: bool = True) -> DataFrame:
     """The documents with what they share with the benchmark.
 
     Words are runs of ASCII letters, digits and characters beyond ASCII, A-Z counting
     as a-z.  A document shares an item when it holds ``window`` consecutive words of it,
-    or all of an item that has fewer.  Added: ``n_words``; ``n_hit``, the words inside a
+    or all of an item that has fewer, unless ``short_items`` is off.  Added: ``n_words``; ``n_hit``, the words inside a
     shared window; ``items``, the ids found, sorted as text; and ``spans``, the merged
     shared passages as word and character ranges.  Columns of these names are replaced.
 
@@ -136,7 +138,7 @@ def mark_benchmark_text(documents: DataFrame, benchmark: DataFrame, text: str =
     """
     marked = documents.drop(*MARKS)
     marked = marked.withColumns({name: F.lit(None).cast(kind) for name, kind in MARKS.items()})
-    blocks = _item_blocks(benchmark, item_id, item_text, window, block_windows)
+    blocks = _item_blocks(benchmark, item_id, item_text, window, block_windows, short_items)
     block = next(blocks, {})
     while block is not None:
         broadcast = documents.sparkSession.sparkContext.broadcast(block)

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import drop_benchmark_text
 from emporium.llm import similarity_join
 from emporium.llm.components import connected_components
 from emporium.llm.decontamination import cut_spans, drop_contaminated, mark_benchmark_text
@@ -101,6 +102,14 @@ def test_benchmark_text_is_marked_and_removed(spark, corpus):
     assert cut[20].text == "Äh, x  y" and cut[22].text == " theta" and cut[8].text == texts[8] and cut[1].text is None
 
 
+def test_only_full_windows_drop_documents_from_training(spark, corpus, tmp_path):
+    item = "one two three four five six seven eight nine ten eleven"
+    items = spark.createDataFrame([("i", item), ("short", "Zeta Eta!")], "item_id string, text string")
+    items.write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = corpus({1: f"x {item}", 2: "so says zeta eta here", 3: None})
+    assert {r.doc_id for r in drop_benchmark_text(spark, docs, str(tmp_path)).collect()} == {2, 3}
+
+
 @pytest.mark.parametrize("weak", [False, True])
 def test_exact_copies_with_true_and_colliding_digests(spark, corpus, tmp_path, weak):
     path, state = str(tmp_path / "docs"), str(tmp_path / "state")
