@@ -13,15 +13,18 @@ from pyspark.sql import functions as F
 
 from emporium.llm.decontamination import mark_benchmark_text
 from emporium.llm.exact_dedup import find_copies
+from emporium.llm.fingerprints import fingerprint_groups
 from emporium.llm.language import fit_languages, identify_language
 from emporium.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from emporium.llm.mixing import mix_sources, words
 from emporium.llm.passages import repeated_passages
+from emporium.llm.phrases import collocations
 from emporium.llm.quality import CUT, fit_quality, score_quality
 from emporium.llm.similarity_join import Similarity, similar_groups
 from emporium.llm.storage import work_path
 from emporium.llm.token_files import read_token_files, write_token_files
 from emporium.llm.toxicity import fit_toxicity, score_toxicity
+from emporium.llm.whitening import on_grid, whiten
 from emporium.sources.tables import read_table
 
 #: The tokenizer of the training run and the id that ends a document.
@@ -122,3 +125,19 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
         "domain", F.when(words(F.col("text")) >= 500, "long").otherwise("short"))
     mix = mix_sources(documents, ["domain", "lang", "source"], {("long",): 1.0, ("short",): 1.0}, smoothing=0.7)
     return mix.select("doc_id", "domain", "lang", "source", "epoch", "n_tokens")
+
+
+def fingerprint_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Classes of documents whose fingerprints differ in at most three bits, directly or through others."""
+    return fingerprint_groups(read_table(spark, root, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 32 strongest uncorrelated components of every embedding, on a grid of 64 steps to a unit."""
+    vectors = read_table(spark, root, "embeddings").select("vec_id", on_grid("embedding", 64, 1_000_000).alias("vector"))
+    return whiten(vectors).withColumn("deviation", F.col("deviation").cast("bigint"))
+
+
+def set_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest set phrases of each language."""
+    return collocations(read_table(spark, root, "documents")).withColumnRenamed("group", "lang")
