@@ -4,12 +4,14 @@ Phrases of all lengths are counted side by side by dynamic itemset counting.  Th
 dealt into shards that are scanned in turn, over and over.  Single words are counted from the
 first scan on, and a longer phrase as soon as both phrases that are one word shorter have
 reached the threshold, wherever in the round that happens.  Each phrase is counted until every
-shard has been seen once since, so its count is exact, and phrases that can't reach the
-threshold are neither shuffled nor stored.
+shard has been seen once since, so its count is exact, and a phrase with a rare part is
+neither shuffled nor stored.
 
 What has reached the threshold is known to tasks by a table of fixed size, a byte for each
 slot of phrase hashes: the scan after which the slot's first phrase got there.  Phrases that
-share a slot may be counted needlessly or early, but always for one full round.
+share a slot may be counted needlessly or early, but always for one full round.  Counts are
+added up only for phrases that one shard holds often enough: a phrase that reaches the
+threshold does so with at least its even share in some shard.
 """
 
 from __future__ import annotations
@@ -27,8 +29,10 @@ from emporium.llm.storage import discard, stored, work_path
 
 #: Characters that end a piece of text; no phrase spans them.
 BREAKS = b".,;:!?\n\v\f\r"
-#: Slots, as a power of two, of the table that tells which phrases have reached the threshold (16 MB).
+#: Slots, as a power of two, of the tables that tell tasks about phrases (16 MB at most).
 SLOT_BITS = 24
+#: Where in a key its three slots begin; a phrase is in a table if all of them are set.
+SLOTS_AT = (40, 20, 0)
 
 _WORDS = Alphabet.of(b" \t" + BREAKS)
 _BREAK = np.isin(np.arange(256), list(BREAKS))
@@ -58,8 +62,41 @@ class _Phrases:
         return [b" ".join(x) for x in zip(*parts)]
 
 
-def _slots(keys: np.ndarray) -> np.ndarray:
-    return keys >> np.uint64(64 - SLOT_BITS)
+def _slots(keys: np.ndarray, at: int = SLOTS_AT[0]) -> np.ndarray:
+    return keys >> np.uint64(at) & np.uint64((1 << SLOT_BITS) - 1)
+
+
+def _slot_table(phrases: DataFrame) -> np.ndarray:
+    """A bit for each of :data:`SLOTS_AT` and each slot that tells whether one of the phrases has it there."""
+    size = 1 << SLOT_BITS
+    slot = F.explode(F.array(*[F.shiftrightunsigned("key", at).bitwiseAND(size - 1) + i * size + 1
+                               for i, at in enumerate(SLOTS_AT)])).alias("slot")
+    parts = (phrases.select(slot).groupBy(F.bitmap_bucket_number("slot").alias("part"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")))
+    bits = np.zeros(len(SLOTS_AT) * size // 8, np.uint8)
+    for part, some in parts.collect():  # at most 1,536 rows of 4 KB
+        bits[(part - 1) * len(some):part * len(some)] = np.frombuffer(some, np.uint8)
+    return bits
+
+
+def _among(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which phrases may be in the table; all that are in it are found."""
+    found = np.ones(len(keys), bool)
+    for i, at in enumerate(SLOTS_AT):
+        slots = _slots(keys, at)
+        octet = table[(slots >> np.uint64(3)) + np.uint64(i << SLOT_BITS - 3)]
+        found &= (octet >> (slots & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+    return found
+
+
+def _select(table):
+    """A task that keeps the counts of phrases that may be in the table."""
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_among(table.value, batch.column(0).to_numpy().view(np.uint64))))
+
+    return select
 
 
 def _count(scan: int, shards: int, reached, longest: int):
@@ -67,7 +104,7 @@ def _count(scan: int, shards: int, reached, longest: int):
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         after = reached.value
-        for batch in row_slices(batches, "text", max_bytes=4 << 20):
+        for batch in row_slices(batches, "text", max_bytes=2 << 20):
             phrases = _Phrases(batch, longest)
             since = np.zeros(len(phrases.keys[1]), np.int16)
             for k in range(1, longest + 1):
@@ -89,12 +126,12 @@ def _name(wanted, longest: int):
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = {k: np.zeros(0, np.uint64) for k in range(1, longest + 1)}
-        for batch in row_slices(batches, "text", max_bytes=4 << 20):
+        for batch in row_slices(batches, "text", max_bytes=2 << 20):
             phrases, groups = _Phrases(batch, longest), batch.column(2)
             totals = pa.TableGroupBy(pa.table({"g": groups, "n": phrases.words.counts}), "g").aggregate([("n", "sum")])
             yield _named(totals["g"].combine_chunks(), None, np.zeros(totals.num_rows, np.int64), totals["n_sum"].to_numpy())
             for k, keys in phrases.keys.items():
-                at = np.flatnonzero(phrases.inside[k] & wanted.value[_slots(keys)])
+                at = np.flatnonzero(phrases.inside[k] & _among(wanted.value, keys))
                 found, first = np.unique(keys[at], return_index=True)
                 new = ~np.isin(found, known[k], assume_unique=True)
                 known[k], at = np.union1d(known[k], found[new]), at[first[new]]
@@ -110,18 +147,7 @@ def _named(groups: pa.Array, phrases: list[bytes] | None, keys: np.ndarray, n: n
         names=["group", "phrase", "key", "n_words"])
 
 
-def _slot_table(phrases: DataFrame) -> np.ndarray:
-    """For each slot whether one of the phrases falls into it."""
-    slot = F.shiftrightunsigned("key", 64 - SLOT_BITS) + 1
-    parts = (phrases.groupBy(F.bitmap_bucket_number(slot).alias("part"))
-             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")))
-    bits = np.zeros((1 << SLOT_BITS) // 8, np.uint8)
-    for part, some in parts.toLocalIterator():  # at most 512 rows of 4 KB
-        bits[(part - 1) * len(some):part * len(some)] = np.frombuffer(some, np.uint8)
-    return np.unpackbits(bits, bitorder="little").astype(bool)
-
-
-def count_phrases(documents: DataFrame, least: int, longest: int = 4, shards: int = 3, text: str = "text",
+def count_phrases(documents: DataFrame, least: int, longest: int = 4, shards: int = 2, text: str = "text",
                   group: str = "lang") -> tuple[DataFrame, DataFrame]:
     """The phrases of up to ``longest`` words that a group of texts holds at least ``least`` times.
 
@@ -146,10 +172,14 @@ def count_phrases(documents: DataFrame, least: int, longest: int = 4, shards: in
         shard = texts.where(F.col("shard") == scan % shards).select("text", "salt")
         counts.append(stored(shard.mapInArrow(_count(scan, shards, reached, longest), "key bigint, words int, since int, n bigint")
                              .groupBy(*key).agg(F.sum("n").alias("n")), "phrase-counts"))
-        frequent = stored(reduce(DataFrame.unionByName, counts).groupBy(*key).agg(F.sum("n").alias("n"))
+        so_far = reduce(DataFrame.unionByName, counts)
+        often = spark.sparkContext.broadcast(_slot_table(so_far.where(F.col("n") * shards >= least)))
+        frequent = stored(so_far.mapInArrow(_select(often), so_far.schema).groupBy(*key).agg(F.sum("n").alias("n"))
                           .where(F.col("n") >= least), "frequent-phrases")
+        often.destroy()
         complete.append(frequent.where(F.col("since") == scan - shards + 1))
-        new = _slot_table(frequent.where(F.col("words") < longest)) & (after == _NEVER)
+        found = _slot_table(frequent.where(F.col("words") < longest))[:len(after) // 8]
+        new = np.unpackbits(found, bitorder="little").astype(bool) & (after == _NEVER)
         if new.any():
             after, last = np.where(new, np.uint8(scan), after), scan
         if len(counts) == shards:  # phrases of the next scan began after this one
@@ -162,13 +192,14 @@ def count_phrases(documents: DataFrame, least: int, longest: int = 4, shards: in
     names = stored(texts.select("text", "salt", "group")
                    .mapInArrow(_name(wanted, longest), "`group` string, phrase string, key bigint, n_words bigint"), "phrases")
     wanted.destroy()
-    discard(texts)
+    for table in (texts, *counts):
+        discard(table)
     phrases = names.where("phrase IS NOT NULL").select("group", "phrase", "key").distinct().join(found, "key").drop("key")
     return (stored(phrases, "phrases-found"),
             names.where("phrase IS NULL").groupBy("group").agg(F.sum("n_words").alias("n_words")))
 
 
-def collocations(documents: DataFrame, least: int = 30, most: int = 2000, longest: int = 4, shards: int = 3,
+def collocations(documents: DataFrame, least: int = 30, most: int = 2000, longest: int = 4, shards: int = 2,
                  covered: int = 80, text: str = "text", group: str = "lang") -> DataFrame:
     """The ``most`` strongest phrases of two words and more in each group of texts.
 
