@@ -9,6 +9,8 @@ where a false match would matter, callers compare the bytes.
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -73,6 +75,13 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def return_memory() -> None:
+    """Give freed memory back to the system: Python workers outlive their tasks, and other stages need it."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def row_slices(batches: Iterator[pa.RecordBatch], text: str, max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The batches cut into runs of rows with about ``max_bytes`` of text, so that working memory stays bounded."""
     for batch in batches:
@@ -84,6 +93,7 @@ def row_slices(batches: Iterator[pa.RecordBatch], text: str, max_bytes: int = 1
             after = min(max(after, first + 1), batch.num_rows)
             yield batch.slice(first, after - first)
             first = after
+    return_memory()
 
 
 def _power(base: np.uint64, n: int) -> np.ndarray:

@@ -28,15 +28,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporium.llm.components import connected_components
-from emporium.llm.hashing import SPACED, mix, row_slices, windows_of, within_rows, words_of
-from emporium.llm.storage import discard, stored
+from emporium.llm.hashing import SPACED, mix, return_memory, row_slices, windows_of, within_rows, words_of
+from emporium.llm.storage import discard, small_batches, stored
 
 #: Cells of the table of approximate shingle counts that orders shingles from rare to common.
 COUNT_BITS = 20
 #: Bits, as a power of two, of the table that tells whether a document may have relatives (16 MB).
 MEMBER_BITS = 27
 #: Shingles of all sets in one block.
-BLOCK_SHINGLES = 2_000_000
+BLOCK_SHINGLES = 1_000_000
 #: Documents that may hold a shingle in their prefixes and still be listed in pairs.
 LISTED = 32
 #: Numbers of shared shingles that a prefix may ask for, and the cost of a candidate against a posting.
@@ -204,6 +204,8 @@ def _join_blocks(rule: Similarity):
                     key, group = low_high, []
                 group.append((*row[:3], np.frombuffer(row[3], np.uint64)))
         yield from joined(group, key)
+        group.clear()
+        return_memory()
 
     return join
 
@@ -317,6 +319,7 @@ def similar_groups(documents: DataFrame, rule: Similarity = Similarity(), doc_id
     several texts.  A row without an id belongs to the class of an equal text, if there is
     one, and otherwise has a null class.  Other columns are ignored.
     """
+    small_batches(documents.sparkSession)
     documents = documents.select(F.col(doc_id).cast("bigint").alias("doc"), F.col(text).alias("text"))
     with_keys = stored(_signatures(documents, "text", rule), "keys")
     signed = stored(with_keys.drop("keys", "shared"), "signatures")

@@ -9,8 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from emporium.session import checkpoint_root
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Send rows to Python a few MB at a time, however long their texts are, where the session has no limit of its own."""
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(limit, None) is None:
+        spark.conf.set(limit, "4m")
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A new folder for one run, below the checkpoint folder that all executors share."""
+    small_batches(spark)
     return f"{checkpoint_root(spark)}/corpus/{name}-{uuid.uuid4().hex}"
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator, Sequence
+from threading import Timer
 from types import ModuleType
 
 import numpy as np
@@ -18,10 +19,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emporium.llm.hashing import SPACED, row_slices, text_bytes
+from emporium.llm.hashing import SPACED, return_memory, row_slices, text_bytes
+from emporium.llm.storage import small_batches
 
 #: Pieces whose ids a Python worker remembers.
 REMEMBERED = 300_000
+#: Seconds without a task after which a Python worker lets its encoders go.
+IDLE = 5
 
 _SPACE, _LETTER, _SIGN, _OTHER = range(4)
 _KIND = np.full(256, _OTHER, np.uint8)
@@ -108,7 +112,9 @@ class TextEncoder:
 
 def _worker_encoders(path: str) -> tuple[TextEncoder, PieceEncoder]:
     """The encoders of this Python worker, kept for its later tasks; both use one tokenizer."""
-    kept = sys.modules.setdefault("_token_encoders", ModuleType("_token_encoders")).__dict__
+    kept = _kept()
+    if timer := kept.pop("timer", None):
+        timer.cancel()
     if path not in kept:
         from tokenizers import Tokenizer
 
@@ -117,9 +123,24 @@ def _worker_encoders(path: str) -> tuple[TextEncoder, PieceEncoder]:
     return kept[path]
 
 
+def _kept() -> dict:
+    return sys.modules.setdefault("_token_encoders", ModuleType("_token_encoders")).__dict__
+
+
+def _let_go_when_idle() -> None:
+    """Free the encoders unless a task of this worker asks for them soon: they hold some 150 MB."""
+
+    def let_go() -> None:
+        _kept().clear()
+        return_memory()
+
+    _kept()["timer"] = timer = Timer(IDLE, let_go)
+    timer.daemon = True
+    timer.start()
+
+
 def _encode_rows(tokenizer: str, text: str, end_id: int | None, by_piece: bool):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pa.default_memory_pool().release_unused()  # a worker may come from a stage that needed more
         (whole, pieces), part, before = _worker_encoders(tokenizer), TaskContext.get().partitionId(), 0
         for batch in row_slices(batches, text, max_bytes=1 << 20):
             texts = batch.column(batch.schema.get_field_index(text))
@@ -138,6 +159,8 @@ def _encode_rows(tokenizer: str, text: str, end_id: int | None, by_piece: bool):
             before += int(offsets[-1])
             kept = {n: batch.column(i) for i, n in enumerate(batch.schema.names) if n != text}
             yield pa.RecordBatch.from_pydict(kept | made)
+        del whole, pieces
+        _let_go_when_idle()
 
     return encode
 
@@ -153,6 +176,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, doc_id: s
     ``dictionary`` or ``delta``.  Null texts count as empty; null ids come first, repeated
     ids follow each other.  An empty corpus gives a readable empty table.
     """
+    small_batches(documents.sparkSession)
     metadata = [c for c in metadata if c not in (doc_id, text, "part", "start_in_part", "n_tokens", "token_ids")]
     rows = documents.select(doc_id, *metadata, text)
     schema = ", ".join(f"`{n}` {kind}" for n, kind in rows.dtypes if n != text)
