@@ -16,6 +16,9 @@ DUPLICATE_KEY = "duplicate_key"
 MISSING_PARENT = "missing_parent"
 
 
+SHARED_VALUE = "shared_value"
+
+
 class ConstraintViolation(ValueError):
     """Raised in strict mode when any candidate row is rejected."""
 
@@ -50,6 +53,18 @@ def enforce_constraints(candidates: DataFrame, key: str, parents: dict[str, Data
     return accepted.select(*candidates.columns), rejected.select(*candidates.columns, "reason")
 
 
+def mark_shared_values(source: DataFrame, stored: DataFrame, key: str, column: str) -> DataFrame:
+    """``source`` with a ``reason`` where a row with another key has the same value in ``column``.
+
+    The other row may be in ``source`` or in ``stored``, the table before the merge; all source
+    rows that share a value are marked.  NULL is shared with nothing.
+    """
+    owners = (source.select(column, key).unionByName(stored.select(column, key)).where(F.col(column).isNotNull())
+              .groupBy(column).agg(F.min(F.struct(key)).alias("_first"), F.max(F.struct(key)).alias("_last"))
+              .where(~F.col("_first").eqNullSafe(F.col("_last"))).select(column, F.lit(SHARED_VALUE).alias("reason")))
+    return source.join(owners, column, "left").select(*source.columns, "reason")
+
+
 def raise_on_rejects(rejected: DataFrame, what: str) -> None:
     """Strict mode: fail when any row was rejected (one small count reaches the driver)."""
     n = rejected.count()

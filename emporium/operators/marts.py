@@ -138,14 +138,16 @@ def order_payment_reconciliation(silver_orders: DataFrame, silver_payments: Data
         F.coalesce(amount, F.lit(0)).cast("decimal(22,2)").alias("paid_amount"), outcome.alias("outcome"))
 
 
-def revenue_in_reporting_currency(fact_payments: DataFrame, exchange_rates: DataFrame) -> DataFrame:
+def revenue_in_reporting_currency(silver_payments: DataFrame, fact_orders: DataFrame, exchange_rates: DataFrame
+                                  ) -> DataFrame:
     """Daily revenue converted at the latest rate known on the payment's day.
 
-    Payments are summed per currency and day first; each rate then covers the days until
+    Payments whose order isn't in the order fact don't count.  The rest are summed per currency and day first; each rate then covers the days until
     the next one, so only daily sums meet the rates.
     """
-    daily = (fact_payments.where(F.col("payment_status") == PAID)
-             .groupBy("currency", F.col("payment_date").alias("date_day"))
+    daily = (silver_payments.where(F.col("payment_status") == PAID)
+             .join(fact_orders.select("order_id"), "order_id", "left_semi")
+             .groupBy("currency", F.to_date("payment_timestamp").alias("date_day"))
              .agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("payments")))
     rates = exchange_rates.select("currency", "rate_day", "rate").distinct()
     following = F.lead("rate_day").over(Window.partitionBy("currency").orderBy("rate_day"))
@@ -185,3 +187,21 @@ def conversion_preview(mart: DataFrame, n: int = 10) -> DataFrame:
 def recent_metrics(metrics: DataFrame, n: int = 10) -> DataFrame:
     """The latest ``n`` metric rows."""
     return metrics.orderBy(F.col("metric_timestamp").desc(), F.col("metric_id").desc()).limit(n)
+
+
+def customer_retention(fact_orders: DataFrame) -> DataFrame:
+    """Weekly cohorts of users by their first order, and how many of them order again in each later week.
+
+    A user is reduced to the set of weeks with an order before anything is shuffled, so an
+    account with a large share of all orders costs no more than the weeks it was active in.
+    """
+    week = F.to_date(F.date_trunc("week", F.col("order_date")))
+    users = (fact_orders.select("user_id", week.alias("week")).groupBy("user_id")
+             .agg(F.min("week").alias("cohort_week"), F.collect_set("week").alias("weeks")))
+    since = (F.datediff("week", "cohort_week") / 7).cast("int")
+    active = (users.select("cohort_week", F.explode("weeks").alias("week"))
+              .groupBy("cohort_week", since.alias("weeks_since")).agg(F.count(F.lit(1)).alias("active_users")))
+    cohorts = active.where("weeks_since = 0").select("cohort_week", F.col("active_users").alias("cohort_users"))
+    return active.join(cohorts, "cohort_week").select(
+        "cohort_week", "weeks_since", "active_users", "cohort_users",
+        percent_half_up(F.col("active_users"), F.col("cohort_users")).cast("decimal(5,2)").alias("retention_pct"))

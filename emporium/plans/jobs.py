@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.operators import bronze as B
+from emporium.operators import constraints as C
 from emporium.operators import deadletters as D
+from emporium.operators import history as H
 from emporium.operators import ingest as I
 from emporium.operators import marts as M
 from emporium.operators import metrics as X
@@ -29,13 +31,16 @@ from emporium.operators.merge import keyed_upsert
 from emporium.plans import incremental as Inc
 from emporium.plans import upsert as U
 from emporium.plans.rebuild import REBUILD_TABLES, RebuildPlan
+from emporium.plans.warehouse import run_warehouse
 from emporium.session import configure
 from emporium.sources import messages as msg
 from emporium.sources.store import TableStore
 from emporium.sources.tables import empty_table, read_table, table_path
 from emporium.streaming import alerts as SA
+from emporium.streaming import deadletters as SD
 from emporium.streaming import ingest as SI
 from emporium.streaming import metrics as SM
+from emporium.streaming import sales as SS
 
 UTC = dt.timezone.utc
 
@@ -591,6 +596,52 @@ def upsert_gold_from_silver(spark: SparkSession, root: str, now: dt.datetime = R
     return _observed_counts(spark, store, list(published))
 
 
+def enforce_silver_unique_keys(spark: SparkSession, root: str, now: dt.datetime = RUN_AT,
+                               strict: bool = False) -> DataFrame:
+    """Merge silver so that no SKU and no source event belongs to two rows; offenders are set aside with a reason.
+
+    ``strict`` fails the run before a table is written if any row is rejected.
+    """
+    store = _start(spark)
+    bronze, stored = _bronze(spark, root), _stored_silver(spark, root)
+    targets = {n: stored[n] if n in stored else empty_table(spark, n) for n in U.UNIQUE_RULES}
+    checked = store.publish_all({f"{n}_checked": C.mark_shared_values(rule.rows(bronze), targets[n], rule.key, rule.column)
+                                 for n, rule in U.UNIQUE_RULES.items()})
+    rejected = {n: checked[f"{n}_checked"].where("reason IS NOT NULL") for n in targets}
+    if strict:
+        for name, rows in rejected.items():
+            C.raise_on_rejects(rows, name)
+    store.publish_all({f"{n}_rejected": rows for n, rows in rejected.items()})
+    store.publish_all({n: keyed_upsert(targets[n], checked[f"{n}_checked"].where("reason IS NULL").drop("reason"),
+                                       rule.key, rule.updates, now) for n, rule in U.UNIQUE_RULES.items()})
+    counts = store.row_counts
+    return spark.createDataFrame([(n, counts[f"{n}_checked"], counts[f"{n}_rejected"], counts[n]) for n in targets],
+                                 "table_name string, source_rows bigint, rejected_rows bigint, row_count bigint")
+
+
+#: When the two runs over the pending messages take place; the first takes those that have arrived by then.
+SCHEDULED_RUNS = (dt.datetime(2025, 10, 28, tzinfo=UTC), dt.datetime(2025, 11, 1, tzinfo=UTC))
+
+
+def successive_warehouse_runs(spark: SparkSession, root: str, runs: tuple[dt.datetime, ...] = SCHEDULED_RUNS,
+                              warehouse: str | None = None) -> DataFrame:
+    """Scheduled runs on one warehouse, each on what the one before it stored; returns the payment fact.
+
+    Each run lands the messages that arrived since the one before, the last all that are left.
+    Pass the same ``warehouse`` folder again to go on with its tables.
+    """
+    configure(spark)
+    warehouse = warehouse or TableStore.for_session(spark).path("lasting")
+    given = ("events_raw", "users_clean", "products_clean", "orders_clean", "dim_users", "pipeline_metrics")
+    first = lambda name: read_table(spark, root, name) if name in given else None
+    arrived, messages = F.col("arrival_ts"), _messages(spark, root)
+    for i, now in enumerate(runs):
+        new = messages if i == 0 else messages.where(arrived >= F.lit(runs[i - 1]))
+        new = new if i == len(runs) - 1 else new.where(arrived < F.lit(now))
+        run_warehouse(spark, TableStore.lasting(spark, warehouse), first, new, now, now.date() - dt.timedelta(days=1))
+    return TableStore.lasting(spark, warehouse).read("fact_payments")
+
+
 def retry_rejected_facts(spark: SparkSession, root: str, now: dt.datetime = RUN_AT,
                          first_run_through: dt.date = dt.date(2025, 10, 15)) -> DataFrame:
     """Two payment-fact runs: rejects of the first run are retried and accepted once their order lands."""
@@ -667,8 +718,9 @@ def fraud_alert_job(spark: SparkSession, root: str, threshold: float = 1000.0, s
     store = TableStore(spark, f"{sink}/tables")
     SA.fraud_alert_stream(_message_stream(spark, root, ["payments_events"]), sink, f"{sink}/_checkpoint",
                           threshold)
+    SA.compact_alerts(spark, sink, SA.FRAUD_PARTIAL_SCHEMA, store)
     table = SA.fraud_alert_table(spark, read_table(spark, root, "fraud_alerts"), sink, store)
-    return SA.compact(spark, table, sink, store, "fraud_alerts")
+    return store.publish("fraud_alerts", table)
 
 
 def low_stock_alert_job(spark: SparkSession, root: str, threshold: int = 15, sink: str | None = None
@@ -684,8 +736,36 @@ def low_stock_alert_job(spark: SparkSession, root: str, threshold: int = 15, sin
     store = TableStore(spark, f"{sink}/tables")
     SA.low_stock_alert_stream(_message_stream(spark, root, ["inventory_events"]), sink, f"{sink}/_checkpoint",
                               threshold)
+    SA.compact_alerts(spark, sink, SA.STOCK_PARTIAL_SCHEMA, store)
     table = SA.low_stock_alert_table(spark, read_table(spark, root, "inventory_alerts"), sink, store)
-    return SA.compact(spark, table, sink, store, "inventory_alerts")
+    return store.publish("inventory_alerts", table)
+
+
+def publish_dead_letters_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
+                                sink: str | None = None) -> DataFrame:
+    """Publish every rejected message to the dead-letter topic as a stream; returns what the topic holds.
+
+    Pass the same ``sink`` folder again to resume a stopped run from its checkpoint.
+    """
+    configure(spark)
+    sink = sink or TableStore.for_session(spark).path("dead_letter_stream")
+    messages = _message_stream(spark, root, None, max_files_per_trigger)
+    SD.publish_dead_letters(messages, sink, f"{sink}/_checkpoint").awaitTermination()
+    return SD.published_dead_letters(spark, sink)
+
+
+def hourly_sales_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
+                        sink: str | None = None) -> DataFrame:
+    """Sales per hour and currency from a stream of order and payment messages, late events included.
+
+    Pass the same ``sink`` folder again to resume a stopped run from its checkpoint.
+    """
+    configure(spark)
+    sink = sink or TableStore.for_session(spark).path("sales_stream")
+    store = TableStore(spark, f"{sink}/tables")
+    SS.sales_stream(_message_stream(spark, root, SS.TOPICS, max_files_per_trigger), sink, f"{sink}/_checkpoint")
+    SS.compact_sales(spark, sink, store)
+    return store.publish("hourly_sales", SS.hourly_sales(spark, sink, store))
 
 
 def metrics_logger_job(spark: SparkSession, root: str, now: dt.datetime = RUN_AT, sink: str | None = None
@@ -745,10 +825,23 @@ def order_payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 def revenue_in_reporting_currency(spark: SparkSession, root: str) -> DataFrame:
     """Daily revenue of all currencies in the reporting currency."""
     configure(spark)
-    return M.revenue_in_reporting_currency(_plan(spark, root)["fact_payments"],
+    plan = _plan(spark, root)
+    return M.revenue_in_reporting_currency(plan["silver_payments"], plan["fact_orders"],
                                            read_table(spark, root, "exchange_rates"))
 
 
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly cohorts of customers by first order, and how many order again in each later week."""
+    configure(spark)
+    return M.customer_retention(_plan(spark, root)["fact_orders"])
+
+
+def product_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each catalog entry with the period in which it was valid."""
+    configure(spark)
+    return H.product_history(_plan(spark, root)["stg_products"], read_table(spark, root, "products_clean"))
+
+
 def inventory_stock_by_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Current stock per product and warehouse with a reorder flag."""
     configure(spark)

@@ -47,33 +47,67 @@ def upsert_users_clean(target: DataFrame, bronze: DataFrame, now: dt.datetime) -
     return keyed_upsert(target, source, "user_id", USER_UPDATES, now)
 
 
-def upsert_products_clean(target: DataFrame, bronze: DataFrame, now: dt.datetime) -> DataFrame:
-    """Merge the latest product event per product into silver products."""
-    source = silver.silver_products(staging.stg_products(bronze)).withColumn(
+def product_rows(bronze: DataFrame) -> DataFrame:
+    """The latest product event per product, as silver products take it."""
+    return silver.silver_products(staging.stg_products(bronze)).withColumn(
         "product_name", F.coalesce("product_name", F.lit("Unknown Product"))
     )
-    return keyed_upsert(target, source, "product_id", PRODUCT_UPDATES, now)
+
+
+def order_rows(bronze: DataFrame) -> DataFrame:
+    """The latest order event per order, with the event that set it."""
+    return silver.silver_orders(staging.stg_orders(bronze), with_source_event=True)
+
+
+def payment_rows(bronze: DataFrame) -> DataFrame:
+    """The latest payment event per payment, with the event that set it."""
+    return silver.silver_payments(staging.stg_payments(bronze), with_source_event=True)
+
+
+def shipping_rows(bronze: DataFrame) -> DataFrame:
+    """The latest shipping event per shipment, with default carrier and status."""
+    return silver.silver_shipping(staging.stg_shipping(bronze), with_source_event=True).withColumns({
+        "carrier": F.coalesce("carrier", F.lit("UNKNOWN")),
+        "shipping_status": F.coalesce("shipping_status", F.lit("PENDING")),
+    })
+
+
+def upsert_products_clean(target: DataFrame, bronze: DataFrame, now: dt.datetime) -> DataFrame:
+    """Merge the latest product event per product into silver products."""
+    return keyed_upsert(target, product_rows(bronze), "product_id", PRODUCT_UPDATES, now)
 
 
 def upsert_orders_clean(target: DataFrame, bronze: DataFrame, now: dt.datetime) -> DataFrame:
     """Merge the latest order event per order, recording the event that set it."""
-    source = silver.silver_orders(staging.stg_orders(bronze), with_source_event=True)
-    return keyed_upsert(target, source, "order_id", ORDER_UPDATES, now)
+    return keyed_upsert(target, order_rows(bronze), "order_id", ORDER_UPDATES, now)
 
 
 def upsert_payments_clean(target: DataFrame, bronze: DataFrame, now: dt.datetime) -> DataFrame:
     """Merge the latest payment event per payment."""
-    source = silver.silver_payments(staging.stg_payments(bronze), with_source_event=True)
-    return keyed_upsert(target, source, "payment_id", PAYMENT_UPDATES, now)
+    return keyed_upsert(target, payment_rows(bronze), "payment_id", PAYMENT_UPDATES, now)
 
 
 def upsert_shipping_clean(target: DataFrame, bronze: DataFrame, now: dt.datetime) -> DataFrame:
     """Merge the latest shipping event per shipment, with default carrier and status."""
-    source = silver.silver_shipping(staging.stg_shipping(bronze), with_source_event=True).withColumns({
-        "carrier": F.coalesce("carrier", F.lit("UNKNOWN")),
-        "shipping_status": F.coalesce("shipping_status", F.lit("PENDING")),
-    })
-    return keyed_upsert(target, source, "shipment_id", SHIPPING_UPDATES, now)
+    return keyed_upsert(target, shipping_rows(bronze), "shipment_id", SHIPPING_UPDATES, now)
+
+
+@dataclass(frozen=True)
+class UniqueRule:
+    """A silver table whose rows may not share a value beside the key."""
+
+    rows: Callable[[DataFrame], DataFrame]
+    key: str
+    updates: list[str]
+    column: str
+
+
+UNIQUE_RULES = {
+    "products_clean": UniqueRule(product_rows, "product_id", PRODUCT_UPDATES, "sku"),
+    "orders_clean": UniqueRule(order_rows, "order_id", ORDER_UPDATES, "source_event_id"),
+    "payments_clean": UniqueRule(payment_rows, "payment_id", PAYMENT_UPDATES, "source_event_id"),
+    "shipping_clean": UniqueRule(shipping_rows, "shipment_id", SHIPPING_UPDATES, "source_event_id"),
+}
 
 
 def upsert_dim_users(target: DataFrame, users_clean: DataFrame, now: dt.datetime) -> DataFrame:

@@ -6,6 +6,10 @@ is reading, and a failed job must leave the previous table readable.  Every
 commit marks it complete.  Readers resolve a table name to the newest
 committed version; versions whose write never committed are ignored.
 
+A run that writes several tables can switch them together: a store opened with
+:meth:`TableStore.lasting` sees the tables as the last run that called
+:meth:`TableStore.switch` left them, however far a later run got.
+
 The store lives under a root on shared storage (by default the session's
 checkpoint folder), so every executor can read and write it.
 """
@@ -21,6 +25,10 @@ from pyspark.sql import functions as F
 
 from emporium.session import checkpoint_root
 
+#: The table that lists the current version of every other table.
+CURRENT = "current_tables"
+
+
 class TableStore:
     """Named, versioned Parquet tables under one root folder."""
 
@@ -29,6 +37,7 @@ class TableStore:
         self.root = root.rstrip("/")
         self._latest: dict[str, str] = {}
         self.row_counts: dict[str, int] = {}
+        self._only_listed = False
 
     @classmethod
     def for_session(cls, spark: SparkSession, name: str | None = None) -> "TableStore":
@@ -36,6 +45,20 @@ class TableStore:
         run = name or f"run-{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
         return cls(spark, f"{checkpoint_root(spark)}/warehouse/{run}")
 
+    @classmethod
+    def lasting(cls, spark: SparkSession, root: str) -> "TableStore":
+        """The tables under ``root`` as the last finished run left them, and what this run publishes itself."""
+        store = cls(spark, root)
+        if store.exists(CURRENT):
+            store._latest = {r["name"]: f"{store.root}/{r['version']}" for r in store.read(CURRENT).collect()}
+        store._only_listed = True
+        return store
+
+    def switch(self) -> None:
+        """Make all tables that this store sees current for later runs, in one step."""
+        versions = [(n, p.removeprefix(f"{self.root}/")) for n, p in self._latest.items() if n != CURRENT]
+        self.publish(CURRENT, self.spark.createDataFrame(versions, "name string, version string").coalesce(1))
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
@@ -91,6 +114,8 @@ class TableStore:
         return sorted(versions)
 
     def latest_path(self, name: str) -> str | None:
+        if name not in self._latest and self._only_listed:
+            return None
         if name not in self._latest:
             versions = self._versions(name)
             if not versions:

@@ -11,14 +11,11 @@ stop the stream.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from emporium.operators import alerts as A
 from emporium.sources.store import TableStore
-from emporium.streaming.runner import (
-    compacted_through, read_batches, record_compaction, run_to_completion, write_batch,
-)
+from emporium.streaming.runner import compact_partials, read_partials, run_to_completion, write_batch
 
 PARTIALS = "alert_partials"
 
@@ -55,38 +52,20 @@ def low_stock_alert_stream(messages: DataFrame, sink: str, checkpoint: str,
     run_to_completion(messages, process, checkpoint)
 
 
-def _alert_table(spark: SparkSession, existing: DataFrame, sink: str, schema: str, columns, last_cols,
-                 store: TableStore | None, name: str) -> DataFrame:
-    after = compacted_through(store, name) if store is not None else None
-    base = store.read(name).select(*existing.columns) if after is not None else existing
-    parts = read_batches(spark, sink, PARTIALS, StructType.fromDDL(schema), after).drop("batch_id")
-    return A.merge_alerts(base, parts, columns, last_cols)
-
-
 def fraud_alert_table(spark: SparkSession, existing: DataFrame, sink: str, store: TableStore | None = None
                       ) -> DataFrame:
-    """Stored fraud alerts (or the last compacted version in ``store``) merged with the batches after it."""
-    return _alert_table(spark, existing, sink, FRAUD_PARTIAL_SCHEMA, A.FRAUD_COLUMNS, A.FRAUD_LAST, store,
-                        "fraud_alerts")
+    """Fraud alerts from before the stream merged with all its batches (combined ones from ``store``)."""
+    parts = read_partials(spark, sink, PARTIALS, StructType.fromDDL(FRAUD_PARTIAL_SCHEMA), store)
+    return A.merge_alerts(existing, parts, A.FRAUD_COLUMNS, A.FRAUD_LAST)
 
 
 def low_stock_alert_table(spark: SparkSession, existing: DataFrame, sink: str, store: TableStore | None = None
                           ) -> DataFrame:
-    """Stored low-stock alerts (or the last compacted version in ``store``) merged with the batches after it."""
-    return _alert_table(spark, existing, sink, STOCK_PARTIAL_SCHEMA, A.STOCK_COLUMNS, A.STOCK_LAST, store,
-                        "inventory_alerts")
-
-
-def compact(spark: SparkSession, table: DataFrame, sink: str, store: TableStore, name: str) -> DataFrame:
-    """Publish ``table`` (built from all batches so far) as the new compacted version of ``name``.
-
-    Re-applying a batch that is already folded in changes nothing (stored
-    alerts only take the same refreshed values again), so a crash between
-    the publish and the marker is harmless.
-    """
-    last = read_batches(spark, sink, PARTIALS, StructType.fromDDL("event_id string")).agg(
-        F.max("batch_id")).first()[0]
-    published = store.publish(name, table)
-    if last is not None:
-        record_compaction(store, name, last)
-    return published
+    """Low-stock alerts from before the stream merged with all its batches (combined ones from ``store``)."""
+    parts = read_partials(spark, sink, PARTIALS, StructType.fromDDL(STOCK_PARTIAL_SCHEMA), store)
+    return A.merge_alerts(existing, parts, A.STOCK_COLUMNS, A.STOCK_LAST)
+
+
+def compact_alerts(spark: SparkSession, sink: str, schema: str, store: TableStore) -> None:
+    """Combine the batches so far; ``schema`` is that of the alert's partial rows."""
+    compact_partials(spark, sink, PARTIALS, StructType.fromDDL(schema), A.combine, store)

@@ -18,7 +18,7 @@ from emporium.operators import bronze as B
 from emporium.operators import ingest as I
 from emporium.operators.deadletters import encode_dead_letter_messages
 from emporium.sources.store import TableStore
-from emporium.streaming.runner import compacted_through, read_batches, record_compaction, run_to_completion, write_batch
+from emporium.streaming.runner import compact_partials, read_batches, read_partials, run_to_completion, write_batch
 
 PARTIALS = "bronze_partials"
 DEAD_LETTERS = "dead_letters"
@@ -60,30 +60,23 @@ def _partial_schema(spark: SparkSession) -> StructType:
 
 def landed_bronze(spark: SparkSession, stored_bronze: DataFrame, sink: str, store: TableStore | None = None
                   ) -> DataFrame:
-    """The bronze table: stored bronze merged with every landed batch.
+    """The bronze table: the bronze stored before the stream began merged with every landed batch.
 
-    With a ``store`` holding a compacted bronze, that version replaces
-    ``stored_bronze`` and only batches after the compaction are merged.
+    With a ``store`` the batches up to the last compaction are read combined.
     """
-    after = compacted_through(store, "events_raw") if store is not None else None
-    base = store.read("events_raw") if after is not None else stored_bronze
-    parts = read_batches(spark, sink, PARTIALS, _partial_schema(spark), after).drop("batch_id")
+    parts = read_partials(spark, sink, PARTIALS, _partial_schema(spark), store)
     days = parts.select("ingestion_date").distinct()
-    touched = base.join(F.broadcast(days), "ingestion_date", "left_semi")
-    untouched = base.join(F.broadcast(days), "ingestion_date", "left_anti")
+    touched = stored_bronze.join(F.broadcast(days), "ingestion_date", "left_semi")
+    untouched = stored_bronze.join(F.broadcast(days), "ingestion_date", "left_anti")
     merged = B.finish(B.stored(touched).unionByName(parts.select("event_id", "ingestion_date", "first", "last")))
     return untouched.select(*B.BRONZE_COLUMNS).unionByName(merged.select(*B.BRONZE_COLUMNS))
 
 
 def compact_bronze(spark: SparkSession, stored_bronze: DataFrame, sink: str, store: TableStore) -> DataFrame:
-    """Fold all landed batches into a new bronze version in ``store`` and record the last batch folded."""
-    schema = _partial_schema(spark)
-    last = read_batches(spark, sink, PARTIALS, schema).agg(F.max("batch_id")).first()[0]
-    bronze = landed_bronze(spark, stored_bronze, sink, store)
-    if last is None:
-        return bronze
-    published = store.publish("events_raw", bronze, partition_by=["ingestion_date", "topic_name"])
-    record_compaction(store, "events_raw", last)
+    """Combine the landed batches in ``store`` and publish the bronze table that they give."""
+    compact_partials(spark, sink, PARTIALS, _partial_schema(spark), B.combine, store)
+    published = store.publish("events_raw", landed_bronze(spark, stored_bronze, sink, store),
+                              partition_by=["ingestion_date", "topic_name"])
     return published.select(*B.BRONZE_COLUMNS)
 
 

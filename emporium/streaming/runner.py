@@ -10,10 +10,11 @@ was not committed, and no message is lost or counted twice.
 Outputs are partial results that combine associatively (keyed minimum and
 maximum, sums); readers combine all batch folders, which gives the same
 table for any batch size and after any number of restarts.  A compaction
-folds the batches so far into a new version of the table and records the
-last batch it covers; readers then start from that version and read only
-later batches, so reads stay proportional to the table, not to the history
-of batches.
+combines the partial rows so far, still with the order of their deliveries,
+and records the last batch it covers; readers then start from there and read
+only later batches, so reads stay proportional to the table, not to the
+history of batches.  An older delivery that arrives after a compaction thus
+finds its place as if all had been combined at once.
 """
 
 from __future__ import annotations
@@ -62,6 +63,26 @@ def record_compaction(store: TableStore, name: str, batch_id: int) -> None:
     store.publish(f"{name}_compacted_through", marker)
 
 
+def read_partials(spark: SparkSession, sink: str, output: str, schema: StructType, store: TableStore | None = None
+                  ) -> DataFrame:
+    """The partial rows of all batches; those up to the last compaction in ``store`` come combined."""
+    after = compacted_through(store, output) if store is not None else None
+    parts = read_batches(spark, sink, output, schema, after).drop("batch_id")
+    return parts if after is None else parts.unionByName(store.read(output))
+
+
+def compact_partials(spark: SparkSession, sink: str, output: str, schema: StructType,
+                     combine: Callable[[DataFrame], DataFrame], store: TableStore) -> None:
+    """Combine the partial rows of all batches so far.
+
+    Combining a batch twice changes nothing, so a stop between the two writes is harmless.
+    """
+    last = read_batches(spark, sink, output, schema).agg(F.max("batch_id")).first()[0]
+    if last is not None and last != compacted_through(store, output):
+        store.publish(output, combine(read_partials(spark, sink, output, schema, store)))
+        record_compaction(store, output, last)
+
+
 def run_stream(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
                available_now: bool = True, processing_time: str | None = None,
                query_name: str | None = None) -> StreamingQuery:

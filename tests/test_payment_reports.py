@@ -59,11 +59,13 @@ def test_revenue_uses_the_latest_rate_before_the_payment(spark):
     payments = spark.createDataFrame(
         [("EUR", "2025-10-04", Decimal("10.00")), ("EUR", "2025-10-01", Decimal("1.00")), ("USD", "2025-10-04", Decimal("1.00"))],
         "currency string, day string, amount decimal(12,2)").selectExpr(
-            "currency", "to_date(day) AS payment_date", "amount", "'SUCCESS' AS payment_status")
+            "'o1' AS order_id", "currency", "to_timestamp(day) AS payment_timestamp", "amount", "'SUCCESS' AS payment_status")
+    payments = payments.unionByName(payments.withColumn("order_id", F.lit("no such order")))
+    orders = spark.createDataFrame([("o1",)], "order_id string")
     rates = spark.createDataFrame(
         [("EUR", "2025-10-02", Decimal("1.1")), ("EUR", "2025-10-05", Decimal("9")), ("USD", "2025-09-01", Decimal(1))],
         "currency string, day string, rate decimal(14,8)").selectExpr("currency", "to_date(day) AS rate_day", "rate")
-    rows = {str(r.date_day): tuple(r)[1:] for r in M.revenue_in_reporting_currency(payments, rates).collect()}
+    rows = {str(r.date_day): tuple(r)[1:] for r in M.revenue_in_reporting_currency(payments, orders, rates).collect()}
     assert rows == {"2025-10-04": (Decimal("12.00"), 2, 0), "2025-10-01": (Decimal("0.00"), 0, 1)}
 
 
