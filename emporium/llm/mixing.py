@@ -45,13 +45,17 @@ def leaf_budgets(tokens: Mapping[Path, int], budget: float, weights: Mapping[Pat
     for leaf, n in tokens.items():
         for depth in range(len(leaf) + 1):
             held[leaf[:depth]] = held.get(leaf[:depth], 0) + n
-    budgets, level = {(): min(budget, max_epochs * held.get((), 0))}, [()]
-    for depth in range(1, max(map(len, tokens), default=0) + 1):
-        for parent in level:
-            children = [k for k in held if len(k) == depth and k[:-1] == parent]
-            wants = {k: weights.get(k, held[k] ** smoothing if held[k] else 0) for k in children}
-            budgets |= divide(budgets[parent], wants, {k: max_epochs * held[k] for k in children})
-        level = [k for k in held if len(k) == depth]
+    wants = {k: weights.get(k, n ** smoothing if n else 0) for k, n in held.items()}
+    children: dict[Path, list[Path]] = {}
+    room = {k: max_epochs * tokens.get(k, 0) for k in held}
+    for k in sorted(held, key=len, reverse=True):  # a category holds what its children may take
+        if k:
+            children.setdefault(k[:-1], []).append(k)
+            room[k[:-1]] += room[k] if wants[k] > 0 else 0
+    budgets = {(): min(budget, room.get((), 0))}
+    for parent in sorted(children, key=len):
+        some = children[parent]
+        budgets |= divide(budgets[parent], {k: wants[k] for k in some}, {k: room[k] for k in some})
     return {leaf: budgets[leaf] for leaf in tokens}
 
 

@@ -170,6 +170,13 @@ def test_shortages_go_to_siblings_first():
     assert budgets == {("web", "en"): 180, ("web", "fr"): 20, ("book", "en"): 200}
 
 
+def test_a_category_without_weight_holds_no_budget():
+    tokens = {("web", "en"): 100, ("web", "fr"): 1000, ("book", "en"): 1000}
+    budgets = leaf_budgets(tokens, 1000, {("web", "fr"): 0, ("web",): 1, ("book",): 1}, 1.0, 1)
+    assert budgets == {("web", "en"): 100, ("web", "fr"): 0, ("book", "en"): 900}
+    assert leaf_budgets({}, 0, {}, 1.0, 1) == {}
+
+
 def test_mix_fills_leaves_with_whole_and_partial_epochs(spark):
     docs = spark.createDataFrame([(i, "w " * 10, None if i < 10 else "b") for i in range(110)],
                                  "doc_id int, text string, source string")
