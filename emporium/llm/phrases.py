@@ -188,12 +188,16 @@ def count_phrases(documents: DataFrame, least: int, longest: int = 4, shards: in
         scan += 1
 
     found = reduce(DataFrame.unionByName, complete).drop("since")
-    wanted = spark.sparkContext.broadcast(_slot_table(found))
-    names = stored(texts.select("text", "salt", "group")
-                   .mapInArrow(_name(wanted, longest), "`group` string, phrase string, key bigint, n_words bigint"), "phrases")
-    wanted.destroy()
+    unnamed, named = found.select("key"), []
+    for shard in range(shards):  # the first shard that holds a phrase gives its text
+        wanted = spark.sparkContext.broadcast(_slot_table(unnamed))
+        named.append(stored(texts.where(F.col("shard") == shard).select("text", "salt", "group").mapInArrow(
+            _name(wanted, longest), "`group` string, phrase string, key bigint, n_words bigint"), "phrases"))
+        wanted.destroy()
+        unnamed = unnamed.join(named[-1].where("phrase IS NOT NULL"), "key", "left_anti")
     for table in (texts, *counts):
         discard(table)
+    names = reduce(DataFrame.unionByName, named)
     phrases = names.where("phrase IS NOT NULL").select("group", "phrase", "key").distinct().join(found, "key").drop("key")
     return (stored(phrases, "phrases-found"),
             names.where("phrase IS NULL").groupBy("group").agg(F.sum("n_words").alias("n_words")))

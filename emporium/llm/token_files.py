@@ -25,7 +25,7 @@ from emporium.llm.storage import small_batches
 #: Pieces whose ids a Python worker remembers.
 REMEMBERED = 300_000
 #: Seconds without a task after which a Python worker lets its encoders go.
-IDLE = 5
+IDLE = 1
 
 _SPACE, _LETTER, _SIGN, _OTHER = range(4)
 _KIND = np.full(256, _OTHER, np.uint8)
