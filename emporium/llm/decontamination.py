@@ -3,13 +3,16 @@
 The normalised word windows of all test items form a hash set that is broadcast in
 blocks of bounded size.  Tasks scan the windows of every document against it and
 compare the words themselves on each hit, so a hash collision never marks a text.
-There is no shuffle: a document is read, scanned and returned by one task.
+There is no shuffle: a document is read, scanned and returned by one task.  If the items
+fill several blocks, the marks are stored after each, and no task holds two blocks.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.llm.hashing import LETTERS, row_slices, text_bytes, windows_of, within_rows, words_of
+from emporium.llm.storage import discard, stored
 
 #: Consecutive words that a document must share with an item.
 WINDOW = 10
-#: Windows in one broadcast block, about 150 bytes each.
-BLOCK_WINDOWS = 500_000
+#: Bytes of item text in one broadcast block; its windows take about five times as much memory.
+BLOCK_BYTES = 8 << 20
+#: Shared windows whose items a task remembers.
+REMEMBERED = 10_000
 
 #: The columns that marking adds.
 MARKS = {
@@ -31,43 +37,72 @@ MARKS = {
 _FILTER_BITS = 22
 
 
-def _item_blocks(benchmark: DataFrame, item_id: str, text: str, window: int, block_windows: int, short_items: bool
-                 ) -> Iterator[dict[int, dict[bytes, set[str]]]]:
-    """Item windows by number of words, a block at a time: the words of a window name its items."""
-    block: dict[int, dict[bytes, set[str]]] = defaultdict(lambda: defaultdict(set))
-    size = 0
-    for row in benchmark.select(F.col(item_id).cast("string"), F.col(text)).toLocalIterator():
-        words = words_of(pa.array([row[1]], pa.string()), LETTERS)
-        folded = LETTERS.fold[words.data].tobytes()
-        parts = [folded[a:b] for a, b in zip(words.starts, words.ends)]
-        if len(parts) < window and not short_items:
-            continue
-        width = min(window, len(parts))
-        for i in range(len(parts) - width + 1 if parts else 0):
-            block[width][b" ".join(parts[i:i + width])].add(row[0] or "")
-            size += 1
-        if size >= block_windows:
-            yield {k: dict(v) for k, v in block.items()}
-            block.clear()
-            size = 0
-    if size:
-        yield {k: dict(v) for k, v in block.items()}
-
-
-def _window_filter(windows: dict[bytes, set[str]], width: int) -> np.ndarray:
-    """A bit for each hash prefix that some item window has."""
-    words = words_of(pa.array(list(windows), pa.binary()).cast(pa.string()), LETTERS)
-    seen = np.zeros(1 << _FILTER_BITS, bool)
-    seen[windows_of(words.hashes, width)[::width] >> np.uint64(64 - _FILTER_BITS)] = True
-    return seen
+@dataclass(frozen=True)
+class ItemWindows:
+    """Word windows of some test items by hash; their words are read from the items' text, which is held once."""
+
+    ids: list[str]
+    data: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    item: np.ndarray
+    #: For each number of words: the sorted hashes of the windows and the first word of each.
+    by_width: dict[int, tuple[np.ndarray, np.ndarray]]
+
+    @classmethod
+    def of(cls, ids: list[str], texts: list[str], window: int, short_items: bool) -> "ItemWindows":
+        words = words_of(pa.array(texts, pa.string()), LETTERS)
+        by_width = {}
+        for width in np.unique(np.minimum(words.counts, window)).tolist():
+            if width == window:
+                first = np.flatnonzero(within_rows(words, window))
+            elif width and short_items:
+                first = words.rows[:-1][words.counts == width]
+            else:
+                continue
+            hashes = windows_of(words.hashes, width)[first]
+            order = np.argsort(hashes)
+            by_width[width] = hashes[order], first[order].astype(np.int32)
+        return cls(ids, words.data, words.starts.astype(np.int32), words.ends.astype(np.int32),
+                   words.row_of().astype(np.int32), by_width)
+
+    def holders(self, width: int, low: int, high: int) -> dict[bytes, set[str]]:
+        """The items of the windows ``low`` to ``high``, which share a hash, by the words of the window."""
+        found: dict[bytes, set[str]] = defaultdict(set)
+        for i in self.by_width[width][1][low:high].tolist():
+            found[_phrase(self.data, self.starts[i:i + width], self.ends[i:i + width])].add(self.ids[self.item[i]])
+        return dict(found)
+
+
+def _phrase(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> bytes:
+    """Some words with one space between them, whatever parts them in their text."""
+    return b" ".join(data[a:b].tobytes() for a, b in zip(starts.tolist(), ends.tolist())).lower()
+
+
+def _item_blocks(benchmark: DataFrame, item_id: str, text: str, window: int, block_bytes: int, short_items: bool
+                 ) -> Iterator[ItemWindows]:
+    """The windows of all items, a block of whole items at a time."""
+    ids, texts, size = [], [], 0
+    for name, words in benchmark.select(F.col(item_id).cast("string"), F.col(text)).toLocalIterator():
+        ids.append(name or "")
+        texts.append(words or "")
+        size += len(texts[-1].encode())
+        if size >= block_bytes:
+            yield ItemWindows.of(ids, texts, window, short_items)
+            ids, texts, size = [], [], 0
+    if texts:
+        yield ItemWindows.of(ids, texts, window, short_items)
 
 
 def _scan(broadcast, text: str):
     """A task that adds a block's hits to the marks that earlier blocks have left."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = broadcast.value
-        filters = {width: _window_filter(windows, width) for width, windows in blocks.items()}
+        block = broadcast.value
+        holders = lru_cache(REMEMBERED)(block.holders)
+        filters = {width: np.zeros(1 << _FILTER_BITS, bool) for width in block.by_width}
+        for width, (known, _) in block.by_width.items():
+            filters[width][known >> np.uint64(64 - _FILTER_BITS)] = True
         for batch in row_slices(batches, text):
             column = batch.column(batch.schema.get_field_index(text))
             words = words_of(column, LETTERS)
@@ -79,17 +114,16 @@ def _scan(broadcast, text: str):
                 for span in spans or ():
                     hit[words.rows[i] + span["first_word"]:words.rows[i] + span["end_word"]] = True
             row = words.row_of()
-            for width, windows in blocks.items():
+            for width, (known, _) in block.by_width.items():
                 hashes = windows_of(words.hashes, width)
-                found = filters[width][hashes >> np.uint64(64 - _FILTER_BITS)] & within_rows(words, width)
-                for i in np.flatnonzero(found).tolist():
-                    low, high = words.starts[i], words.ends[i + width - 1]
-                    folded = LETTERS.fold[words.data[low:high]].tobytes()
-                    key = b" ".join(folded[a - low:b - low]
-                                    for a, b in zip(words.starts[i:i + width], words.ends[i:i + width]))
-                    if key in windows:
+                at = np.flatnonzero(filters[width][hashes >> np.uint64(64 - _FILTER_BITS)] & within_rows(words, width))
+                low, high = (np.searchsorted(known, hashes[at], side) for side in ("left", "right"))
+                some = high > low
+                for i, a, b in zip(at[some].tolist(), low[some].tolist(), high[some].tolist()):
+                    phrase = _phrase(words.data, words.starts[i:i + width], words.ends[i:i + width])
+                    if found := holders(width, a, b).get(phrase):
                         hit[i:i + width] = True
-                        items[int(row[i])].update(windows[key])
+                        items[int(row[i])].update(found)
             yield _marked(batch, column, words, hit, items)
 
     return scan
@@ -122,7 +156,7 @@ def _marked(batch, column, words, hit, items) -> pa.RecordBatch:
 
 
 def mark_benchmark_text(documents: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id",
-                        item_text: str = "text", window: int = WINDOW, block_windows: int = BLOCK_WINDOWS,
+                        item_text: str = "text", window: int = WINDOW, block_bytes: int = BLOCK_BYTES,
                         short_items: bool = True) -> DataFrame:
     """The documents with what they share with the benchmark.
 
@@ -138,12 +172,18 @@ def mark_benchmark_text(documents: DataFrame, benchmark: DataFrame, text: str =
     """
     marked = documents.drop(*MARKS)
     marked = marked.withColumns({name: F.lit(None).cast(kind) for name, kind in MARKS.items()})
-    blocks = _item_blocks(benchmark, item_id, item_text, window, block_windows, short_items)
-    block = next(blocks, {})
-    while block is not None:
+    blocks = _item_blocks(benchmark, item_id, item_text, window, block_bytes, short_items)
+    block, before = next(blocks, None) or ItemWindows.of([], [], window, short_items), None
+    while block:
         broadcast = documents.sparkSession.sparkContext.broadcast(block)
         marked = marked.mapInArrow(_scan(broadcast, text), marked.schema)
         block = next(blocks, None)
+        if block:
+            marked = stored(marked, "benchmark-marks")
+            broadcast.destroy()
+            if before:
+                discard(before)
+            before = marked
     return marked
 
 

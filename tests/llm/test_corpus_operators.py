@@ -93,7 +93,7 @@ def test_benchmark_text_is_marked_and_removed(spark, corpus):
     items = spark.createDataFrame([("i", item), ("short", "Zeta Eta!"), ("none", None)], "item_id string, text string")
     texts = {**ODD, 20: f"Äh, x {item.upper()} y", 21: "one two three four five six seven eight nine", 22: "zeta, eta theta"}
     docs = corpus(texts).withColumn("items", F.lit("clash"))
-    marked = mark_benchmark_text(docs, items, block_windows=1)
+    marked = mark_benchmark_text(docs, items, block_bytes=1)
     rows = by_id(marked)
     assert (rows[20].n_hit, rows[20]["items"]) == (11, ["i"]) and (rows[22].n_hit, rows[22]["items"]) == (2, ["short"])
     assert rows[1].n_words == rows[6].n_words == 0 and rows[21].n_hit == 0
