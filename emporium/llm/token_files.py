@@ -7,6 +7,7 @@ tokens of some documents, or only the metadata of all, without touching the rest
 
 from __future__ import annotations
 
+import os
 import sys
 from collections.abc import Iterator, Sequence
 from threading import Timer
@@ -116,6 +117,8 @@ def _worker_encoders(path: str) -> tuple[TextEncoder, PieceEncoder]:
     if timer := kept.pop("timer", None):
         timer.cancel()
     if path not in kept:
+        # Spark runs a task for each core; threads of its own would cost each worker some 45 MB
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(path)
