@@ -91,12 +91,16 @@ def merge_into_bronze(bronze: DataFrame, envelopes: DataFrame) -> DataFrame:
     the rest of bronze passes through untouched, so a batch costs in
     proportion to its own days, not to the history.
     """
-    new = deliveries(envelopes)
     days = envelopes.select("ingestion_date").distinct()
-    touched = bronze.join(F.broadcast(days), "ingestion_date", "left_semi")
     untouched = bronze.join(F.broadcast(days), "ingestion_date", "left_anti")
-    merged = finish(stored(touched).unionByName(new))
-    return untouched.select(*BRONZE_COLUMNS).unionByName(merged.select(*BRONZE_COLUMNS))
+    return untouched.select(*BRONZE_COLUMNS).unionByName(merged_days(bronze, envelopes))
+
+
+def merged_days(bronze: DataFrame, envelopes: DataFrame) -> DataFrame:
+    """The whole bronze rows of the ingestion days for which there are new envelopes, merged with these."""
+    days = envelopes.select("ingestion_date").distinct()
+    touched = bronze.join(F.broadcast(days), "ingestion_date", "left_semi")
+    return finish(stored(touched).unionByName(deliveries(envelopes))).select(*BRONZE_COLUMNS)
 
 
 def bronze_topic_day_scan(bronze: DataFrame, topic: str, day) -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporium.session import checkpoint_root
@@ -70,10 +70,9 @@ def assign_ids(df: DataFrame, id_col: str, order_cols: Sequence[str], start: int
     """Number the rows ``start + 1, start + 2, ...`` in ``order_cols`` order.
 
     ``order_cols`` must order the rows totally (end with a unique key).  The
-    rows are range-partitioned and sorted within partitions; one small job
-    counts the rows of each partition, and every row's number is its
-    partition's offset plus its position.  Only one count per partition
-    reaches the driver.  The numbered rows are checkpointed once, so the
+    rows are range-partitioned and sorted within partitions, and every row's
+    number is its partition's offset plus its position.  The offsets are a
+    table with a row for each partition, joined to the rows.  The numbered rows are checkpointed once, so the
     count and the numbering read the same partitions.
     """
     order = [F.col(c).asc_nulls_first() for c in order_cols]
@@ -86,18 +85,12 @@ def assign_ids(df: DataFrame, id_col: str, order_cols: Sequence[str], start: int
     # fixes them and survives the loss of an executor.
     checkpoint_root(df.sparkSession)
     tagged = tagged.checkpoint(eager=True)
-    counts = sorted((r["_pid"], r["count"]) for r in tagged.groupBy("_pid").count().collect())
-    if not counts:
-        return df.withColumn(id_col, F.lit(None).cast("bigint"))
-    pairs: list[Column] = []
-    running = start
-    for pid, n in counts:
-        pairs += [F.lit(pid), F.lit(running).cast("bigint")]
-        running += n
-    offsets = F.create_map(*pairs)
+    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))  # a row for each partition
+    before = F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.select("_pid", (F.coalesce(before, F.lit(0)) + start).alias("_before"))
     position = F.col("_mono") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
-    numbered = tagged.withColumn(id_col, F.element_at(offsets, F.col("_pid")) + position + 1)
-    return numbered.drop("_pid", "_mono")
+    numbered = tagged.join(F.broadcast(offsets), "_pid").withColumn(id_col, F.col("_before") + position + 1)
+    return numbered.drop("_pid", "_mono", "_before")
 
 
 def max_id(df: DataFrame, id_col: str) -> int:

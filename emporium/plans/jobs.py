@@ -518,44 +518,47 @@ def _gold_run(spark: SparkSession, root: str, store: TableStore, now: dt.datetim
                          publish=store.publish_all)
 
 
+def _order_load(spark: SparkSession, root: str, store: TableStore, now: dt.datetime, children: tuple[str, ...] = (),
+                bronze: DataFrame | None = None, strict: bool = False) -> dict[str, DataFrame]:
+    """The order fact with its rejects, and the silver tables named in ``children``.
+
+    Each table is written once and read back by the steps that need it.
+    """
+    silver_tables = _silver_run(spark, root, now, bronze).as_dict()
+    stored = store.publish_all({n: silver_tables[n] for n in ("users_clean", "products_clean", "orders_clean", *children)})
+    # the key rules ask which users the dimension will hold, not for their surrogate keys
+    users = read_table(spark, root, "dim_users").select("user_id").union(stored["users_clean"].select("user_id")).distinct()
+    load = U.upsert_fact_orders(U.empty_fact(spark, "fact_orders"), stored["orders_clean"], users,
+                                stored["products_clean"], now, strict)
+    return stored | store.publish_all({"fact_orders": load.table, "fact_orders_rejected": load.rejected})
+
+
 def upsert_fact_orders(spark: SparkSession, root: str, now: dt.datetime = RUN_AT,
                        strict: bool = False) -> DataFrame:
     """Load current orders into the order fact under its key rules; rejects are kept."""
-    store = _start(spark)
-    silver_tables = _silver_run(spark, root, now)
-    users = U.upsert_dim_users(read_table(spark, root, "dim_users"), silver_tables.users_clean, now)
-    products = silver_tables.products_clean
-    load = U.upsert_fact_orders(U.empty_fact(spark, "fact_orders"), silver_tables.orders_clean, users, products,
-                                now, strict)
-    store.publish("fact_orders_rejected", load.rejected)
-    return store.publish("fact_orders", load.table)
+    return _order_load(spark, root, _start(spark), now, strict=strict)["fact_orders"]
 
 
-def _payment_load(spark: SparkSession, root: str, now: dt.datetime, bronze: DataFrame | None = None,
+def _payment_load(spark: SparkSession, root: str, store: TableStore, now: dt.datetime, bronze: DataFrame | None = None,
                   strict: bool = False) -> tuple[U.FactLoad, DataFrame]:
-    silver_tables = _silver_run(spark, root, now, bronze)
-    users = U.upsert_dim_users(read_table(spark, root, "dim_users"), silver_tables.users_clean, now)
-    orders = U.upsert_fact_orders(U.empty_fact(spark, "fact_orders"), silver_tables.orders_clean, users,
-                                  silver_tables.products_clean, now)
-    payments = U.upsert_fact_payments(U.empty_fact(spark, "fact_payments"), silver_tables.payments_clean,
-                                      orders.table, now, strict)
-    return payments, silver_tables.payments_clean
+    stored = _order_load(spark, root, store, now, ("payments_clean",), bronze)
+    payments = U.upsert_fact_payments(U.empty_fact(spark, "fact_payments"), stored["payments_clean"],
+                                      stored["fact_orders"], now, strict)
+    return payments, stored["payments_clean"]
 
 
 def upsert_fact_payments(spark: SparkSession, root: str, now: dt.datetime = RUN_AT,
                          strict: bool = False) -> DataFrame:
     """Load current payments into the payment fact; payments without an order are kept for retry."""
     store = _start(spark)
-    load, _ = _payment_load(spark, root, now, strict=strict)
-    store.publish("fact_payments_rejected", load.rejected)
-    return store.publish("fact_payments", load.table)
+    load, _ = _payment_load(spark, root, store, now, strict=strict)
+    return store.publish_all({"fact_payments": load.table, "fact_payments_rejected": load.rejected})["fact_payments"]
 
 
 def enforce_fact_constraints(spark: SparkSession, root: str, now: dt.datetime = RUN_AT,
                              strict: bool = False) -> DataFrame:
     """Payments due for the payment fact that break a key rule, with the first rule broken."""
-    configure(spark)
-    load, _ = _payment_load(spark, root, now, strict=strict)
+    load, _ = _payment_load(spark, root, _start(spark), now, strict=strict)
     return load.rejected.select("payment_id", "order_id", "reason")
 
 
@@ -563,14 +566,10 @@ def upsert_fact_shipping(spark: SparkSession, root: str, now: dt.datetime = RUN_
                          strict: bool = False) -> DataFrame:
     """Load current shipments into the shipping fact; orphans are kept for retry."""
     store = _start(spark)
-    silver_tables = _silver_run(spark, root, now)
-    users = U.upsert_dim_users(read_table(spark, root, "dim_users"), silver_tables.users_clean, now)
-    orders = U.upsert_fact_orders(U.empty_fact(spark, "fact_orders"), silver_tables.orders_clean, users,
-                                  silver_tables.products_clean, now)
-    load = U.upsert_fact_shipping(U.empty_fact(spark, "fact_shipping"), silver_tables.shipping_clean,
-                                  orders.table, now, strict)
-    store.publish("fact_shipping_rejected", load.rejected)
-    return store.publish("fact_shipping", load.table)
+    stored = _order_load(spark, root, store, now, ("shipping_clean",))
+    load = U.upsert_fact_shipping(U.empty_fact(spark, "fact_shipping"), stored["shipping_clean"],
+                                  stored["fact_orders"], now, strict)
+    return store.publish_all({"fact_shipping": load.table, "fact_shipping_rejected": load.rejected})["fact_shipping"]
 
 
 def upsert_silver_from_bronze(spark: SparkSession, root: str, now: dt.datetime = RUN_AT) -> DataFrame:
@@ -647,10 +646,10 @@ def retry_rejected_facts(spark: SparkSession, root: str, now: dt.datetime = RUN_
     """Two payment-fact runs: rejects of the first run are retried and accepted once their order lands."""
     store = _start(spark)
     bronze = _bronze(spark, root)
-    first, _ = _payment_load(spark, root, now, bronze=bronze.where(F.col("ingestion_date") <= F.lit(first_run_through)))
+    first, _ = _payment_load(spark, root, store, now, bronze=bronze.where(F.col("ingestion_date") <= F.lit(first_run_through)))
     run1 = store.publish("fact_payments", first.table)
     store.publish("fact_payments_rejected", first.rejected)
-    second, payments_clean = _payment_load(spark, root, now, bronze=bronze)
+    second, payments_clean = _payment_load(spark, root, store, now, bronze=bronze)
     # The second run merges every payment it accepts, the retried rejects of the first run
     # among them; payments accepted by the first run stay (a merge never deletes).
     merged = keyed_upsert(run1, second.table, "payment_id",

@@ -13,7 +13,7 @@ from emporium.operators import ingest as I
 from emporium.operators import metrics as X
 from emporium.plans import upsert as U
 from emporium.sources.store import TableStore
-from emporium.sources.tables import SCHEMAS, empty_table
+from emporium.sources.tables import SCHEMAS, empty_table, schema_of
 
 FACTS = ("fact_orders", "fact_payments", "fact_shipping")
 
@@ -41,8 +41,11 @@ def run_warehouse(spark: SparkSession, store: TableStore, first: Callable[[str],
     for earlier in letters:
         rejected = earlier.unionByName(rejected.join(earlier.select(*I.MESSAGE_KEY), I.MESSAGE_KEY, "left_anti"))
     store.publish("dead_letters", rejected)
-    bronze = store.publish("events_raw", B.merge_into_bronze(stored("events_raw"), accepted),
-                           partition_by=["ingestion_date", "topic_name"])
+    if store.exists("events_raw_days"):
+        landed = B.merged_days(store.read_days("events_raw", schema_of("events_raw"), "ingestion_date"), accepted)
+    else:
+        landed = B.merge_into_bronze(stored("events_raw"), accepted)
+    bronze = store.publish_days("events_raw", landed, "ingestion_date", ["topic_name"])
 
     silver = U.upsert_silver(spark, bronze, *[stored(n) for n in ("users_clean", "products_clean", "orders_clean")], now,
                              stored("payments_clean"), stored("shipping_clean"))

@@ -18,10 +18,12 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from emporium.session import checkpoint_root
 
@@ -88,6 +90,31 @@ class TableStore:
         self._latest[name] = version
         return self.spark.read.schema(df.schema).parquet(version)
 
+    def publish_days(self, name: str, rows: DataFrame, day: str, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Replace the days of ``name`` that ``rows`` holds and return the whole table; other days keep their files.
+
+        ``rows`` must hold these days whole.  Each call writes its days to a folder of its own, and the table
+        ``<name>_days`` says where each day lies.  It is published last, so a run that breaks off changes nothing.
+        """
+        version = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+        folder = f"{self.path(name)}/version={version}"
+        rows.hint("rebalance", day, *partition_by).write.partitionBy(day, *partition_by).parquet(folder)
+        new = (self.spark.read.schema(rows.schema).parquet(folder).groupBy(day).agg(F.count(F.lit(1)).alias("rows"))
+               .withColumn("version", F.lit(version)))
+        if self.exists(f"{name}_days"):
+            new = new.unionByName(self.read(f"{name}_days").join(new.select(day), day, "left_anti"))
+        self.publish(f"{name}_days", new.coalesce(1))
+        return self.read_days(name, rows.schema, day)
+
+    def read_days(self, name: str, schema: StructType, day: str) -> DataFrame:
+        """The table that :meth:`publish_days` keeps; filters on the day and the other partition columns prune folders."""
+        days = self.read(f"{name}_days").select(day, "version").collect()  # a row for each day of the calendar
+        if not days:
+            return self.spark.createDataFrame([], schema)
+        folders = [f"{self.path(name)}/version={d['version']}/{day}={d[day]}" for d in days]
+        table = self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(*folders)
+        return table.select(*schema.names)
+
     def publish_all(self, tables: dict[str, DataFrame], partition_by: dict[str, list[str]] | None = None,
                     threads: int = 4) -> dict[str, DataFrame]:
         """Publish independent tables concurrently (one Spark job per table, run side by side)."""

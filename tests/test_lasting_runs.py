@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -114,6 +115,10 @@ def test_runs_build_on_each_other_and_a_broken_one_changes_nothing(spark, world,
     store = TableStore.lasting(spark, folder)
     assert [r.payment_id for r in store.read("fact_payments").collect()] == ["PAY-2"]
     keys = {r.user_id: r.user_sk for r in store.read("dim_users").collect()}
+    bronze = lambda: TableStore.lasting(spark, folder).read_days("events_raw", schema_of("events_raw"), "ingestion_date")
+    first_day = {(f, os.stat(f).st_mtime_ns) for r in bronze().select("_metadata.file_path").distinct().collect()
+                 for f in [r.file_path.removeprefix("file:").replace("///", "/")]}
+    n_first = bronze().count()
 
     rest = messages.where(F.col("arrival_ts") >= F.lit(one))
     with monkeypatch.context() as patch:
@@ -121,6 +126,7 @@ def test_runs_build_on_each_other_and_a_broken_one_changes_nothing(spark, world,
         with pytest.raises(ZeroDivisionError):
             run(rest, two)
     assert TableStore.lasting(spark, folder).read("fact_payments").count() == 1
+    assert bronze().count() == n_first > 0
 
     for _ in range(2):  # the same run again gives the same rows
         run(rest, two)
@@ -132,4 +138,7 @@ def test_runs_build_on_each_other_and_a_broken_one_changes_nothing(spark, world,
     assert store.read("dead_letters").count() == 1
     series = store.read("pipeline_metrics").collect()
     assert len(series) == 6 and len({r.metric_id for r in series}) == 6
-    assert B.BRONZE_COLUMNS and store.read("events_raw").count() == 6
+    assert bronze().count() == 6 and bronze().columns == B.BRONZE_COLUMNS
+    in_use = {r.file_path.removeprefix("file:").replace("///", "/") for r in bronze().select("_metadata.file_path").distinct().collect()}
+    # the second run brings another day, and the first day's files stay as they were written
+    assert {f for f, _ in first_day} < in_use and all(os.stat(f).st_mtime_ns == written for f, written in first_day)
