@@ -194,7 +194,7 @@ def drop_contaminated(marked: DataFrame) -> DataFrame:
 
 def cut_spans(marked: DataFrame, text: str = "text") -> DataFrame:
     """All documents with the shared passages cut out of their text, without the marks."""
-    span = lambda name, i: F.col("spans")[i][name]
+    span = lambda name, i: F.col("spans")[i][name]
     pieces = F.transform(
         F.sequence(F.lit(0), F.size("spans")),
         lambda i: F.substring(

@@ -217,9 +217,9 @@ def collocations(documents: DataFrame, least: int = 30, most: int = 2000, longes
     for words, nulls and repeated rows; without texts there are no rows.
     """
     counts, totals = count_phrases(documents, least, longest, shards, text, group)
-    exact = lambda c: F.col(c).cast("decimal(28,0)")
+    exact = lambda c: F.col(c).cast("decimal(28,0)")
     longer = counts.where("words > 1").withColumn("w", F.split("phrase", " "))
-    part = lambda first, n: F.array_join(F.slice("w", first, n), " ")
+    part = lambda first, n: F.array_join(F.slice("w", first, n), " ")
 
     parts = (longer.withColumn("cut", F.explode(F.sequence(F.lit(1), F.col("words") - 1)))
              .select("group", "phrase", F.col("n").alias("a"), "cut", part(F.lit(1), F.col("cut")).alias("left"),

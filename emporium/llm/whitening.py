@@ -25,8 +25,8 @@ NOISE = 1e-12
 
 def on_grid(entries: str, steps: int, offset: int = 0):
     """A vector column as whole numbers, ``steps`` to a unit; null if an entry is null, not finite or too large."""
-    entry = lambda c: F.floor(steps * c.cast("double")) + offset
-    fits = lambda c: F.coalesce(F.abs(c.cast("double")) < LARGEST // (2 * steps), F.lit(False))
+    entry = lambda c: F.floor(steps * c.cast("double")) + offset
+    fits = lambda c: F.coalesce(F.abs(c.cast("double")) < LARGEST // (2 * steps), F.lit(False))
     return F.when(F.forall(entries, fits), F.transform(entries, entry))
 
 
