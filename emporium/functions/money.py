@@ -33,9 +33,9 @@ def risk_score(amount: Column, method: Column, threshold: float = 1000.0) -> Col
 
 
 def percent_half_up(numerator: Column, denominator: Column) -> Column:
-    """``100 * numerator / denominator`` rounded half up to cents, 0 when the denominator is 0."""
+    """``100 * numerator / denominator`` rounded half up to cents."""
     exact = numerator.cast("decimal(20,0)") * F.lit(100) / denominator.cast("decimal(20,0)")
-    return F.when(denominator == 0, F.lit(Decimal("0.00"))).otherwise(F.round(exact, 2)).cast("decimal(12,2)")
+    return F.round(exact, 2).cast("decimal(12,2)")
 
 
 def mean_half_up(total: Column, count: Column, scale: int = 6, precision: int = 16) -> Column:

@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from emporium.operators import bronze as B
 from emporium.operators import constraints as C
 from emporium.operators import deadletters as D
+from emporium.operators import drift as Dr
 from emporium.operators import history as H
 from emporium.operators import ingest as I
+from emporium.operators import lifecycle as L
 from emporium.operators import marts as M
 from emporium.operators import metrics as X
 from emporium.operators import operations as Ops
@@ -632,7 +634,7 @@ def successive_warehouse_runs(spark: SparkSession, root: str, runs: tuple[dt.dat
     configure(spark)
     warehouse = warehouse or TableStore.for_session(spark).path("lasting")
     given = ("events_raw", "users_clean", "products_clean", "orders_clean", "dim_users", "pipeline_metrics")
-    first = lambda name: read_table(spark, root, name) if name in given else None
+    first = lambda name: read_table(spark, root, name) if name in given else None
     arrived, messages = F.col("arrival_ts"), _messages(spark, root)
     for i, now in enumerate(runs):
         new = messages if i == 0 else messages.where(arrived >= F.lit(runs[i - 1]))
@@ -841,6 +843,25 @@ def product_history(spark: SparkSession, root: str) -> DataFrame:
     return H.product_history(_plan(spark, root)["stg_products"], read_table(spark, root, "products_clean"))
 
 
+def order_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """When each order was placed, confirmed, paid, fulfilled, shipped, delivered, cancelled and refunded."""
+    configure(spark)
+    plan = _plan(spark, root)
+    return L.order_timeline(plan["stg_orders"], plan["stg_payments"], plan["stg_shipping"])
+
+
+def daily_order_status(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and their value in each status at the end of every day."""
+    configure(spark)
+    return L.daily_order_status(_plan(spark, root)["stg_orders"])
+
+
+def event_field_report(spark: SparkSession, root: str) -> DataFrame:
+    """Fields and JSON types that producers send, against their contracts."""
+    configure(spark)
+    return Dr.event_field_report(_messages(spark, root))
+
+
 def inventory_stock_by_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Current stock per product and warehouse with a reorder flag."""
     configure(spark)

@@ -157,8 +157,7 @@ top_selling_products AS (
   GROUP BY o.product_id, d.product_name),
 conversion_rate AS (
   SELECT o.user_id, o.order_events, coalesce(p.paid_orders, 0) AS paid_orders,
-    CAST(CASE WHEN o.order_events = 0 THEN 0
-      ELSE round(CAST(100 * coalesce(p.paid_orders, 0) AS DECIMAL(38,10)) / o.order_events, 2) END
+    CAST(round(CAST(100 * coalesce(p.paid_orders, 0) AS DECIMAL(38,10)) / o.order_events, 2)
       AS DECIMAL(12,2)) AS conversion_rate_pct
   FROM (SELECT user_id, count(*) AS order_events FROM fact_orders GROUP BY user_id) o
   LEFT JOIN (SELECT user_id, count(*) AS paid_orders FROM fact_payments WHERE payment_status = 'SUCCESS'
@@ -374,6 +373,28 @@ NET_DAILY_REVENUE = _over_layers(
     "(SELECT payment_id FROM stg_payments WHERE payment_status = 'SUCCESS') "
     "QUALIFY row_number() OVER (PARTITION BY payment_id, payment_status "
     "ORDER BY event_timestamp, ingestion_ts, event_id, amount) = 1) GROUP BY date_day")
+ORDER_TIMELINE = _over_layers(
+    "SELECT order_id, "
+    "min(happened) FILTER (WHERE stage = 'order PLACED') AS placed_at, "
+    "min(happened) FILTER (WHERE stage = 'order CONFIRMED') AS confirmed_at, "
+    "min(happened) FILTER (WHERE stage = 'payment SUCCESS') AS paid_at, "
+    "min(happened) FILTER (WHERE stage = 'order FULFILLED') AS fulfilled_at, "
+    "min(happened) FILTER (WHERE stage = 'shipping SHIPPED') AS shipped_at, "
+    "min(happened) FILTER (WHERE stage = 'shipping DELIVERED') AS delivered_at, "
+    "min(happened) FILTER (WHERE stage = 'order CANCELLED') AS cancelled_at, "
+    "min(happened) FILTER (WHERE stage = 'payment REFUNDED') AS refunded_at FROM ("
+    "SELECT order_id, event_timestamp AS happened, 'order ' || order_status AS stage FROM stg_orders "
+    "UNION ALL SELECT order_id, event_timestamp, 'payment ' || payment_status FROM stg_payments "
+    "UNION ALL SELECT order_id, event_timestamp, 'shipping ' || shipping_status FROM stg_shipping) "
+    "WHERE order_id IS NOT NULL GROUP BY order_id")
+# states the backlog day by day: the latest version of every order up to each day
+DAILY_ORDER_STATUS = _over_layers(
+    "SELECT date_day, order_status, count(*) AS orders, CAST(sum(total_amount) AS DECIMAL(22,2)) AS order_value FROM ("
+    f"SELECT d.date_day, o.* FROM (SELECT CAST(unnest(generate_series(min({_utc_date('event_timestamp')}), "
+    f"max({_utc_date('event_timestamp')}), INTERVAL 1 DAY)) AS DATE) AS date_day FROM stg_orders WHERE order_id IS NOT NULL) d "
+    f"JOIN stg_orders o ON {_utc_date('o.event_timestamp')} <= d.date_day WHERE o.order_id IS NOT NULL "
+    "QUALIFY row_number() OVER (PARTITION BY d.date_day, o.order_id "
+    "ORDER BY o.event_timestamp DESC, o.ingestion_ts DESC, o.event_id DESC) = 1) GROUP BY date_day, order_status")
 INVENTORY_STOCK_BY_WAREHOUSE = """
 WITH stg_inventory AS (
   SELECT event_id, event_timestamp, ingestion_ts,
@@ -476,6 +497,8 @@ _INSTANT_COLUMNS: dict[str, tuple[str, ...]] = {
     "upsert_fact_payments": ("created_at", "updated_at"),
     "upsert_fact_shipping": ("created_at", "updated_at"),
     "inventory_stock_by_warehouse": ("as_of",),
+    "order_timeline": ("placed_at", "confirmed_at", "paid_at", "fulfilled_at", "shipped_at", "delivered_at", "cancelled_at",
+                       "refunded_at"),
 }
 
 
@@ -536,6 +559,8 @@ ORACLE_SQL: dict[str, str] = {
     "carrier_delivery_performance": CARRIER_DELIVERY_PERFORMANCE,
     "inventory_stock_by_warehouse": INVENTORY_STOCK_BY_WAREHOUSE,
     "net_daily_revenue": NET_DAILY_REVENUE,
+    "order_timeline": ORDER_TIMELINE,
+    "daily_order_status": DAILY_ORDER_STATUS,
     "run_quality_checks": RUN_QUALITY_CHECKS,
 }
 ORACLE_SQL = {name: _naive_utc(sql, _INSTANT_COLUMNS.get(name, ())) for name, sql in ORACLE_SQL.items()}

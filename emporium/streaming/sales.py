@@ -55,7 +55,7 @@ def hourly_sales(spark: SparkSession, sink: str, store: TableStore | None = None
     events = combine(read_partials(spark, sink, FIRST, StructType.fromDDL(SCHEMA), store)).select("topic_name", "first.*")
     placed = (F.col("topic_name") == "orders_events") & (F.col("status") == "PLACED")
     paid = (F.col("topic_name") == "payments_events") & (F.col("status") == "SUCCESS")
-    total = lambda which: F.coalesce(F.sum(F.when(which, F.col("amount"))), F.lit(0)).cast(MONEY_SUM)
+    total = lambda which: F.coalesce(F.sum(F.when(which, F.col("amount"))), F.lit(0)).cast(MONEY_SUM)
     return events.where(placed | paid).groupBy("hour_start", "currency").agg(
         F.count_if(placed).alias("placed_orders"), total(placed).alias("order_value"),
         F.count_if(paid).alias("payments"), total(paid).alias("revenue"))

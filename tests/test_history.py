@@ -19,7 +19,7 @@ def day(n: int) -> dt.datetime:
 
 def test_versions_follow_each_other_without_gaps(spark):
     fields = "sku string, product_name string, category string, unit_price decimal(12,2), is_active boolean"
-    version = lambda price, sku="S": (sku, "P", None, Decimal(price), True)
+    version = lambda price, sku="S": (sku, "P", None, Decimal(price), True)
     stored = spark.createDataFrame([("p", day(5), *version(1)), ("q", day(1), *version(1))],
                                    f"product_id string, event_timestamp timestamp, {fields}")
     events = spark.createDataFrame(
@@ -36,7 +36,7 @@ def test_versions_follow_each_other_without_gaps(spark):
 
 def test_cohorts_equal_plain_python(spark, sf0001):
     orders = [(r.user_id, r.order_date) for r in jobs.fact_orders(spark, sf0001).collect()]
-    monday = lambda d: d - dt.timedelta(days=d.weekday())
+    monday = lambda d: d - dt.timedelta(days=d.weekday())
     weeks = {}
     for user, date in orders:
         weeks.setdefault(user, set()).add(monday(date))

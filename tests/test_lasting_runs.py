@@ -109,13 +109,13 @@ def test_runs_build_on_each_other_and_a_broken_one_changes_nothing(spark, world,
     folder = str(tmp_path / "warehouse")
     one, two = at("28T00:00"), at("31T00:00") + dt.timedelta(days=1)
     messages = jobs._messages(spark, root)
-    run = lambda new, now: warehouse.run_warehouse(
+    run = lambda new, now: warehouse.run_warehouse(
         spark, TableStore.lasting(spark, folder), lambda name: None, new, now, now.date() - dt.timedelta(days=1))
     run(messages.where(F.col("arrival_ts") < F.lit(one)), one)
     store = TableStore.lasting(spark, folder)
     assert [r.payment_id for r in store.read("fact_payments").collect()] == ["PAY-2"]
     keys = {r.user_id: r.user_sk for r in store.read("dim_users").collect()}
-    bronze = lambda: TableStore.lasting(spark, folder).read_days("events_raw", schema_of("events_raw"), "ingestion_date")
+    bronze = lambda: TableStore.lasting(spark, folder).read_days("events_raw", schema_of("events_raw"), "ingestion_date")
     first_day = {(f, os.stat(f).st_mtime_ns) for r in bronze().select("_metadata.file_path").distinct().collect()
                  for f in [r.file_path.removeprefix("file:").replace("///", "/")]}
     n_first = bronze().count()
