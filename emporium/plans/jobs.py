@@ -25,6 +25,7 @@ from emporium.operators import lifecycle as L
 from emporium.operators import marts as M
 from emporium.operators import metrics as X
 from emporium.operators import operations as Ops
+from emporium.operators import privacy as P
 from emporium.operators import quality as Q
 from emporium.operators import staging as S
 from emporium.functions.money import risk_score
@@ -620,6 +621,24 @@ def enforce_silver_unique_keys(spark: SparkSession, root: str, now: dt.datetime
                                  "table_name string, source_rows bigint, rejected_rows bigint, row_count bigint")
 
 
+def erase_closed_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Erase the personal data of closed accounts from bronze, silver and the user dimension; returns all profiles."""
+    store = _start(spark)
+    bronze, users, dim = _bronze(spark, root), read_table(spark, root, "users_clean"), read_table(spark, root, "dim_users")
+    closed = store.publish("closed_accounts", P.closed_accounts(_plan(spark, root)["silver_users"], users))
+    tables = store.publish_all({"events_raw": P.erase_events(bronze, closed), "users_clean": P.erase_profiles(users, closed),
+                                "dim_users": P.erase_profiles(dim, closed)}, {"events_raw": ["ingestion_date", "topic_name"]})
+    record = F.concat_ws(" ", "event_id", F.date_format("ingestion_date", "yyyy-MM-dd"))
+    profiles = {"events_raw": (S.stg_users(tables["events_raw"].withColumn("event_id", record)), "event_id"),
+                "users_clean": (tables["users_clean"], "user_id"), "dim_users": (tables["dim_users"], "user_sk")}
+    found = None
+    for name, (rows, key) in profiles.items():
+        some = P.mark_erased(rows, closed).select(F.lit(name).alias("table_name"), F.col(key).cast("string").alias("record_id"),
+                                                  "user_id", "erased", *P.ERASED)
+        found = some if found is None else found.unionByName(some)
+    return found
+
+
 #: When the two runs over the pending messages take place; the first takes those that have arrived by then.
 SCHEDULED_RUNS = (dt.datetime(2025, 10, 28, tzinfo=UTC), dt.datetime(2025, 11, 1, tzinfo=UTC))
 

@@ -355,6 +355,26 @@ UPSERT_GOLD_FROM_SILVER = _over_upsert(
     "UNION ALL SELECT 'fact_payments', (SELECT count(*) FROM accepted_payments) "
     "UNION ALL SELECT 'fact_shipping', (SELECT count(*) FROM accepted_shipping)")
 
+_PROFILE = "user_id, email, full_name, city, country, signup_ts"
+# over staging and silver only: the stored user dimension is erased, not the rebuilt one
+ERASE_CLOSED_ACCOUNTS = "WITH " + STAGING.strip() + SILVER + f""",
+closed AS (
+  SELECT user_id FROM silver_users WHERE NOT is_active
+  UNION SELECT user_id FROM users_clean u WHERE NOT is_active
+    AND NOT EXISTS (SELECT 1 FROM silver_users s WHERE s.user_id = u.user_id)),
+profiles AS (
+  SELECT 'events_raw' AS table_name, event_id || ' ' || strftime(ingestion_date, '%Y-%m-%d') AS record_id,
+    {_text('user_id')} AS user_id, {_text('email')} AS email, {_text('full_name')} AS full_name, {_text('city')} AS city,
+    {_text('country')} AS country, {_instant("nullif(" + _text('signup_ts') + ", '')")} AS signup_ts
+  FROM events_raw WHERE topic_name = 'users_events'
+  UNION ALL SELECT 'users_clean', user_id, {_PROFILE} FROM users_clean
+  UNION ALL SELECT 'dim_users', CAST(user_sk AS VARCHAR), {_PROFILE} FROM dim_users)
+SELECT table_name, record_id, p.user_id, c.user_id IS NOT NULL AS erased,
+  CASE WHEN c.user_id IS NULL THEN email ELSE 'unknown@example.com' END AS email,
+  CASE WHEN c.user_id IS NULL THEN full_name ELSE 'Unknown User' END AS full_name,
+  CASE WHEN c.user_id IS NULL THEN city END AS city, CASE WHEN c.user_id IS NULL THEN country END AS country,
+  CASE WHEN c.user_id IS NULL THEN signup_ts END AS signup_ts
+FROM profiles p LEFT JOIN closed c ON p.user_id = c.user_id"""
 CARRIER_DELIVERY_PERFORMANCE = _over_layers(
     "SELECT carrier, CAST(date_trunc('week', timezone('UTC', shipped_timestamp)) AS DATE) AS week_start, "
     "count(*) AS shipments, count(delivered_timestamp) AS delivered, "
@@ -497,6 +517,7 @@ _INSTANT_COLUMNS: dict[str, tuple[str, ...]] = {
     "upsert_fact_payments": ("created_at", "updated_at"),
     "upsert_fact_shipping": ("created_at", "updated_at"),
     "inventory_stock_by_warehouse": ("as_of",),
+    "erase_closed_accounts": ("signup_ts",),
     "order_timeline": ("placed_at", "confirmed_at", "paid_at", "fulfilled_at", "shipped_at", "delivered_at", "cancelled_at",
                        "refunded_at"),
 }
@@ -560,6 +581,7 @@ ORACLE_SQL: dict[str, str] = {
     "inventory_stock_by_warehouse": INVENTORY_STOCK_BY_WAREHOUSE,
     "net_daily_revenue": NET_DAILY_REVENUE,
     "order_timeline": ORDER_TIMELINE,
+    "erase_closed_accounts": ERASE_CLOSED_ACCOUNTS,
     "daily_order_status": DAILY_ORDER_STATUS,
     "run_quality_checks": RUN_QUALITY_CHECKS,
 }

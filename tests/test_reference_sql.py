@@ -38,7 +38,8 @@ def test_rebuild_on_the_smallest_tables(spark, sf0001):
 @pytest.mark.parametrize("name", ["silver_orders", "silver_users", "dim_users", "dim_products", "fact_payments",
                                   "daily_revenue", "customer_lifetime_value", "conversion_rate",
                                   "upsert_users_clean", "upsert_fact_orders", "check_unique", "flag_late_events",
-                                  "events_per_minute", "order_timeline", "daily_order_status"])
+                                  "events_per_minute", "order_timeline", "daily_order_status",
+                                  "erase_closed_accounts"])
 def test_odd_tables_match_reference_sql(spark, data_dir, name):
     root = f"{data_dir}/odd"
     ok, message = compare(getattr(jobs, name)(spark, root), duckdb_connection(root), ORACLE_SQL[name])

@@ -13,10 +13,13 @@ from emporium.operators import bronze as B
 from emporium.operators import ingest as I
 from emporium.operators import metrics as X
 from emporium.sources.messages import stream_message_files
+from emporium.sources.store import TableStore
 from emporium.sources.tables import read_table, table_path
 from emporium.streaming import alerts as SA
 from emporium.streaming import ingest as SI
 from emporium.streaming import metrics as SM
+from emporium.streaming.runner import compact_partials, write_batch
+from helpers import message, messages_df
 
 
 def _split_messages(root: str, folder: str, parts: int) -> list[str]:
@@ -102,6 +105,22 @@ def test_minute_counts_stream_with_restart_equals_batch(spark, sf0001, tmp_path)
     assert _rows(streamed, ["minute_start", "events"]) == _rows(batch, ["minute_start", "events"])
 
 
+def test_seen_offsets_are_kept_as_ranges(spark, tmp_path):
+    # made-up messages: a gap, a replay across batches, and a run that the second batch completes
+    seen = lambda offsets, minute: [message("orders_events", "{}", o, f"2025-10-25T10:{minute:02}:30Z") for o in offsets]
+    sink, store = str(tmp_path / "sink"), TableStore(spark, str(tmp_path / "tables"))
+    batches = [seen([1, 2, 3, 7, 7], 0) + seen([8], 2), seen([2, 3, 4, 5, 6], 0) + seen([12], 2), seen([3, 9], 0)]
+    for i, rows in enumerate(batches):
+        write_batch(SM.offset_ranges(messages_df(spark, rows)), sink, SM.RANGES, i)
+        if i == 1:
+            compact_partials(spark, sink, SM.RANGES, SM.RANGE_SCHEMA, SM.united, store)
+            kept = sorted((r.minute_start.minute, r.first, r.last) for r in store.read(SM.RANGES).collect())
+            assert kept == [(0, 1, 7), (2, 8, 8), (2, 12, 12)]
+    for place in (None, store):
+        counts = SM.counted_minutes(spark, sink, place).orderBy("minute_start").collect()
+        assert [r.events for r in counts] == [8, 0, 2]
+
+
 def test_metrics_logger_resumes_without_repeating_minutes(spark, sf0001, tmp_path):
     from pyspark.sql import functions as F
 
