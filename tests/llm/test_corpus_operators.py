@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import random
+import tempfile
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +25,7 @@ from emporium.llm.mixing import leaf_budgets, mix_sources
 from emporium.llm.passages import remove_passages, repeated_passages
 from emporium.llm.quality import fit_quality, score_quality
 from emporium.llm.similarity_join import Similarity, keep_one_of_each, similar_groups
+from emporium.llm.storage import stored
 from emporium.llm.token_files import PieceEncoder, TextEncoder, read_token_files, write_token_files
 from emporium.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -84,6 +88,20 @@ def test_copies_take_no_part_in_the_search_for_candidates(corpus, monkeypatch):
     assert {r.component_id for i, r in rows.items() if i <= 50} == {0} and rows[50].n_links == 50
 
 
+def test_stored_tables_leave_no_shuffle_files(spark, corpus):
+    def files():
+        top = spark.conf.get("spark.local.dir", tempfile.gettempdir())
+        return set(glob.glob(f"{top}/**/shuffle_*.data", recursive=True))
+
+    before = files()
+    assert len(stored(corpus({i: "a" for i in range(50)}).repartition(3, "doc_id"), "spread").collect()) == 50
+    for _ in range(50):  # executors delete them a moment later
+        if files() <= before:
+            break
+        time.sleep(0.1)
+    assert files() <= before
+
+
 def test_similar_groups_of_nothing(corpus):
     assert similar_groups(corpus({})).count() == 0
 
