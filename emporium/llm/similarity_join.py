@@ -23,17 +23,19 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporium.llm.components import connected_components
 from emporium.llm.hashing import SPACED, mix, return_memory, row_slices, windows_of, within_rows, words_of
-from emporium.llm.storage import discard, small_batches, stored
+from emporium.llm.storage import brief_shuffles, discard, small_batches, stored
 
 #: Cells of the table of approximate shingle counts that orders shingles from rare to common.
 COUNT_BITS = 20
-#: Bits, as a power of two, of the table that tells whether a document may have relatives (16 MB).
+#: Bits, as a power of two, of the tables that tell which documents and shingles a join may need (16 MB).
 MEMBER_BITS = 27
 #: Shingles of all sets in one block.
 BLOCK_SHINGLES = 1_000_000
@@ -74,13 +76,18 @@ def _shingles(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes, rows
 
 
-def _sets(column: pa.Array, width: int, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles of each text, rare ones first when ``counts`` are given, and the row bounds."""
+def _sets(column: pa.Array, width: int, counts: np.ndarray | None = None, crowded: np.ndarray | None = None
+          ) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of each text, rare ones first when ``counts`` are given, and the row bounds.
+
+    Shingles marked in ``crowded`` come after all others.
+    """
     hashes, rows = _shingles(column, width)
     if counts is None:
         order = np.lexsort((hashes, rows))
     else:
-        order = np.lexsort((hashes, counts[hashes >> np.uint64(64 - COUNT_BITS)], rows))
+        keys = [hashes, counts[hashes >> np.uint64(64 - COUNT_BITS)]]
+        order = np.lexsort((*keys, rows) if crowded is None else (*keys, _marked(crowded, _half_bit(hashes)), rows))
     hashes, rows = hashes[order], rows[order]
     new = np.ones(len(hashes), bool)
     new[1:] = (hashes[1:] != hashes[:-1]) | (rows[1:] != rows[:-1])
@@ -113,20 +120,21 @@ def _count_shingles(documents: DataFrame, text: str, width: int) -> np.ndarray:
                 names=["part", "counts"])
 
     schema = "part int, counts binary"
-    summed = documents.select(text).mapInArrow(count, schema).repartition(parts, "part").mapInArrow(add, schema)
     counts = np.zeros((parts, cells // parts), np.int64)
-    for row in summed.toLocalIterator():  # a row for each part of the table
-        counts[row["part"]] += np.frombuffer(row["counts"], np.int64)
+    with brief_shuffles(documents.sparkSession):
+        summed = documents.select(text).mapInArrow(count, schema).repartition(parts, "part").mapInArrow(add, schema)
+        for row in summed.collect():  # a row for each part of the table
+            counts[row["part"]] += np.frombuffer(row["counts"], np.int64)
     return np.minimum(counts.ravel(), np.iinfo(np.uint32).max).astype(np.uint32)
 
 
-def _signatures(documents: DataFrame, text: str, rule: Similarity) -> DataFrame:
+def _signatures(documents: DataFrame, text: str, rule: Similarity, counts: Broadcast, crowded: Broadcast | None = None
+                ) -> DataFrame:
     """Per document: the size and a 128-bit digest of its shingle set, and the shingles a linked set must touch."""
-    counts = documents.sparkSession.sparkContext.broadcast(_count_shingles(documents, text, rule.words))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_slices(batches, "text"):
-            hashes, bounds = _sets(batch.column(1), rule.words, counts.value)
+            hashes, bounds = _sets(batch.column(1), rule.words, counts.value, crowded and crowded.value)
             sizes = np.diff(bounds)
             sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(x, dtype=np.uint64)])
                     for x in (mix(hashes), mix(hashes ^ np.uint64(0xA5A5A5A5A5A5A5A5)))]
@@ -156,7 +164,8 @@ def _family_sets(documents: DataFrame, text: str, families: DataFrame, rule: Sim
             yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(sets, pa.binary())],
                                              names=["node", "family", "blocks", "copies", "shingles"])
 
-    candidates = _with_ids_of(documents.select(F.col("doc").alias("node"), F.col(text).alias("text")), families)
+    candidates = (documents.select(F.col("doc").alias("node"), F.col(text).alias("text"))
+                  .where(_may_be_among("node", families.select("node"))))
     sets = (candidates.join(families, "node")
             .select("node", "family", "blocks", "copies", "text")
             .mapInArrow(collect, "node bigint, family bigint, blocks int, copies bigint, shingles binary"))
@@ -167,22 +176,50 @@ def _family_sets(documents: DataFrame, text: str, families: DataFrame, rule: Sim
                     "block", "node", "copies", "shingles"))
 
 
-def _with_ids_of(rows: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The rows whose node may be among ``nodes``, by a bit for each hash of an id: most texts never reach the join."""
-    bit = F.pmod(F.xxhash64("node"), F.lit(1 << MEMBER_BITS))
-    parts = (nodes.groupBy(F.bitmap_bucket_number(bit + 1).alias("part"))
-             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit + 1)).alias("bits")))
-    bits = np.zeros((1 << MEMBER_BITS) // 8, np.uint8)
-    for part, some in parts.toLocalIterator():
-        bits[(part - 1) * len(some):part * len(some)] = np.frombuffer(some, np.uint8)
-    known = rows.sparkSession.sparkContext.broadcast(bits)
+def _bitmap(bits: DataFrame) -> Broadcast:
+    """A table of fixed size in which the numbers in the only column of ``bits`` are marked, for all tasks."""
+    bit = F.col(bits.columns[0])
+    table = np.zeros((1 << MEMBER_BITS) // 8, np.uint8)
+    with brief_shuffles(bits.sparkSession):
+        parts = (bits.groupBy(F.bitmap_bucket_number(bit + 1).alias("part"))
+                 .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit + 1)).alias("bits")))
+        for part, some in parts.collect():
+            table[(part - 1) * len(some):part * len(some)] = np.frombuffer(some, np.uint8)
+    return bits.sparkSession.sparkContext.broadcast(table)
 
-    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = batch.column(2).fill_null(0).to_numpy()
-            yield batch.filter(pa.array((known.value[at >> 3] >> (at & 7) & 1).astype(bool))).select([0, 1])
 
-    return rows.select("node", "text", bit.alias("bit")).mapInArrow(select, "node bigint, text string")
+def _marked(table: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    return (table[bits >> 3] >> (bits & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def _half_bit(shingles: np.ndarray) -> np.ndarray:
+    """The place of each shingle in a bitmap, from the upper half of its hash."""
+    return shingles.view(np.int64) >> 32 & ((1 << MEMBER_BITS) - 1)
+
+
+def _held_by_more_than(holders: int, signed: DataFrame) -> Broadcast:
+    """Marks the shingles that more prefixes hold than ``holders``, and a few others.
+
+    Only the upper half of each shingle is shuffled.
+    """
+    halves = signed.select(F.explode("keys").alias("key")).select(F.shiftright("key", 32).cast("int").alias("half"))
+    return _bitmap(halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > holders)
+                   .select(F.col("half").bitwiseAND((1 << MEMBER_BITS) - 1).alias("bit")))
+
+
+def _id_bit(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(1 << MEMBER_BITS))
+
+
+def _may_be_among(column: str, ids: DataFrame) -> Column:
+    """Whether an id may be among ``ids``, by a bit for each hash of an id: most rows never reach a join."""
+    known = _bitmap(ids.select(_id_bit(ids.columns[0]).alias("bit")))
+
+    @F.pandas_udf("boolean")
+    def marked(bits: pd.Series) -> pd.Series:
+        return pd.Series(_marked(known.value, bits.to_numpy()))
+
+    return marked(_id_bit(column))
 
 
 def _join_blocks(rule: Similarity):
@@ -278,19 +315,58 @@ def _choose_prefixes(holders: np.ndarray, starts: np.ndarray, sizes: np.ndarray,
     return np.where(sizes > 0, sizes - least + chosen, 0), chosen
 
 
-def _candidates(signed: DataFrame, nodes: DataFrame, rule: Similarity) -> DataFrame:
+def _avoid_crowds(documents: DataFrame, text: str, signed: DataFrame, rule: Similarity, counts: Broadcast) -> DataFrame:
+    """The signatures with new prefixes for the sets whose prefix holds a shingle that many prefixes hold.
+
+    In a large corpus the table of counts doesn't tell a line that a hundred documents repeat
+    from rare text, and such lines would tie unrelated documents into one huge family.  These
+    shingles now come last in the order of all sets; prefixes without them stay as they are.
+    """
+    crowded = _held_by_more_than(LISTED, signed)
+    if not crowded.value.any():
+        return signed
+
+    def touched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column(1)
+            rows = np.repeat(np.arange(len(keys)), np.diff(keys.offsets.to_numpy()))
+            some = np.unique(rows[_marked(crowded.value, _half_bit(keys.flatten().to_numpy()))])
+            yield batch.select([0]).take(pa.array(some))
+
+    some = _may_be_among("doc", signed.select("doc", "keys").mapInArrow(touched, "doc bigint"))
+    anew = _signatures(documents.where(some), text, rule, counts, crowded)
+    return signed.where(~some).unionByName(anew)
+
+
+def _shared_prefixes(signed: DataFrame) -> DataFrame:
+    """``key`` and ``set`` for each shingle in the prefixes, without most of those that one prefix alone holds."""
+    several = _held_by_more_than(1, signed)
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column(3)
+            values, rows = keys.flatten().to_numpy(), np.repeat(np.arange(len(keys)), np.diff(keys.offsets.to_numpy()))
+            some = _marked(several.value, _half_bit(values))
+            sets = batch.select([0, 1, 2]).take(pa.array(rows[some]))
+            yield pa.RecordBatch.from_arrays([pa.array(values[some]), *sets.columns],
+                                             names=["key", "doc", "n_shingles", "shared"])
+
+    return (signed.select("doc", "n_shingles", "shared", "keys")
+            .mapInArrow(select, "key bigint, doc bigint, n_shingles bigint, shared bigint")
+            .select("key", F.struct("doc", "n_shingles", "shared").alias("set")))
+
+
+def _candidates(signed: DataFrame, rule: Similarity) -> DataFrame:
     """Ties ``(first, doc)`` that connect every two nodes whose prefixes share enough shingles.
 
     A shingle's holders are counted by a grouping, and the join that brings the counts back
     ends in a write, so that adaptive execution may split a shingle that very many sets hold.
     """
-    first_copies = stored(signed.join(nodes.select(F.col("node").alias("doc")), "doc", "left_semi")
-                          .select(F.explode("keys").alias("key"), F.struct("doc", "n_shingles", "shared").alias("set")),
-                          "prefixes")
-    holders = stored(first_copies.groupBy("key").agg(F.count(F.lit(1)).alias("holders"), F.min("set.doc").alias("first"))
+    prefixes = stored(_shared_prefixes(signed), "prefixes")
+    holders = stored(prefixes.groupBy("key").agg(F.count(F.lit(1)).alias("holders"), F.min("set.doc").alias("first"))
                      .where("holders > 1"), "shared-shingles")
-    keys = stored(first_copies.join(holders, "key"), "shared-prefixes")
-    discard(first_copies)
+    keys = stored(prefixes.join(holders, "key"), "shared-prefixes")
+    discard(prefixes)
     discard(holders)
     common = keys.where(F.col("holders") > LISTED).select("first", F.col("set.doc").alias("doc")).distinct()
     before = Window.partitionBy("key").orderBy("set")
@@ -321,17 +397,21 @@ def similar_groups(documents: DataFrame, rule: Similarity = Similarity(), doc_id
     """
     small_batches(documents.sparkSession)
     documents = documents.select(F.col(doc_id).cast("bigint").alias("doc"), F.col(text).alias("text"))
-    with_keys = stored(_signatures(documents, "text", rule), "keys")
+    counts = documents.sparkSession.sparkContext.broadcast(_count_shingles(documents, "text", rule.words))
+    with_keys = stored(_signatures(documents, "text", rule, counts), "keys")
     signed = stored(with_keys.drop("keys", "shared"), "signatures")
     same = ["n_shingles", "digest_a", "digest_b"]
     nodes = stored(signed.where("n_shingles > 0").groupBy(*same)
                    .agg(F.min("doc").alias("node"), F.count(F.lit(1)).alias("copies")), "nodes")
 
-    ties = _candidates(with_keys, nodes, rule)
+    first_copy = _may_be_among("doc", nodes.select("node"))
+    chosen = stored(_avoid_crowds(documents.where(first_copy), "text", with_keys.where(first_copy), rule, counts), "chosen")
+    discard(with_keys)
+    ties = _candidates(chosen, rule)
     members = (connected_components(ties, "first", "doc").withColumnRenamed("component", "family")
                .join(nodes.select("node", "copies", "n_shingles"), "node"))
     members = stored(members, "families")
-    discard(with_keys)
+    discard(chosen)
     sizes = (members.groupBy("family").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("shingles"))
              .where("n > 1").select("family", F.ceil(F.col("shingles") / BLOCK_SHINGLES).cast("int").alias("blocks")))
     families = members.join(sizes, "family").select("node", "family", "blocks", "copies")
@@ -357,4 +437,7 @@ def keep_one_of_each(documents: DataFrame, rule: Similarity = Similarity(), doc_
     """
     classes = similar_groups(documents, rule, doc_id, text)
     dropped = classes.where(F.col(doc_id) != F.col("component_id")).select(F.col(doc_id).alias("_dropped")).distinct()
-    return documents.join(dropped, documents[doc_id] == dropped["_dropped"], "left_anti")
+    dropped = stored(dropped, "dropped")
+    some = _may_be_among(doc_id, dropped)
+    return documents.where(~some).unionByName(
+        documents.where(some).join(dropped, F.col(doc_id) == F.col("_dropped"), "left_anti"))

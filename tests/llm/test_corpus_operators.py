@@ -88,6 +88,25 @@ def test_copies_take_no_part_in_the_search_for_candidates(corpus, monkeypatch):
     assert {r.component_id for i, r in rows.items() if i <= 50} == {0} and rows[50].n_links == 50
 
 
+def test_a_line_of_many_documents_ties_no_unrelated_ones(corpus, monkeypatch):
+    ties = []
+
+    def candidates(*args):
+        found = search(*args)
+        ties.extend(found.collect())
+        return found
+
+    search = similarity_join._candidates
+    monkeypatch.setattr(similarity_join, "_candidates", candidates)
+    # in a large corpus the table of counts tells nothing about a line like this
+    monkeypatch.setattr(similarity_join, "_count_shingles",
+                        lambda *args: np.zeros(1 << similarity_join.COUNT_BITS, np.uint32))
+    line = "all words are protected forever"
+    rows = by_id(similar_groups(corpus({**{i: f"{prose(i, 60)} end{i}\n{line}" for i in range(80)}, 80: f"{prose(7, 60)} end7\n{line} x"})))
+    assert {(min(tie), max(tie)) for tie in ties} == {(7, 80)}
+    assert all(r.component_id == (7 if i == 80 else i) for i, r in rows.items())
+
+
 def test_stored_tables_leave_no_shuffle_files(spark, corpus):
     def files():
         top = spark.conf.get("spark.local.dir", tempfile.gettempdir())
