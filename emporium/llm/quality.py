@@ -8,7 +8,7 @@ A quantile of the strengths of known documents separates good from poor.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,14 +16,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emporium.llm.examples import row_sums, sample, sigmoid
+from emporium.llm.examples import row_sums, sigmoid
 from emporium.llm.hashing import SPACED, row_slices, text_bytes, words_of
+from emporium.llm.storage import stored
 
-#: Labelled rows that a fit uses at most.
-MOST_EXAMPLES = 20_000
-#: Ranges that each measure is cut into, and preference pairs for each example of the rarer label.
+#: Ranges that each measure is cut into, and preference pairs for each example of the rarer label, at least.
 RANGES = 24
 PAIRS = 12
+#: Examples of the rarer label in one block, and the penalty on large strengths.
+BLOCK_EXAMPLES = 1_000
+RIDGE = 1e-3
 #: The score at which a document counts as good.
 CUT = 0.3
 
@@ -75,41 +77,90 @@ class QualityModel:
         return sigmoid(self.strength(measures(texts)) - self.middle + np.log(CUT / (1 - CUT)))
 
 
-def fit_quality(examples: DataFrame, most: int = MOST_EXAMPLES, steps: int = 150, seed: int = 0) -> QualityModel:
-    """Fit on ``text`` and ``label`` (1 for good) of at most ``most`` rows; rows without a label don't count.
+def _quantiles(counts: dict[float, int], shares: np.ndarray) -> np.ndarray:
+    """The values below which these shares of all rows lie, from how many rows have each value."""
+    values = np.array(sorted(counts))
+    below = np.cumsum([counts[v] for v in values])
+    return values[np.minimum(np.searchsorted(below, shares * below[-1]), len(values) - 1)]
 
-    Pairs join a good and a poor document at random.  The cut is the quantile of strengths
-    that as many examples lie below as are poor.  With one label only, all texts score alike.
+
+def fit_quality(examples: DataFrame, steps: int = 8, seed: int = 0) -> QualityModel:
+    """Fit on ``text`` and ``label`` (1 for good) of all rows; rows without a label don't count.
+
+    Every example is in at least one pair of a good and a poor document.  Pairs are made within
+    blocks of examples, and each Newton step adds up the slopes of all blocks.  The cut is the
+    quantile of strengths that as many examples lie below as are poor.  With one label only,
+    all texts score alike.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_slices(batches, "text"):
-            rows = measures(batch.column(0))
+            rows = measures(batch.column(0)).astype(np.float32)
+            rows = (rows.view(np.uint32) & np.uint32(0xFFFFE000)).view(np.float32)  # three digits: few distinct values
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(rows.tolist(), pa.list_(pa.float64()))],
                                              names=["label", "place", "measures"])
 
-    chosen = sample(examples, most, "int", seed).mapInArrow(extract, "label int, place bigint, measures array<double>")
-    rows = sorted(chosen.toLocalIterator(), key=lambda r: (r["place"], r["label"]))
-    labels = np.array([r["label"] for r in rows])
-    if len(set(labels.tolist())) < 2:
+    keys = [c for c in examples.columns if c not in ("text", "label")] or ["text"]
+    rows = stored(examples.where("label IS NOT NULL")
+                  .select("text", F.col("label").cast("int").alias("label"), F.xxhash64(F.lit(seed), *keys).alias("place"))
+                  .mapInArrow(extract, "label int, place bigint, measures array<double>"), "measures")
+    labels = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    good, poor = labels.get(1, 0), labels.get(0, 0)
+    if not good or not poor:
         return QualityModel([], [], 0.0)
-    values = np.array([r["measures"] for r in rows])
-    edges = [np.unique(np.quantile(v, np.linspace(0, 1, RANGES + 1)[1:-1])) for v in values.T]
-    widths = [len(e) + 1 for e in edges]
-    starts = np.concatenate([[0], np.cumsum(widths)])
-    at = np.column_stack([np.searchsorted(e, v, "right") + s for e, v, s in zip(edges, values.T, starts)])
-    good, poor = np.flatnonzero(labels == 1), np.flatnonzero(labels == 0)
-    random, n = np.random.default_rng(seed), PAIRS * min(len(good), len(poor))
-    better, worse = at[random.choice(good, n)], at[random.choice(poor, n)]
-    weights, squares = np.zeros(starts[-1]), np.full(starts[-1], 1e-8)
+    counts: dict[int, dict[float, int]] = {}
+    for at, value, n in rows.select(F.posexplode("measures")).groupBy("pos", "col").count().toLocalIterator():
+        counts.setdefault(at, {})[value] = n
+    edges = [np.unique(_quantiles(counts[k], np.linspace(0, 1, RANGES + 1)[1:-1])) for k in sorted(counts)]
+    starts = np.concatenate([[0], np.cumsum([len(e) + 1 for e in edges])])
+    size = int(starts[-1])
+    blocks = stored(rows.groupBy(F.pmod("place", F.lit(max(1, min(good, poor) // BLOCK_EXAMPLES))).alias("block"))
+                    .agg(F.sort_array(F.collect_list(F.struct("place", "label", "measures"))).alias("rows")), "blocks")
+
+    def places(block: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+        values = np.array(block.field("measures").to_pylist())
+        at = np.column_stack([np.searchsorted(e, v, "right") + s for e, v, s in zip(edges, values.T, starts)])
+        return at, block.field("label").to_numpy()
+
+    def slopes(weights: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            slope, bend, pairs = np.zeros(size), np.zeros((size, size)), 0
+            for block in (x.values for batch in batches for x in batch.column(0)):
+                at, label = places(block)
+                better, worse = at[label == 1], at[label == 0]
+                most, least = max(len(better), len(worse)), min(len(better), len(worse))
+                for k in range(-(-PAIRS * least // most)):
+                    for i in np.split(np.arange(most), range(4096, most, 4096)):
+                        a = better[(i + k * (len(better) < most)) % len(better)]
+                        b = worse[(i + k * (len(better) == most)) % len(worse)]
+                        x, row = np.zeros((len(i), size)), np.arange(len(i))[:, None]
+                        x[row, a] += 1
+                        x[row, b] -= 1
+                        miss = sigmoid(-(x @ weights))
+                        slope += miss @ x
+                        bend += x.T @ (x * (miss * (1 - miss))[:, None])
+                        pairs += len(i)
+            sums = np.concatenate([[pairs], slope, bend.ravel()]).tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array([sums])], names=["sums"])
+
+        return add
+
+    weights = np.zeros(size)
     for _ in range(steps):
-        miss = sigmoid(weights[worse].sum(axis=1) - weights[better].sum(axis=1)) / n
-        gradient = (np.bincount(worse.ravel(), np.repeat(miss, at.shape[1]), starts[-1])
-                    - np.bincount(better.ravel(), np.repeat(miss, at.shape[1]), starts[-1]) + 1e-4 * weights)
-        squares += gradient ** 2
-        weights -= 0.3 * gradient / np.sqrt(squares)
-    middle = float(np.quantile(weights[at].sum(axis=1), len(poor) / len(labels)))
-    return QualityModel(edges, np.split(weights, starts[1:-1]), middle)
+        total = sum(np.frombuffer(r["sums"]) for r in
+                    blocks.select("rows").mapInArrow(slopes(weights), "sums binary").toLocalIterator())
+        slope, bend = total[1:size + 1] / total[0], total[size + 1:].reshape(size, size) / total[0]
+        weights = weights + np.linalg.solve(bend + RIDGE * np.eye(size), slope - RIDGE * weights)
+    model = QualityModel(edges, np.split(weights, starts[1:-1]), 0.0)
+
+    def strengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = np.array(batch.column(0).to_pylist()).reshape(batch.num_rows, len(edges))
+            yield pa.RecordBatch.from_arrays([pa.array(np.round(model.strength(values), 3))], names=["strength"])
+
+    known = rows.select("measures").mapInArrow(strengths, "strength double").groupBy("strength").count().collect()
+    middle = _quantiles({r["strength"]: r["count"] for r in known}, np.array([poor / (good + poor)]))
+    return QualityModel(edges, model.strengths, float(middle[0]))
 
 
 def score_quality(documents: DataFrame, model: QualityModel, text: str = "text", score: str = "quality") -> DataFrame:

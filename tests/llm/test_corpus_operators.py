@@ -256,6 +256,13 @@ def test_classifiers_on_held_out_texts(spark, corpus):
         assert np.mean(right) > 0.95 and all(0 <= r.lang <= 1 for r in rows.values())
 
 
+def test_quality_learns_from_every_example(spark):
+    rows = spark.range(20_100).withColumn("place", F.xxhash64(F.lit(0), "id"))
+    last = rows.orderBy(F.desc("place")).first().id
+    known = rows.select("id", F.lit("a few words").alias("text"), (F.col("id") != last).cast("int").alias("label"))
+    assert fit_quality(known).edges  # the only poor document counts, though it comes last
+
+
 def test_language_codes(spark, corpus):
     assert len({tuple(c) for c in codewords(4)}) == 4 and len({tuple(c) for c in codewords(40)}) == 40
     kinds = {"aa": "kara losen miti", "bb": "quop wuxy zzik", "cc": "ščiř žluť ďábel"}
