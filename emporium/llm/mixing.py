@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -99,6 +100,9 @@ def mix_sources(documents: DataFrame, levels: Sequence[str], weights: Mapping[Pa
         wanted = round(budgets[paths[name]])
         whole = min(max_epochs, wanted // n) if n else 1
         plan.append((name, whole, wanted - whole * n if n else 0))
+    # as an Arrow table, which Spark reads without Python workers of another kind beside those of other operators
+    plan = pa.table(dict(zip(("leaf", "whole", "rest"), map(pa.array, zip(*plan) if plan else ([], [], []),
+                                                            (pa.string(), pa.int32(), pa.int64())))))
     plan = spark.createDataFrame(plan, "leaf string, whole int, rest bigint")
 
     order = F.xxhash64(F.lit(seed), F.col("whole"), F.col("key"))

@@ -19,7 +19,7 @@ link that connects it, which is all that the components need.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -128,12 +128,15 @@ def _count_shingles(documents: DataFrame, text: str, width: int) -> np.ndarray:
     return np.minimum(counts.ravel(), np.iinfo(np.uint32).max).astype(np.uint32)
 
 
-def _signatures(documents: DataFrame, text: str, rule: Similarity, counts: Broadcast, crowded: Broadcast | None = None
-                ) -> DataFrame:
-    """Per document: the size and a 128-bit digest of its shingle set, and the shingles a linked set must touch."""
+def _signatures(documents: DataFrame, text: str, rule: Similarity, counts: Broadcast, crowded: Broadcast | None = None,
+                among: Sequence[Broadcast] = ()) -> DataFrame:
+    """Per document: the size and a 128-bit digest of its shingle set, and the shingles a linked set must touch.
+
+    Only documents whose ids may be in every table of ``among`` are returned.
+    """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in row_slices(batches, "text"):
+        for batch in row_slices(_members(batches, among), "text"):
             hashes, bounds = _sets(batch.column(1), rule.words, counts.value, crowded and crowded.value)
             sizes = np.diff(bounds)
             sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(x, dtype=np.uint64)])
@@ -149,7 +152,7 @@ def _signatures(documents: DataFrame, text: str, rule: Similarity, counts: Broad
                 [batch.column(0), pa.array(sizes, pa.int64()), *map(pa.array, digests), pa.array(shared, pa.int64()), keys],
                 names=["doc", "n_shingles", "digest_a", "digest_b", "shared", "keys"])
 
-    return documents.select(F.col("doc"), F.col(text).alias("text")).mapInArrow(
+    return documents.select(F.col("doc"), F.col(text).alias("text"), _id_bit("doc").alias("bit")).mapInArrow(
         sign, "doc bigint, n_shingles bigint, digest_a bigint, digest_b bigint, shared bigint, keys array<bigint>")
 
 
@@ -165,8 +168,9 @@ def _family_sets(documents: DataFrame, text: str, families: DataFrame, rule: Sim
                                              names=["node", "family", "blocks", "copies", "shingles"])
 
     candidates = (documents.select(F.col("doc").alias("node"), F.col(text).alias("text"))
-                  .where(_may_be_among("node", families.select("node"))))
-    sets = (candidates.join(families, "node")
+                  .where(_may_be_among("node", _id_bitmap(families.select("node")))))
+    # a shuffle parts the two Python steps: a task with both would hold two workers
+    sets = (candidates.join(families.hint("merge"), "node")
             .select("node", "family", "blocks", "copies", "text")
             .mapInArrow(collect, "node bigint, family bigint, blocks int, copies bigint, shingles binary"))
     block = F.pmod(F.xxhash64("node"), "blocks").cast("int")
@@ -211,9 +215,22 @@ def _id_bit(column: str) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(1 << MEMBER_BITS))
 
 
-def _may_be_among(column: str, ids: DataFrame) -> Column:
-    """Whether an id may be among ``ids``, by a bit for each hash of an id: most rows never reach a join."""
-    known = _bitmap(ids.select(_id_bit(ids.columns[0]).alias("bit")))
+def _id_bitmap(ids: DataFrame) -> Broadcast:
+    """Marks the ids in the only column, by a bit for each hash of an id."""
+    return _bitmap(ids.select(_id_bit(ids.columns[0]).alias("bit")))
+
+
+def _members(batches: Iterator[pa.RecordBatch], among: Sequence[Broadcast]) -> Iterator[pa.RecordBatch]:
+    """The rows whose ``bit`` is marked in all tables: :func:`_may_be_among` for steps that run in Python anyway."""
+    for batch in batches:
+        for known in among:
+            bits = batch.column(batch.schema.get_field_index("bit")).to_numpy()
+            batch = batch.filter(pa.array(_marked(known.value, bits)))
+        yield batch
+
+
+def _may_be_among(column: str, known: Broadcast) -> Column:
+    """Whether an id may be among those marked in ``known``: most rows never reach a join."""
 
     @F.pandas_udf("boolean")
     def marked(bits: pd.Series) -> pd.Series:
@@ -315,27 +332,29 @@ def _choose_prefixes(holders: np.ndarray, starts: np.ndarray, sizes: np.ndarray,
     return np.where(sizes > 0, sizes - least + chosen, 0), chosen
 
 
-def _avoid_crowds(documents: DataFrame, text: str, signed: DataFrame, rule: Similarity, counts: Broadcast) -> DataFrame:
-    """The signatures with new prefixes for the sets whose prefix holds a shingle that many prefixes hold.
+def _avoid_crowds(documents: DataFrame, text: str, with_keys: DataFrame, nodes: Broadcast, rule: Similarity,
+                  counts: Broadcast) -> DataFrame:
+    """The signatures of ``nodes``, with new prefixes for sets whose prefix holds a shingle that many prefixes hold.
 
     In a large corpus the table of counts doesn't tell a line that a hundred documents repeat
     from rare text, and such lines would tie unrelated documents into one huge family.  These
     shingles now come last in the order of all sets; prefixes without them stay as they are.
     """
+    signed = with_keys.where(_may_be_among("doc", nodes))
     crowded = _held_by_more_than(LISTED, signed)
     if not crowded.value.any():
         return signed
 
     def touched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _members(batches, [nodes]):
             keys = batch.column(1)
             rows = np.repeat(np.arange(len(keys)), np.diff(keys.offsets.to_numpy()))
             some = np.unique(rows[_marked(crowded.value, _half_bit(keys.flatten().to_numpy()))])
             yield batch.select([0]).take(pa.array(some))
 
-    some = _may_be_among("doc", signed.select("doc", "keys").mapInArrow(touched, "doc bigint"))
-    anew = _signatures(documents.where(some), text, rule, counts, crowded)
-    return signed.where(~some).unionByName(anew)
+    some = _id_bitmap(with_keys.select("doc", "keys", _id_bit("doc").alias("bit")).mapInArrow(touched, "doc bigint"))
+    anew = _signatures(documents, text, rule, counts, crowded, [nodes, some])
+    return signed.where(~_may_be_among("doc", some)).unionByName(anew)
 
 
 def _shared_prefixes(signed: DataFrame) -> DataFrame:
@@ -404,8 +423,7 @@ def similar_groups(documents: DataFrame, rule: Similarity = Similarity(), doc_id
     nodes = stored(signed.where("n_shingles > 0").groupBy(*same)
                    .agg(F.min("doc").alias("node"), F.count(F.lit(1)).alias("copies")), "nodes")
 
-    first_copy = _may_be_among("doc", nodes.select("node"))
-    chosen = stored(_avoid_crowds(documents.where(first_copy), "text", with_keys.where(first_copy), rule, counts), "chosen")
+    chosen = stored(_avoid_crowds(documents, "text", with_keys, _id_bitmap(nodes.select("node")), rule, counts), "chosen")
     discard(with_keys)
     ties = _candidates(chosen, rule)
     members = (connected_components(ties, "first", "doc").withColumnRenamed("component", "family")
@@ -438,6 +456,6 @@ def keep_one_of_each(documents: DataFrame, rule: Similarity = Similarity(), doc_
     classes = similar_groups(documents, rule, doc_id, text)
     dropped = classes.where(F.col(doc_id) != F.col("component_id")).select(F.col(doc_id).alias("_dropped")).distinct()
     dropped = stored(dropped, "dropped")
-    some = _may_be_among(doc_id, dropped)
+    some = _may_be_among(doc_id, _id_bitmap(dropped))
     return documents.where(~some).unionByName(
         documents.where(some).join(dropped, F.col(doc_id) == F.col("_dropped"), "left_anti"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.llm.examples import sample, sigmoid
-from emporium.llm.hashing import LETTERS, mix, row_slices, words_of
+from emporium.llm.hashing import LETTERS, mix, return_memory, row_slices, words_of
 
 BITS = 22
 #: Labelled rows that a fit uses at most.
@@ -56,10 +56,13 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate(found) >> np.uint64(64 - BITS)).astype(np.int64), np.concatenate(rows)
 
 
-def _ftrl(rows: list[np.ndarray], labels: np.ndarray, epochs: int, alpha: float, beta: float, l1: float, l2: float,
-          seed: int) -> ToxicityModel:
-    """FTRL-proximal with binary features; the last weight is the bias, which isn't penalised."""
-    size = (1 << BITS) + 1
+def _ftrl(known: np.ndarray, rows: list[np.ndarray], labels: np.ndarray, epochs: int, alpha: float, beta: float,
+          l1: float, l2: float, seed: int) -> ToxicityModel:
+    """FTRL-proximal with binary features, which rows name by their place in ``known``.
+
+    The last weight is the bias, which isn't penalised.
+    """
+    size = len(known) + 1
     z, n = np.zeros(size), np.zeros(size)
     random = np.random.default_rng(seed)
 
@@ -78,7 +81,7 @@ def _ftrl(rows: list[np.ndarray], labels: np.ndarray, epochs: int, alpha: float,
             n[at] += error * error
     w = weights(np.arange(size))
     some = np.flatnonzero(w[:-1])
-    return ToxicityModel(some, w[some], float(w[-1]))
+    return ToxicityModel(known[some], w[some], float(w[-1]))
 
 
 def fit_toxicity(examples: DataFrame, epochs: int = 6, alpha: float = 3.0, beta: float = 1.0, l1: float = 8.0,
@@ -100,12 +103,18 @@ def fit_toxicity(examples: DataFrame, epochs: int = 6, alpha: float = 3.0, beta:
 
     chosen = sample(examples, most, "int", seed).mapInArrow(extract, "label int, place bigint, features binary")
     rows = sorted(chosen.toLocalIterator(), key=lambda r: (r["place"], r["label"]))
-    features = [np.frombuffer(r["features"], np.int32) for r in rows]
+    labels, features = np.array([r["label"] for r in rows]), [np.frombuffer(r["features"], np.int32) for r in rows]
+    del rows
     seen = np.zeros(1 << BITS, np.int32)
     for x in features:
         seen[x] += 1
-    return _ftrl([x[seen[x] >= LEAST_ROWS] for x in features], np.array([r["label"] for r in rows]),
-                 epochs, alpha, beta, l1, l2, seed)
+    known = np.flatnonzero(seen >= LEAST_ROWS)
+    for i, x in enumerate(features):
+        features[i] = np.searchsorted(known, x[seen[x] >= LEAST_ROWS]).astype(np.int32)
+    model = _ftrl(known, features, labels, epochs, alpha, beta, l1, l2, seed)
+    del features
+    return_memory()
+    return model
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text", score: str = "toxicity"

@@ -7,6 +7,7 @@ import os
 import random
 import tempfile
 import time
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -224,6 +225,22 @@ def test_mix_fills_leaves_with_whole_and_partial_epochs(spark):
     assert mix_sources(docs.limit(0), ["source"]).count() == 0
 
 
+def test_mix_starts_no_python_workers(spark, capsys):
+    docs = spark.range(50).select(F.col("id").alias("doc_id"), F.lit("a few words").alias("text"), F.lit("s").alias("source"))
+    mix_sources(docs, ["source"], budget=100).explain()
+    assert "ExistingRDD" not in capsys.readouterr().out
+
+
+def test_toxicity_fit_holds_only_features_of_the_examples(corpus):
+    known = corpus({i: f"{'bad' if i % 2 else 'good'} words" for i in range(40)}).withColumn("label", F.col("doc_id") % 2)
+    tracemalloc.start()
+    try:
+        fit_toxicity(known.select("doc_id", "text", "label"))
+        assert tracemalloc.get_traced_memory()[1] < 64 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_token_files_round_trip(corpus, spark, tmp_path):
     path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
     texts = {**ODD, 20: "it's O'Neil's 12.5€—.x é.b <3 ÉCOLE x\x1cy don't,stop'll", 21: "a<|endoftext|>b"}
