@@ -83,16 +83,21 @@ def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 
 
+def _labels(spark: SparkSession, root: str, label: str) -> DataFrame:
+    """``doc_id`` and ``label`` of the documents that models may learn from."""
+    return read_table(spark, root, "labels").where(~_held_out()).select("doc_id", F.col(label).alias("label"))
+
+
 def examples(spark: SparkSession, root: str, label: str) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` of the labelled documents that models may learn from."""
-    labels = read_table(spark, root, "labels").where(~_held_out()).select("doc_id", F.col(label).alias("label"))
-    return read_table(spark, root, "documents").select("doc_id", "text").join(labels, "doc_id")
+    return read_table(spark, root, "documents").select("doc_id", "text").join(_labels(spark, root, label), "doc_id")
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """The quality of every document, learned from labelled good and poor ones."""
-    scored = score_quality(read_table(spark, root, "documents").select("doc_id", "text"),
-                           fit_quality(examples(spark, root, "quality")), score="score")
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    model = fit_quality(documents.where(~_held_out()), labels=_labels(spark, root, "quality"))
+    scored = score_quality(documents, model, score="score")
     return scored.select("doc_id", _held_out().alias("held_out"), "score",
                          (F.col("score") >= CUT).cast("int").alias("predicted"))
 

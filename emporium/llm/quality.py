@@ -84,9 +84,12 @@ def _quantiles(counts: dict[float, int], shares: np.ndarray) -> np.ndarray:
     return values[np.minimum(np.searchsorted(below, shares * below[-1]), len(values) - 1)]
 
 
-def fit_quality(examples: DataFrame, steps: int = 8, seed: int = 0) -> QualityModel:
+def fit_quality(examples: DataFrame, steps: int = 8, seed: int = 0, labels: DataFrame | None = None) -> QualityModel:
     """Fit on ``text`` and ``label`` (1 for good) of all rows; rows without a label don't count.
 
+    ``labels`` may hold the labels instead, beside the columns that ``examples`` has besides
+    ``text``, such as an id.  It is joined with the measures of the texts, so no text is shuffled.
+
     Every example is in at least one pair of a good and a poor document.  Pairs are made within
     blocks of examples, and each Newton step adds up the slopes of all blocks.  The cut is the
     quantile of strengths that as many examples lie below as are poor.  With one label only,
@@ -97,15 +100,21 @@ def fit_quality(examples: DataFrame, steps: int = 8, seed: int = 0) -> QualityMo
         for batch in row_slices(batches, "text"):
             rows = measures(batch.column(0)).astype(np.float32)
             rows = (rows.view(np.uint32) & np.uint32(0xFFFFE000)).view(np.float32)  # three digits: few distinct values
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(rows.tolist(), pa.list_(pa.float64()))],
-                                             names=["label", "place", "measures"])
-
-    keys = [c for c in examples.columns if c not in ("text", "label")] or ["text"]
-    rows = stored(examples.where("label IS NOT NULL")
-                  .select("text", F.col("label").cast("int").alias("label"), F.xxhash64(F.lit(seed), *keys).alias("place"))
-                  .mapInArrow(extract, "label int, place bigint, measures array<double>"), "measures")
-    labels = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    good, poor = labels.get(1, 0), labels.get(0, 0)
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(rows.tolist(), pa.list_(pa.float32()))],
+                                             names=[*batch.schema.names[1:], "measures"])
+
+    keys = [c for c in examples.columns if c not in ("text", "label")]
+    place = F.xxhash64(F.lit(seed), *(keys or ["text"])).alias("place")
+    if labels is None:
+        texts = examples.where("label IS NOT NULL").select("text", "label", place)
+    else:
+        texts = examples.select("text", *keys, place)
+    rows = texts.mapInArrow(extract, texts.drop("text").withColumn("measures", F.lit(None).cast("array<float>")).schema)
+    if labels is not None:
+        rows = rows.join(labels.where("label IS NOT NULL"), keys)
+    rows = stored(rows.select(F.col("label").cast("int").alias("label"), "place", "measures"), "measures")
+    found = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    good, poor = found.get(1, 0), found.get(0, 0)
     if not good or not poor:
         return QualityModel([], [], 0.0)
     counts: dict[int, dict[float, int]] = {}

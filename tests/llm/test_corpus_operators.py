@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import drop_benchmark_text
-from emporium.llm import similarity_join
+from emporium.llm import quality, similarity_join
 from emporium.llm.components import connected_components
 from emporium.llm.decontamination import cut_spans, drop_contaminated, mark_benchmark_text
 from emporium.llm.exact_dedup import find_copies
@@ -280,6 +280,17 @@ def test_quality_learns_from_every_example(spark):
     assert fit_quality(known).edges  # the only poor document counts, though it comes last
 
 
+def test_quality_joins_labels_with_measures_not_texts(spark, capsys, monkeypatch):
+    texts = spark.range(60).select(F.col("id").alias("doc_id"), F.expr("repeat('some words ', int(id % 7))").alias("text"))
+    labels = spark.range(10, 70).select(F.col("id").alias("doc_id"), (F.col("id") % 7 > 2).cast("int").alias("label"))
+    joined = fit_quality(texts.join(labels, "doc_id"))
+    monkeypatch.setattr(quality, "stored", lambda df, name: (df.explain() if name == "measures" else None, stored(df, name))[1])
+    apart = fit_quality(texts, labels=labels)
+    plan = capsys.readouterr().out
+    assert 0 < plan.index("Join") < plan.index("MapInArrow")  # the join reads what the measuring step returns
+    assert apart.middle == joined.middle and all(map(np.array_equal, apart.strengths, joined.strengths))
+
+
 def test_language_codes(spark, corpus):
     assert len({tuple(c) for c in codewords(4)}) == 4 and len({tuple(c) for c in codewords(40)}) == 40
     kinds = {"aa": "kara losen miti", "bb": "quop wuxy zzik", "cc": "ščiř žluť ďábel"}
