@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import sys
 from collections.abc import Iterator, Sequence
+from itertools import chain, repeat
 from threading import Timer
 from types import ModuleType
 
@@ -20,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emporium.llm.hashing import SPACED, return_memory, row_slices, text_bytes
+from emporium.llm.hashing import return_memory, row_slices, text_bytes
 from emporium.llm.storage import small_batches
 
 #: Pieces whose ids a Python worker remembers.
@@ -29,9 +30,10 @@ REMEMBERED = 300_000
 IDLE = 1
 
 _SPACE, _LETTER, _SIGN, _OTHER = range(4)
-_KIND = np.full(256, _OTHER, np.uint8)
-_KIND[:128] = [_SPACE if chr(b) in " \t\n\v\f\r" else _LETTER if chr(b).isalpha() else _OTHER if chr(b) == "'" else _SIGN
-               for b in range(128)]
+_WHITE = b" \t\n\v\f\r"
+_KIND = bytes(_SPACE if b in _WHITE else _OTHER if b > 127 or chr(b) == "'" else _LETTER if chr(b).isalpha() else _SIGN
+              for b in range(256))
+_FOLD = bytes(range(256)).lower()
 
 
 class PieceEncoder:
@@ -45,54 +47,77 @@ class PieceEncoder:
     def __init__(self, tokenizer):
         self.tokenizer = tokenizer
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known: dict[bytes, int] = {}
+        self.known: dict[bytes, int] = {}  # in the order of their numbers
         self.ids, self.starts, self.n_ids = np.zeros(1 << 16, np.int32), np.zeros(1 << 16, np.int64), 0
+        self.uses = np.zeros(1 << 16, np.int32)
 
-    def _learn(self, pieces: list[bytes]) -> None:
-        """Add the ids of new pieces; those of ASCII letters need no normalisation."""
-        plain = [p.isalpha() and p.isascii() for p in pieces]
+    def _forget(self) -> None:
+        """Make room: of the known pieces only those that come again and again stay, half of the memory at most."""
+        uses = self.uses[:len(self.known)]
+        often = np.argsort(-uses, kind="stable")[:REMEMBERED // 2]
+        often = np.sort(often[uses[often] > 1])
+        pieces = list(self.known)
+        self.known = {pieces[i]: k for k, i in enumerate(often.tolist())}
+        self.ids, ends = self._ids_of(often)
+        self.starts, self.n_ids = np.concatenate([[0], ends]), len(self.ids)
+        self.uses = uses[often] // 2  # so that pieces of earlier texts go in the end
+
+    def _learn(self, pieces: list[bytes]) -> np.ndarray:
+        """Add the ids of new pieces and number them; those of ASCII letters need no normalisation."""
+        plain = [p.isalpha() for p in pieces]  # of bytes, only ASCII letters count
         rest = iter(self.tokenizer.encode_batch_fast(
             [p.decode() for p, letters in zip(pieces, plain) if not letters], add_special_tokens=False))
-        model = self.tokenizer.model
-        found = [[t.id for t in model.tokenize(p.decode())] if letters else next(rest).ids
-                 for p, letters in zip(pieces, plain)]
-        lengths = np.array([len(x) for x in found])
+        tokenize = self.tokenizer.model.tokenize
+        found = [[t.id for t in tokenize(p.decode())] if letters else next(rest).ids for p, letters in zip(pieces, plain)]
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
         first, n = len(self.known), self.n_ids + int(lengths.sum())
+        after = first + len(pieces)
         if n > len(self.ids):
             self.ids = np.resize(self.ids, 2 * n)
-        if first + len(pieces) + 1 > len(self.starts):
-            self.starts = np.resize(self.starts, 2 * (first + len(pieces) + 1))
-        self.ids[self.n_ids:n] = [i for x in found for i in x]
-        self.starts[first + 1:first + len(pieces) + 1] = self.n_ids + np.cumsum(lengths)
-        self.known.update(zip(pieces, range(first, first + len(pieces))))
+        if after + 1 > len(self.starts):
+            self.starts, self.uses = np.resize(self.starts, 2 * (after + 1)), np.resize(self.uses, 2 * (after + 1))
+        self.ids[self.n_ids:n] = np.fromiter(chain.from_iterable(found), np.int32, n - self.n_ids)
+        self.starts[first + 1:after + 1] = self.n_ids + np.cumsum(lengths)
+        self.uses[first:after] = 0
+        self.known.update(zip(pieces, range(first, after)))
         self.n_ids = n
+        return np.arange(first, after)
+
+    def _numbers(self, pieces: list[bytes]) -> np.ndarray:
+        """The numbers of known pieces, -1 for others."""
+        return np.fromiter(map(self.known.get, pieces, repeat(-1)), np.int64, len(pieces))
+
+    def _ids_of(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some known pieces, one after the other, and where those of each piece end."""
+        starts = self.starts[numbers]
+        lengths = self.starts[numbers + 1] - starts
+        ends = np.cumsum(lengths)
+        return self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)], ends
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and the offsets of each text's ids; null counts as empty."""
         data, offsets = text_bytes(texts)
-        kind, folded = _KIND[data], SPACED.fold[data]
-        first = kind != _SPACE
-        first[1:] &= (kind[:-1] == _SPACE) | (kind[1:] + kind[:-1] == _LETTER + _SIGN) & (kind[1:] != kind[:-1]) & (
-            kind[1:] != _SPACE)
+        data = data.tobytes()
+        kind = np.frombuffer(data.translate(_KIND), np.uint8)
+        solid = kind != _SPACE
+        first = solid.copy()
+        first[1:] &= (kind[:-1] == _SPACE) | (kind[1:] + kind[:-1] == _LETTER + _SIGN) & (kind[1:] != kind[:-1])
         cuts = offsets[:-1][offsets[:-1] < len(data)]
-        first[cuts] = kind[cuts] != _SPACE
-        starts, solid = np.flatnonzero(first), np.concatenate([[0], np.cumsum(kind != _SPACE)])
-        bounds = np.append(solid[starts], solid[-1]).astype(np.int64)
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), [
-            None, pa.py_buffer(bounds), pa.py_buffer(folded[kind != _SPACE])]).dictionary_encode()
-        if len(self.known) + len(pieces.dictionary) > REMEMBERED:
+        first[cuts] = solid[cuts]
+        written = data.translate(_FOLD, _WHITE)
+        bounds = np.append(np.flatnonzero(first[solid]), len(written)).astype(np.int64)
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [
+            None, pa.py_buffer(bounds), pa.py_buffer(written)]).dictionary_encode()
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()  # far faster than to_pylist
+        numbers = self._numbers(distinct)
+        if len(self.known) + np.count_nonzero(numbers < 0) > REMEMBERED:
             self._forget()
-        distinct = pieces.dictionary.to_pylist()
-        if new := [p for p in distinct if p not in self.known]:
-            self._learn(new)
-        at = np.array([self.known[p] for p in distinct], np.int64)[pieces.indices.to_numpy()]
-        lengths = self.starts[at + 1] - self.starts[at]
-        ends = np.cumsum(lengths)
-        ids = self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.starts[at] - (ends - lengths), lengths)]
-        return ids, np.concatenate([[0], ends])[np.searchsorted(starts, offsets)]
+            numbers = self._numbers(distinct)
+        if len(new := np.flatnonzero(numbers < 0)):
+            numbers[new] = self._learn([distinct[i] for i in new.tolist()])
+        self.uses[numbers] += 1
+        ids, ends = self._ids_of(numbers[pieces.indices.to_numpy()])
+        return ids, np.concatenate([[0], ends])[np.searchsorted(np.flatnonzero(first), offsets)]
 
 
 class TextEncoder:

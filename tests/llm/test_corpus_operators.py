@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import drop_benchmark_text
-from emporium.llm import quality, similarity_join
+from emporium.llm import quality, similarity_join, token_files
 from emporium.llm.components import connected_components
 from emporium.llm.decontamination import cut_spans, drop_contaminated, mark_benchmark_text
 from emporium.llm.exact_dedup import find_copies
@@ -257,6 +257,20 @@ def test_token_files_round_trip(corpus, spark, tmp_path):
         start += len(ids)
 
 
+def test_frequent_pieces_are_encoded_once(monkeypatch):
+    monkeypatch.setattr(token_files, "REMEMBERED", 40)
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    encoder, learned = PieceEncoder(tokenizer), []
+    learn = encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda pieces: (learned.extend(pieces), learn(pieces))[1])
+    for i in range(30):
+        rare = " ".join("".join(chr(97 + int(digit)) for digit in str(1000 + 10 * i + k)) for k in range(10))
+        texts = pa.array([f"Common words, {rare}", None, f"{rare} déjà common"])
+        assert all(np.array_equal(a, b) for a, b in zip(encoder.encode(texts), TextEncoder(tokenizer).encode(texts)))
+        assert len(encoder.known) <= 40
+    assert len(learned) == 300 + 4 and len(set(learned)) == len(learned)
+
+
 def test_classifiers_on_held_out_texts(spark, corpus):
     def toxic(i):
         return prose(i, 40) + (" vile wretch" if i % 3 == 0 else "")
